@@ -12,3 +12,11 @@ built on Spark SQL expressions, MLlib and Structured Streaming.
 """
 
 __version__ = "0.1.0"
+
+# Python functions that run on executors (mapInPandas, applyInPandasWithState)
+# are shipped by value, so executors need no copy of this package on their
+# Python path.
+from pyspark import cloudpickle as _cloudpickle
+import sys as _sys
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -403,3 +403,37 @@ def latest_runs_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
             {"ngram_max": FULL.ngram_max, "max_features": FULL.max_features, "min_df": FULL.min_df},
             {"val_accuracy": m["accuracy"], "val_f1": m["f1"]}), uri)
     return run_log.latest_runs(run_log.read_runs(spark, uri), k)
+
+
+def sentiment_run_metrics(spark: SparkSession, tables_dir: str) -> dict:
+    """Validation and test accuracy of the logistic sentiment model."""
+    data = TrainingData(spark, tables_dir)
+    _, weights = data.fit(FULL, "logistic")
+    weights = weights.persist()
+    val = _metrics_row(score_split(weights, data.split_rows("val"), FULL.ngram_max))
+    test = _metrics_row(score_split(weights, data.split_rows("test"), FULL.ngram_max))
+    return {"val_accuracy": val["accuracy"], "test_accuracy": test["accuracy"]}
+
+
+def quality_gates(spark: SparkSession, metrics: dict, wer: DataFrame) -> DataFrame:
+    """Release gates: val accuracy >= 0.70, test accuracy >= 0.80, fine-tuned
+    WER no worse than base, and fine-tuned WER < 0.50.  A null value fails."""
+    w = {r["model"]: r["mean_wer"] for r in wer.select("model", "mean_wer").collect()}
+    before, after = w.get("base"), w.get("finetuned")
+    val = round(metrics["val_accuracy"], 4) if metrics.get("val_accuracy") is not None else None
+    test = round(metrics["test_accuracy"], 4) if metrics.get("test_accuracy") is not None else None
+    gates = [("val_accuracy", val, VAL_FLOOR, val is not None and val >= VAL_FLOOR),
+             ("test_accuracy", test, TEST_FLOOR, test is not None and test >= TEST_FLOOR),
+             ("wer_not_worse", after, before, after is not None and before is not None and after <= before),
+             ("wer_limit", after, 0.50, after is not None and after < 0.50)]
+    all_passed = all(g[3] for g in gates)
+    rows = [(name, None if v is None else float(v), None if lim is None else float(lim), ok, all_passed)
+            for name, v, lim, ok in gates]
+    return spark.createDataFrame(rows, "gate string, value double, limit double, passed boolean, "
+                                       "all_passed boolean")
+
+
+def quality_gates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from textops.operators.speech import asr_summary
+    wer = asr_summary(table(spark, tables_dir, "asr_results"))
+    return quality_gates(spark, sentiment_run_metrics(spark, tables_dir), wer)
