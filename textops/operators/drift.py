@@ -100,7 +100,8 @@ def ks_two_sample(ref: DataFrame, cur: DataFrame, col: str, cohort_col: str | No
     sizes = cur_sizes.crossJoin(F.broadcast(ref_size))  # one-row reference size
     running = values.withColumn("_cr", F.sum("_r").over(w)).withColumn("_ck", F.sum("_k").over(w))
     cdf = running.join(sizes, g, "inner") if g else running.crossJoin(sizes)
-    gap = F.abs(F.col("_cr") / F.col("reference_size") - F.col("_ck") / F.col("current_size"))
+    gap = F.abs(F.try_divide(F.col("_cr"), F.col("reference_size"))
+                - F.try_divide(F.col("_ck"), F.col("current_size")))
     d = cdf.groupBy(*g, "reference_size", "current_size").agg(F.max(gap).alias("_d"))
     # Empty samples: keep a row with null statistics.
     if g:

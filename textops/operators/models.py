@@ -55,9 +55,28 @@ def weights_table(spark: SparkSession, vocab: FT.Vocabulary, coef, bias: float)
     return spark.createDataFrame(rows, WEIGHTS_SCHEMA)
 
 
+# Rows per partition of a cached training set.  Each L-BFGS iteration is one
+# Spark job over the cached vectors; with fewer rows than this per task the
+# job is dominated by scheduling, with more it is dominated by arithmetic.
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
 def _total_weight(rows: DataFrame) -> float:
+    return _sizes(rows)[0]
+
+
+def _sizes(rows: DataFrame) -> tuple[float, int]:
+    """(sum of weights, row count) in one pass."""
     w = F.col("weight") if "weight" in rows.columns else F.lit(1.0)
-    return float(rows.agg(F.sum(w)).first()[0] or 0.0)
+    r = rows.agg(F.sum(w), F.count(F.lit(1))).first()
+    return float(r[0] or 0.0), int(r[1])
+
+
+def _training_partitions(n_rows: int, spark: SparkSession) -> int:
+    """Partitions for a cached training set: enough rows per task to amortise
+    per-iteration scheduling, never more than the cluster's parallelism."""
+    want = max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
+    return min(want, spark.sparkContext.defaultParallelism)
 
 
 def train_naive_bayes(rows: DataFrame, vocab: FT.Vocabulary, alpha: float = 1.0) -> DataFrame:
@@ -109,9 +128,10 @@ def train_logistic(rows: DataFrame, vocab: FT.Vocabulary, C: float = 1.0,
                    max_iter: int = 500, tol: float = 1e-9) -> DataFrame:
     """L2 logistic regression (unpenalised intercept) on TF-IDF vectors."""
     rows = _with_weight(rows)
-    n = _total_weight(rows)
+    n, n_rows = _sizes(rows)
     vec = (FT.vectorize(rows, vocab, text_col="text")
-           .select("features", F.col("label").cast("double").alias("label"), "weight"))
+           .select("features", F.col("label").cast("double").alias("label"), "weight")
+           .repartition(_training_partitions(n_rows, rows.sparkSession)))
     vec = vec.persist()
     try:
         model = _logistic(C, n, max_iter, tol).fit(vec)
@@ -168,8 +188,10 @@ def train_calibrated_svm(rows: DataFrame, vocab: FT.Vocabulary, folds: int = 3,
     """Linear SVM per calibration fold plus a sigmoid map fitted on the held-out fold."""
     rows = _with_weight(rows)
     assigned = assign_folds(rows, k=folds, seed=seed, label_col="label", id_col="row_id")
+    _, n_rows = _sizes(rows)
     vec = (FT.vectorize(assigned, vocab, text_col="text")
            .select("features", F.col("label").cast("double").alias("label"), "weight", "fold")
+           .repartition(_training_partitions(n_rows, rows.sparkSession))
            .persist())
     models = []
     try:
