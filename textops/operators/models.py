@@ -140,21 +140,29 @@ def train_logistic(rows: DataFrame, vocab: FT.Vocabulary, C: float = 1.0,
     return weights_table(rows.sparkSession, vocab, model.coefficients.toArray(), model.intercept)
 
 
-def fit_and_weights(rows: DataFrame, config: TrainConfig, trainer: str = "logistic"):
-    """Fit vocabulary and model on weighted training rows.
-
-    Returns ``(vocab_df, weights)``.
-    """
+def fit_vocabulary_for(rows: DataFrame, config: TrainConfig) -> FT.Vocabulary:
+    """The vectoriser vocabulary of a configuration, collected to the driver
+    (at most ``max_features`` terms)."""
     vocab_df = FT.fit_vocabulary(rows, text_col="text", id_col="row_id", ngram_max=config.ngram_max,
                                  min_df=config.min_df, max_features=config.max_features)
-    vocab = FT.Vocabulary.collect(vocab_df, config.ngram_max)
+    return FT.Vocabulary.collect(vocab_df, config.ngram_max)
+
+
+def fit_and_weights(rows: DataFrame, config: TrainConfig, trainer: str = "logistic",
+                    vocab: FT.Vocabulary | None = None):
+    """Fit (or reuse) the vocabulary and fit a model on weighted training rows.
+
+    Returns ``(vocab, weights)``.
+    """
+    if vocab is None:
+        vocab = fit_vocabulary_for(rows, config)
     if trainer == "logistic":
         weights = train_logistic(rows, vocab, config.C, config.max_iter, config.tol)
     elif trainer == "naive_bayes":
         weights = train_naive_bayes(rows, vocab)
     else:
         raise ValueError(f"unknown trainer {trainer!r}")
-    return vocab_df, weights
+    return vocab, weights
 
 
 @dataclass
@@ -184,8 +192,14 @@ class CalibratedSVM:
 
 
 def train_calibrated_svm(rows: DataFrame, vocab: FT.Vocabulary, folds: int = 3,
-                         C: float = 1.0, max_iter: int = 3000, seed: int = 42) -> CalibratedSVM:
-    """Linear SVM per calibration fold plus a sigmoid map fitted on the held-out fold."""
+                         C: float = 1.0, max_iter: int = 3000, seed: int = 42,
+                         tol: float = 1e-3) -> CalibratedSVM:
+    """Linear SVM per calibration fold plus a sigmoid map fitted on the held-out fold.
+
+    The hinge loss is not smooth, so L-BFGS creeps towards its minimum;
+    ``tol`` stops it once the loss changes by less than that share per
+    iteration (the margins are recalibrated afterwards anyway).
+    """
     rows = _with_weight(rows)
     assigned = assign_folds(rows, k=folds, seed=seed, label_col="label", id_col="row_id")
     _, n_rows = _sizes(rows)
@@ -201,7 +215,7 @@ def train_calibrated_svm(rows: DataFrame, vocab: FT.Vocabulary, folds: int = 3,
             n = float(fit_part.agg(F.sum("weight")).first()[0] or 1.0)
             svc = LinearSVC(featuresCol="features", labelCol="label", weightCol="weight",
                             regParam=1.0 / (C * n), standardization=False, maxIter=max_iter,
-                            fitIntercept=True).fit(fit_part)
+                            tol=tol, fitIntercept=True).fit(fit_part)
             margins = (svc.transform(held)
                        .select(array_to_vector(F.array(vector_to_array(F.col("rawPrediction"))[1]))
                                .alias("features"), "label", "weight"))

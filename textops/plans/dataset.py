@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,52 +66,63 @@ def clean_layer_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Gated, persisted builds ---------------------------------------------------
 
 class DatasetBuild:
-    """Builds and gates the three layers of one input folder in order."""
+    """Builds and gates the three layers of one input folder in order.
+
+    Each layer is computed once and kept (memory, spilling to disk) while its
+    validation aggregate runs; only a passing layer is written, replacing the
+    previous version.  A failing layer stays available as ``pending[layer]``
+    so that callers can report what it would have held.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, job: str, seed: int = SEED):
         self.spark = spark
         self.tables_dir = tables_dir
         self.seed = seed
         self.root = job_dir(spark, tables_dir, job)
-        self.reports: dict[str, list] = {}
+        self.reports: dict[str, object] = {}
+        self.pending: dict[str, DataFrame] = {}
 
     def uri(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _gate_and_write(self, df: DataFrame, layer: str, validator, partition_by=()) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.pending[layer] = df
+        self.reports[layer] = quality.require(validator(df), layer)
+        layers.write_layer(df, self.uri(layer), partition_by)
+        df.unpersist()
+        del self.pending[layer]
+        return layers.read_layer(self.spark, self.uri(layer))
+
     def build_raw(self) -> DataFrame:
-        raw, quarantine = raw_frame(self.spark, self.tables_dir)
+        files = table(self.spark, self.tables_dir, "text_files")
+        raw, quarantine = ingest_labeled_text(files)
         layers.write_layer(quarantine, self.uri("quarantine_files"))
-        staged = self.uri("_staging_raw")
-        layers.write_layer(raw, staged)
-        staged_df = layers.read_layer(self.spark, staged)
-        if staged_df.isEmpty():
+        raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+        if raw.isEmpty():
+            self.pending["raw"] = raw
             raise EmptyInputError("no file qualifies as train|test/pos|neg/NAME.txt")
-        self.reports["raw"] = quality.require(quality.validate_raw(staged_df), "raw")
-        layers.write_layer(staged_df, self.uri("raw"))
-        return layers.read_layer(self.spark, self.uri("raw"))
+        return self._gate_and_write(raw, "raw", quality.validate_raw)
 
     def build_clean(self) -> DataFrame:
         raw = layers.read_layer(self.spark, self.uri("raw"))
         stages = clean_frames(raw)
-        layers.write_layer(stages["quarantined"], self.uri("quarantine_tags"))
-        layers.write_layer(stages["layer"], self.uri("_staging_clean"))
-        staged = layers.read_layer(self.spark, self.uri("_staging_clean"))
-        self.reports["clean"] = quality.require(quality.validate_clean(staged), "clean")
-        layers.write_layer(staged, self.uri("clean"))
-        counts = (stages["kept"].agg(F.count(F.lit(1)).alias("before")).first()["before"],
-                  self.spark.read.parquet(self.uri("clean")).count())
-        self.reports["clean_counts"] = {"quarantined": self.spark.read.parquet(
-            self.uri("quarantine_tags")).count(), "before_dedup": counts[0], "after_dedup": counts[1]}
-        return layers.read_layer(self.spark, self.uri("clean"))
+        kept = stages["kept"].persist(StorageLevel.MEMORY_AND_DISK)
+        quarantined = stages["quarantined"]
+        layers.write_layer(quarantined, self.uri("quarantine_tags"))
+        out = self._gate_and_write(cleaning.dedup_exact(kept, "text_clean", "source_file"), "clean",
+                                   quality.validate_clean)
+        self.reports["clean_counts"] = {
+            "quarantined": self.spark.read.parquet(self.uri("quarantine_tags")).count(),
+            "before_dedup": kept.count(), "after_dedup": out.count()}
+        kept.unpersist()
+        return out
 
     def build_train_ready(self) -> DataFrame:
         clean = layers.read_layer(self.spark, self.uri("clean"))
         ready = train_ready_from_clean(clean, self.seed)
-        layers.write_layer(ready, self.uri("_staging_train_ready"))
-        staged = layers.read_layer(self.spark, self.uri("_staging_train_ready"))
-        self.reports["train_ready"] = quality.require(quality.validate_train_ready(staged), "train_ready")
-        layers.write_layer(staged, self.uri("train_ready"), partition_by=["split"])
-        return layers.read_layer(self.spark, self.uri("train_ready")).select(*TRAIN_READY_COLUMNS)
+        out = self._gate_and_write(ready, "train_ready", quality.validate_train_ready, ["split"])
+        return out.select(*TRAIN_READY_COLUMNS)
 
     def write_report(self, name: str, payload) -> None:
         """Write a small JSON report (check rows, counts) beside the layers."""
@@ -151,23 +163,19 @@ def dataset_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     build = DatasetBuild(spark, tables_dir, "dataset_build")
     result: list[tuple[str, int | None, bool]] = []
-    steps = [("raw", build.build_raw, "_staging_raw"),
-             ("clean", build.build_clean, "_staging_clean"),
-             ("train_ready", build.build_train_ready, "_staging_train_ready")]
+    steps = [("raw", build.build_raw), ("clean", build.build_clean),
+             ("train_ready", build.build_train_ready)]
     failed = False
-    for name, step, staging in steps:
+    for name, step in steps:
         if failed:
             result.append((name, None, False))
             continue
         try:
             df = step()
             result.append((name, df.count(), True))
-        except quality.ValidationError:
-            failed = True
-            result.append((name, spark.read.parquet(build.uri(staging)).count(), False))
-        except EmptyInputError:
+        except (quality.ValidationError, EmptyInputError):
             failed = True
-            result.append((name, 0, False))
+            result.append((name, build.pending[name].count(), False))
     build.write_report("run_report", {"layers": result})
     return spark.createDataFrame(result, "layer string, rows bigint, passed boolean")
 

@@ -48,8 +48,17 @@ class TrainingData:
         return (self.ready.where(F.col("split") == split)
                 .select(F.col("review_id"), F.col("text_clean").alias("text"), "label"))
 
-    def fit(self, config: M.TrainConfig, trainer: str = "logistic", rows: DataFrame | None = None):
-        return M.fit_and_weights(self.rows if rows is None else rows, config, trainer)
+        self._vocabs: dict[tuple, FT.Vocabulary] = {}
+
+    def vocabulary(self, config: M.TrainConfig) -> FT.Vocabulary:
+        """Vocabulary of the training rows for a configuration, fitted once per job."""
+        key = (config.ngram_max, config.min_df, config.max_features)
+        if key not in self._vocabs:
+            self._vocabs[key] = M.fit_vocabulary_for(self.rows, config)
+        return self._vocabs[key]
+
+    def fit(self, config: M.TrainConfig, trainer: str = "logistic"):
+        return M.fit_and_weights(self.rows, config, trainer, self.vocabulary(config))
 
 
 def score_split(weights: DataFrame, rows: DataFrame, ngram_max: int = 2,
@@ -126,7 +135,7 @@ def train_sentiment_model_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Fit the logistic model, score val and test, gate on accuracy floors,
     export the weights when the gate passes and log the run."""
     data = TrainingData(spark, tables_dir)
-    vocab_df, weights = data.fit(FULL, "logistic")
+    _, weights = data.fit(FULL, "logistic")
     weights = weights.persist()
     val = _metrics_row(score_split(weights, data.split_rows("val"), FULL.ngram_max))
     test = _metrics_row(score_split(weights, data.split_rows("test"), FULL.ngram_max))
@@ -173,8 +182,7 @@ def train_compact_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calibrated_svm_scores(data: TrainingData) -> DataFrame:
-    vocab_df = FT.fit_vocabulary(data.rows, "text", "row_id", FULL.ngram_max, FULL.min_df, FULL.max_features)
-    vocab = FT.Vocabulary.collect(vocab_df, FULL.ngram_max)
+    vocab = data.vocabulary(FULL)
     model = M.train_calibrated_svm(data.rows, vocab, folds=3, C=1.0, max_iter=3000)
     return model.predict(data.split_rows("test")).select("review_id", "label", "prediction", "probability")
 
