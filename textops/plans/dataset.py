@@ -305,3 +305,99 @@ def stress_tiling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expand_templates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.expand_templates(table(spark, tables_dir, "templates"),
                                      table(spark, tables_dir, "template_slots"), 120)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# The layers restated over the table text_files, for testing the jobs above.
+
+LAYERS_SQL = r"""
+WITH files AS (
+  SELECT path, try(decode(content)) AS txt,
+         regexp_extract(path, '^(train|test)/(pos|neg)/([^/]*)\.txt$', 1) AS sp,
+         regexp_extract(path, '^(train|test)/(pos|neg)/([^/]*)\.txt$', 2) AS cls,
+         regexp_extract(path, '^(train|test)/(pos|neg)/([^/]*)\.txt$', 3) AS stem
+  FROM text_files
+  WHERE regexp_full_match(path, '(train|test)/(pos|neg)/[^/]*\.txt')
+), raw AS (
+  SELECT sp || '_' || cls || '_' || stem AS review_id, txt AS text,
+         CAST(CASE WHEN cls = 'pos' THEN 1 ELSE 0 END AS INTEGER) AS label, path AS source_file
+  FROM files WHERE txt IS NOT NULL
+), cleaned AS (
+  SELECT *, trim(regexp_replace(regexp_replace(text, '<[^>]+>', ' ', 'g'),
+                                '[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+', ' ', 'g'), ' ') AS text_clean,
+         split_part(source_file, '/', 1) AS split
+  FROM raw
+), clean_rows AS (
+  SELECT * FROM cleaned WHERE label IN (0, 1) AND text_clean IS NOT NULL AND text_clean <> ''
+), kept AS (
+  SELECT * FROM clean_rows WHERE NOT regexp_matches(text_clean, '<[a-zA-Z/]')
+), clean AS (
+  SELECT review_id, text, label, source_file, text_clean, split
+  FROM (SELECT *, row_number() OVER (PARTITION BY text_clean ORDER BY source_file) AS rn FROM kept)
+  WHERE rn = 1
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY h, review_id) AS rk,
+         count(*) OVER (PARTITION BY label) AS n
+  FROM (SELECT *, ('0x' || substr(md5('42:' || review_id), 1, 8))::UBIGINT AS h FROM clean)
+), train_ready AS (
+  SELECT review_id, text, label, source_file, text_clean,
+         CASE WHEN rk <= floor(0.8 * n) THEN 'train' WHEN rk <= floor(0.9 * n) THEN 'val' ELSE 'test' END AS split,
+         CAST(len(regexp_extract_all(text_clean, '[^\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+')) AS INTEGER) AS token_count
+  FROM ranked
+)
+"""
+
+INGEST_LABELED_TEXT_SQL = LAYERS_SQL + "SELECT review_id, text, label, source_file FROM raw"
+CLEAN_TEXT_SQL = LAYERS_SQL + "SELECT review_id, text_clean FROM cleaned"
+CLEAN_ROWS_SQL = LAYERS_SQL + "SELECT review_id, text, label, source_file, text_clean, split FROM clean_rows"
+DEDUP_EXACT_SQL = LAYERS_SQL + """
+SELECT review_id, text, label, source_file, text_clean, split
+FROM (SELECT *, row_number() OVER (PARTITION BY text_clean ORDER BY source_file) AS rn FROM clean_rows)
+WHERE rn = 1"""
+BUILD_CLEAN_LAYER_SQL = LAYERS_SQL + "SELECT * FROM clean"
+BUILD_TRAIN_READY_LAYER_SQL = LAYERS_SQL + "SELECT * FROM train_ready"
+TOKEN_COUNT_SQL = LAYERS_SQL + r"""
+SELECT review_id, CAST(len(regexp_extract_all(text, '[^\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+')) AS INTEGER) AS tokens
+FROM raw"""
+SPLIT_DISTRIBUTION_SQL = LAYERS_SQL + """
+SELECT split, label, CAST(count(*) AS BIGINT) AS rows FROM train_ready GROUP BY split, label"""
+LABEL_TOKEN_STATS_SQL = LAYERS_SQL + """
+SELECT label, avg(token_count) AS mean_tokens, CAST(count(*) AS BIGINT) AS rows FROM train_ready GROUP BY label"""
+STRATIFIED_SPLIT_SQL = LAYERS_SQL + "SELECT review_id, label, split FROM train_ready"
+RANDOM_SPLIT_SQL = LAYERS_SQL + """
+SELECT review_id,
+       CASE WHEN h / 4294967296.0 < 0.8 THEN 'train' WHEN h / 4294967296.0 < 0.9 THEN 'val' ELSE 'test' END AS split
+FROM (SELECT *, ('0x' || substr(md5('42:' || review_id), 1, 8))::UBIGINT AS h FROM clean)"""
+DATASET_BUILD_SQL = LAYERS_SQL + """
+SELECT 'raw' AS layer, CAST(count(*) AS BIGINT) AS rows, true AS passed FROM raw
+UNION ALL SELECT 'clean', CAST(count(*) AS BIGINT), true FROM clean
+UNION ALL SELECT 'train_ready', CAST(count(*) AS BIGINT), true FROM train_ready"""
+QUANTILE_SLICE_SQL = LAYERS_SQL + """
+, test AS (SELECT review_id, token_count, label FROM train_ready WHERE split = 'test')
+, q AS (SELECT quantile_cont(token_count, 0.25) AS q FROM test)
+SELECT 'strict' AS slice, review_id, token_count, label FROM test, q WHERE token_count < q.q
+UNION ALL
+SELECT 'inclusive', review_id, token_count, label FROM test, q WHERE token_count <= q.q"""
+SHARD_ROWS_SQL = LAYERS_SQL + """
+SELECT review_id, label,
+       CAST((row_number() OVER (ORDER BY ('0x' || substr(md5('42:' || review_id), 1, 8))::UBIGINT, review_id) - 1) % 3
+            AS INTEGER) AS shard
+FROM train_ready WHERE split = 'train'"""
+VALIDATE_RAW_SQL = LAYERS_SQL + """
+SELECT 'columns_present' AS "check", CAST(0 AS BIGINT) AS violations, true AS passed
+UNION ALL SELECT 'label_valid', CAST(count(*) FILTER (WHERE label IS NULL OR label NOT IN (0, 1)) AS BIGINT),
+                 count(*) FILTER (WHERE label IS NULL OR label NOT IN (0, 1)) = 0 FROM raw
+UNION ALL SELECT 'not_empty', CAST(CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS BIGINT), count(*) > 0 FROM raw"""
+VALIDATE_CLEAN_SQL = LAYERS_SQL + """
+SELECT 'columns_present' AS "check", CAST(0 AS BIGINT) AS violations, true AS passed
+UNION ALL SELECT 'text_not_null', CAST(count(*) FILTER (WHERE text_clean IS NULL) AS BIGINT),
+                 count(*) FILTER (WHERE text_clean IS NULL) = 0 FROM clean_rows
+UNION ALL SELECT 'text_not_empty', CAST(count(*) FILTER (WHERE text_clean = '') AS BIGINT),
+                 count(*) FILTER (WHERE text_clean = '') = 0 FROM clean_rows
+UNION ALL SELECT 'no_html', CAST(count(*) FILTER (WHERE regexp_matches(text_clean, '<[a-zA-Z/]')) AS BIGINT),
+                 count(*) FILTER (WHERE regexp_matches(text_clean, '<[a-zA-Z/]')) = 0 FROM clean_rows"""
+OVERSAMPLE_UNION_SQL = LAYERS_SQL + """
+SELECT review_id AS row_id, 1 AS copy, text_clean AS text, label FROM train_ready WHERE split = 'train'
+UNION ALL
+SELECT 'domain_' || CAST(d.ordinal AS VARCHAR), CAST(c.copy AS INTEGER), d.text, d.label
+FROM domain_sentences d, range(1, 101) c(copy) WHERE d.kind = 'domain'"""
