@@ -44,6 +44,24 @@ EXPOSITION_METRICS = (
 )
 
 
+def ratio_rounded(num: Column, den: Column, digits: int) -> Column:
+    """num / den rounded half up to ``digits`` places, in exact integer arithmetic
+    (num >= 0, den > 0), so every engine and every summation order agrees."""
+    scale = 10 ** digits
+    n, d = num.cast("long"), den.cast("long")
+    return ((F.lit(2) * n * F.lit(scale) + d).cast("long") / (F.lit(2) * d)).cast("long") / F.lit(float(scale))
+
+
+def error_rate_column(errors: Column, total: Column) -> Column:
+    """errors / max(total, 1) to 4 places."""
+    return ratio_rounded(errors, F.greatest(total, F.lit(1)), 4)
+
+
+def uptime_column(first_ts: Column, last_ts: Column) -> Column:
+    """Seconds from first to last event, to 1 place (exact on microseconds)."""
+    return ratio_rounded(F.unix_micros(last_ts) - F.unix_micros(first_ts), F.lit(1_000_000), 1)
+
+
 def dedup_events(log: DataFrame) -> DataFrame:
     """One row per event id (copies are identical)."""
     return log.dropDuplicates(["event_id"])
@@ -58,9 +76,9 @@ def request_counters(log: DataFrame, key: str = "site") -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     return agg.select(
         key, F.col("requests_total").cast("bigint"), F.col("requests_errors").cast("bigint"),
-        F.round(F.col("requests_errors") / F.greatest(F.col("requests_total"), F.lit(1)), 4).alias("error_rate"),
+        error_rate_column(F.col("requests_errors"), F.col("requests_total")).alias("error_rate"),
         "first_ts", "last_ts",
-        F.round((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(1e6), 1).alias("uptime_s"))
+        uptime_column(F.col("first_ts"), F.col("last_ts")).alias("uptime_s"))
 
 
 def recent_buffers(log: DataFrame, group_cols: Sequence[str]) -> DataFrame:
@@ -112,12 +130,19 @@ def latency_columns(sorted_lat: str) -> list[Column]:
             F.when(m > 0, F.round(p95, 2)).otherwise(F.lit(0.0)).alias("p95_ms")]
 
 
+# Confidences are summed in units of 1e-9 so that the mean, and its rounding
+# to 3 places, do not depend on the order of summation.
+CONFIDENCE_UNITS = 1_000_000_000
+
+
 def confidence_columns(conf: str) -> list[Column]:
     """conf_samples and the mean confidence to 3 places, 0.0 when empty."""
     n = F.size(conf)
-    total = F.aggregate(F.col(conf), F.lit(0.0), lambda acc, x: acc + x)
+    units = F.aggregate(F.col(conf), F.lit(0).cast("long"),
+                        lambda acc, x: acc + F.round(x * F.lit(float(CONFIDENCE_UNITS))).cast("long"))
+    mean = ratio_rounded(units, n.cast("long") * F.lit(CONFIDENCE_UNITS), 3)
     return [n.cast("bigint").alias("conf_samples"),
-            F.when(n > 0, F.round(total / n, 3)).otherwise(F.lit(0.0)).alias("avg_confidence")]
+            F.when(n > 0, mean).otherwise(F.lit(0.0)).alias("avg_confidence")]
 
 
 def drift_columns(labels: str, threshold: float = DRIFT_THRESHOLD,
@@ -132,10 +157,13 @@ def drift_columns(labels: str, threshold: float = DRIFT_THRESHOLD,
     rate = pos.cast("double") / n.cast("double")
     score = F.abs(rate - F.lit(0.5))
     enough = n >= min_samples
+    # Reported values are the exact ratios pos / n and |2 pos - n| / 2n, rounded half up.
+    rate_3 = ratio_rounded(pos, n, 3)
+    score_3 = ratio_rounded(F.abs(F.lit(2) * pos - n), F.lit(2) * n, 3)
     return [F.when(~enough, F.lit("insufficient data"))
             .when(score > F.lit(threshold), F.lit("drift")).otherwise(F.lit("normal")).alias("drift_status"),
-            F.when(enough, F.round(rate, 3)).otherwise(F.lit(0.0)).alias("positive_rate"),
-            F.when(enough, F.round(score, 3)).otherwise(F.lit(0.0)).alias("drift_score"),
+            F.when(enough, rate_3).otherwise(F.lit(0.0)).alias("positive_rate"),
+            F.when(enough, score_3).otherwise(F.lit(0.0)).alias("drift_score"),
             n.cast("bigint").alias("drift_samples")]
 
 
@@ -206,8 +234,8 @@ def metrics_timeseries(log: DataFrame, key: str = "site") -> DataFrame:
     labels = F.transform("_m_label", lambda x: x["str"])
     staged = joined.select(
         key, "day", F.col("requests_total").cast("bigint"), F.col("requests_errors").cast("bigint"),
-        F.round(F.col("requests_errors") / F.greatest(F.col("requests_total"), F.lit(1)), 4).alias("error_rate"),
-        F.round((F.unix_micros("_last_ts") - F.unix_micros("_first_ts")) / F.lit(1e6), 1).alias("uptime_s"),
+        error_rate_column(F.col("requests_errors"), F.col("requests_total")).alias("error_rate"),
+        uptime_column(F.col("_first_ts"), F.col("_last_ts")).alias("uptime_s"),
         lat.alias("_s"), conf.alias("_c"), labels.alias("_l"))
     return staged.select(key, "day", "requests_total", "requests_errors", "error_rate", "uptime_s",
                          *latency_columns("_s")[1:], *confidence_columns("_c")[1:], *drift_columns("_l"))

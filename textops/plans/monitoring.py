@@ -121,3 +121,90 @@ def retrain_signal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     psi_value = DR.psi(ref, test, "token_count", 10)
     alert = slice_recall_alert_job(spark, tables_dir)
     return DR.retrain_signal(drift, psi_value, alert, SITE)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# The monitors restated over the table request_log, for testing the jobs above.
+
+EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, site, ts, latency_ms, error, label, confidence FROM request_log)
+"""
+
+RECENT_SQL = EVENTS_SQL + """
+, lat AS (
+  SELECT site, list_sort(list(latency_ms)) AS s
+  FROM (SELECT site, latency_ms, row_number() OVER (PARTITION BY site ORDER BY ts DESC, event_id DESC) AS rn FROM e)
+  WHERE rn <= 200 GROUP BY site
+), conf AS (
+  SELECT site, count(*) AS n, sum(CAST(round(confidence * 1000000000) AS BIGINT)) AS units
+  FROM (SELECT site, confidence, row_number() OVER (PARTITION BY site ORDER BY ts DESC, event_id DESC) AS rn
+        FROM e WHERE confidence IS NOT NULL)
+  WHERE rn <= 100 GROUP BY site
+), lab AS (
+  SELECT site, count(*) AS n, count(*) FILTER (WHERE label = 'positief') AS pos,
+         count(*) FILTER (WHERE label = 'positief') / count(*) AS rate
+  FROM (SELECT site, label, row_number() OVER (PARTITION BY site ORDER BY ts DESC, event_id DESC) AS rn
+        FROM e WHERE label IS NOT NULL)
+  WHERE rn <= 100 GROUP BY site
+), sites AS (SELECT DISTINCT site FROM e)
+, recent AS (
+  SELECT sites.site,
+         CAST(coalesce(len(lat.s), 0) AS BIGINT) AS lat_samples,
+         CASE WHEN coalesce(len(lat.s), 0) = 0 THEN 0.0 ELSE round(lat.s[CAST(floor(len(lat.s) / 2) AS INTEGER) + 1], 2) END AS p50_ms,
+         CASE WHEN coalesce(len(lat.s), 0) = 0 THEN 0.0 ELSE round(lat.s[CAST(floor(len(lat.s) * 0.95) AS INTEGER) + 1], 2) END AS p95_ms,
+         CAST(coalesce(conf.n, 0) AS BIGINT) AS conf_samples,
+         coalesce((2 * conf.units * 1000 + conf.n * 1000000000) // (2 * conf.n * 1000000000) / 1000.0, 0.0)
+           AS avg_confidence,
+         CASE WHEN coalesce(lab.n, 0) < 10 THEN 'insufficient data'
+              WHEN abs(lab.rate - 0.5) > CAST(0.3 AS DOUBLE) THEN 'drift' ELSE 'normal' END AS drift_status,
+         CASE WHEN coalesce(lab.n, 0) < 10 THEN 0.0
+              ELSE (2 * lab.pos * 1000 + lab.n) // (2 * lab.n) / 1000.0 END AS positive_rate,
+         CASE WHEN coalesce(lab.n, 0) < 10 THEN 0.0
+              ELSE (2 * abs(2 * lab.pos - lab.n) * 1000 + 2 * lab.n) // (4 * lab.n) / 1000.0 END AS drift_score,
+         CAST(coalesce(lab.n, 0) AS BIGINT) AS drift_samples
+  FROM sites LEFT JOIN lat USING (site) LEFT JOIN conf USING (site) LEFT JOIN lab USING (site)
+), counters AS (
+  SELECT site, CAST(count(*) AS BIGINT) AS requests_total,
+         CAST(count(*) FILTER (WHERE error) AS BIGINT) AS requests_errors,
+         (2 * count(*) FILTER (WHERE error) * 10000 + greatest(count(*), 1)) // (2 * greatest(count(*), 1))
+           / 10000.0 AS error_rate,
+         timezone('UTC', min(ts)) AS first_ts, timezone('UTC', max(ts)) AS last_ts,
+         (2 * (epoch_us(max(ts)) - epoch_us(min(ts))) * 10 + 1000000) // 2000000 / 10.0 AS uptime_s
+  FROM e GROUP BY site
+), snapshot AS (
+  SELECT c.site, requests_total, requests_errors, error_rate, uptime_s, p50_ms, p95_ms, avg_confidence,
+         drift_status, positive_rate, drift_score, drift_samples
+  FROM counters c JOIN recent r USING (site)
+)
+"""
+
+REQUEST_COUNTERS_SQL = RECENT_SQL + "SELECT * FROM counters"
+LATENCY_PERCENTILES_SQL = RECENT_SQL + "SELECT site, lat_samples AS samples, p50_ms, p95_ms FROM recent"
+ROLLING_CONFIDENCE_SQL = RECENT_SQL + "SELECT site, conf_samples AS samples, avg_confidence FROM recent"
+OUTPUT_DRIFT_SQL = RECENT_SQL + """
+SELECT site, drift_status AS status, positive_rate, drift_score, drift_samples AS samples FROM recent"""
+SERVICE_SNAPSHOT_SQL = RECENT_SQL + "SELECT * FROM snapshot"
+EVALUATE_ALERTS_SQL = RECENT_SQL + """
+, long AS (
+  SELECT site, 'error_rate' AS metric, coalesce(error_rate, 0.0) AS value FROM snapshot
+  UNION ALL SELECT site, 'p95_ms', coalesce(p95_ms, 0.0) FROM snapshot
+  UNION ALL SELECT site, 'drift_score', coalesce(drift_score, 0.0) FROM snapshot
+)
+SELECT l.site, r.name AS rule, l.metric, l.value, r.threshold, r.severity
+FROM long l JOIN alert_rules r ON r.metric = l.metric
+WHERE (r.op = '>' AND l.value > r.threshold) OR (r.op = '<' AND l.value < r.threshold)"""
+WINDOWED_RATES_SQL = EVENTS_SQL + """
+SELECT site, CAST(m AS INTEGER) AS window_minutes,
+       make_timestamp(CAST(floor(epoch_us(ts) / (m * 60000000)) AS BIGINT) * m * 60000000) AS window_start,
+       CAST(count(*) AS BIGINT) AS requests, CAST(count(*) FILTER (WHERE error) AS BIGINT) AS errors,
+       count(*) / (60.0 * m) AS rps, count(*) FILTER (WHERE error) / count(*) AS error_ratio
+FROM e, (VALUES (1), (5)) w(m)
+GROUP BY site, m, window_start"""
+STREAM_WINDOWED_RATES_SQL = WINDOWED_RATES_SQL
+METRIC_EXPOSITION_SQL = RECENT_SQL + "\n".join([
+    "SELECT site, ordinal, metric, type, help, value FROM (",
+    "\nUNION ALL\n".join(
+        f"SELECT site, {i} AS ordinal, 'svc_{name}' AS metric, '{kind}' AS type, "
+        f"'{help_text}' AS help, coalesce(CAST({col} AS DOUBLE), 0.0) AS value FROM snapshot"
+        for i, (name, kind, col, help_text) in enumerate(MO.EXPOSITION_METRICS, start=1)),
+    ")"])

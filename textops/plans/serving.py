@@ -124,3 +124,22 @@ def write_log_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, tables_dir, "write_log_events")
     lines.select("line").write.mode("overwrite").text(f"{out}/lines")
     return lines
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# Request validation and keyword tagging over call_requests, for testing.
+
+VALIDATE_REQUESTS_SQL = """
+SELECT request_id, site, timezone('UTC', received_at) AS received_at, text,
+       CASE WHEN text IS NULL THEN false WHEN length(text) < 1 OR length(text) > 10000 THEN false ELSE true END AS valid,
+       CASE WHEN text IS NULL THEN 'missing' WHEN length(text) < 1 THEN 'too_short'
+            WHEN length(text) > 10000 THEN 'too_long' END AS reason
+FROM (SELECT DISTINCT request_id, site, received_at, channel, text FROM call_requests)"""
+
+TAG_KEYWORDS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, text FROM call_requests)
+SELECT r.request_id,
+       coalesce(list({'text': d.phrase, 'type': d.category} ORDER BY d.ordinal) FILTER (WHERE d.phrase IS NOT NULL),
+                CAST([] AS STRUCT(text VARCHAR, type VARCHAR)[])) AS keywords
+FROM r LEFT JOIN keyword_dictionary d ON contains(lower(coalesce(r.text, '')), d.phrase)
+GROUP BY r.request_id"""

@@ -165,6 +165,17 @@ MONITOR_OUTPUT = ("site string, seq long, requests_total long, requests_errors l
                   "drift_status string, positive_rate double, drift_score double, drift_samples long")
 
 
+def _ratio_rounded(num: int, den: int, digits: int) -> float:
+    """num / den rounded half up, in integers (as the batch monitors do)."""
+    scale = 10 ** digits
+    return ((2 * num * scale + den) // (2 * den)) / scale
+
+
+def _round_half_up(x: float, digits: int) -> float:
+    from decimal import ROUND_HALF_UP, Decimal
+    return float(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
+
+
 def _newest(entries: list, n: int) -> list:
     entries.sort(key=lambda e: (e[0], e[1]))
     return entries[-n:]
@@ -180,17 +191,18 @@ def _snapshot(site: str, st: dict) -> dict:
     if n < MO.DRIFT_MIN_SAMPLES:
         status, rate, score = "insufficient data", 0.0, 0.0
     else:
-        raw_rate = sum(1 for x in labels if x == MO.POSITIVE_LABEL) / n
-        raw_score = abs(raw_rate - 0.5)
-        status = "drift" if raw_score > MO.DRIFT_THRESHOLD else "normal"
-        rate, score = round(raw_rate, 3), round(raw_score, 3)
+        pos = sum(1 for x in labels if x == MO.POSITIVE_LABEL)
+        status = "drift" if abs(pos / n - 0.5) > MO.DRIFT_THRESHOLD else "normal"
+        rate, score = _ratio_rounded(pos, n, 3), _ratio_rounded(abs(2 * pos - n), 2 * n, 3)
     first, last = st["first_ts"], st["last_ts"]
-    uptime = (pd.Timestamp(last) - pd.Timestamp(first)).total_seconds() if first is not None else 0.0
+    span_us = (pd.Timestamp(last) - pd.Timestamp(first)) // pd.Timedelta(microseconds=1) if first is not None else 0
+    units = sum(int(_round_half_up(c * MO.CONFIDENCE_UNITS, 0)) for c in conf)
     return {"site": site, "seq": st["seq"], "requests_total": total, "requests_errors": errors,
-            "error_rate": round(errors / max(total, 1), 4), "uptime_s": round(uptime, 1),
-            "p50_ms": round(lat[m // 2], 2) if m else 0.0,
-            "p95_ms": round(lat[int(m * 0.95)], 2) if m else 0.0,
-            "avg_confidence": round(sum(conf) / len(conf), 3) if conf else 0.0,
+            "error_rate": _ratio_rounded(errors, max(total, 1), 4),
+            "uptime_s": _ratio_rounded(int(span_us), 1_000_000, 1),
+            "p50_ms": _round_half_up(lat[m // 2], 2) if m else 0.0,
+            "p95_ms": _round_half_up(lat[int(m * 0.95)], 2) if m else 0.0,
+            "avg_confidence": _ratio_rounded(units, len(conf) * MO.CONFIDENCE_UNITS, 3) if conf else 0.0,
             "drift_status": status, "positive_rate": rate, "drift_score": score, "drift_samples": n}
 
 
