@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,9 +160,9 @@ def train_sentiment_model_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def train_compact_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact unigram model against the full model: sizes and accuracy loss."""
     data = TrainingData(spark, tables_dir)
-    _, full = data.fit(FULL, "logistic")
-    _, compact = data.fit(COMPACT, "logistic")
-    full, compact = full.persist(), compact.persist()
+    data.vocabulary(FULL)
+    data.vocabulary(COMPACT)
+    full, compact = in_parallel(lambda cfg: data.fit(cfg, "logistic")[1].persist(), [FULL, COMPACT])
     test = data.split_rows("test").persist()
     acc_full = _metrics_row(score_split(full, test, FULL.ngram_max))["accuracy"]
     acc_compact = _metrics_row(score_split(compact, test, COMPACT.ngram_max))["accuracy"]
@@ -198,8 +199,8 @@ def average_site_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab_df = FT.fit_vocabulary(train, "text", "row_id", 2, 2, 5000)
     vocab = FT.Vocabulary.collect(vocab_df, 2)
     sharded = sampling.shard_rows(train, 3, SEED, id_col="row_id").persist()
-    fitted = [M.train_logistic(sharded.where(F.col("shard") == k), vocab, 1.0, 500).persist()
-              for k in range(3)]
+    fitted = in_parallel(lambda k: M.train_logistic(sharded.where(F.col("shard") == k), vocab, 1.0, 500).persist(),
+                         list(range(3)))
     avg = M.average_models(spark, fitted).persist()
     acc = _metrics_row(score_split(avg, data.split_rows("test"), 2))["accuracy"]
     return avg.select("term", "idx", "coef", "bias", F.round(F.lit(acc), 4).alias("test_accuracy"))
@@ -258,9 +259,10 @@ def compare_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic, calibrated SVM and naive Bayes on one test set; winner by F1."""
     data = TrainingData(spark, tables_dir)
     test = data.split_rows("test").persist()
-    _, lr = data.fit(FULL, "logistic")
-    _, nb = data.fit(FULL, "naive_bayes")
-    svm = calibrated_svm_scores(data)
+    data.vocabulary(FULL)
+    lr, nb, svm = in_parallel(lambda task: task(), [lambda: data.fit(FULL, "logistic")[1],
+                                                   lambda: data.fit(FULL, "naive_bayes")[1],
+                                                   lambda: calibrated_svm_scores(data).persist()])
     parts = [score_split(lr, test, 2).withColumn("model", F.lit("logistic")),
              svm.select("review_id", "label", "prediction", F.round("probability", 6).alias("score"))
              .withColumn("model", F.lit("calibrated_svm")),
@@ -283,14 +285,16 @@ def _cross_validate(spark: SparkSession, tables_dir: str, trainer: str, config:
     data = TrainingData(spark, tables_dir)
     folds = sampling.assign_folds(data.train, 5, SEED, "label", "review_id").persist()
     seeds = data.seeds.where(F.col("kind") == "domain")
-    results = []
-    for f in range(5):
+
+    def one_fold(f: int) -> tuple[int, int, float]:
         fit_rows = sampling.training_rows(folds.where(F.col("fold") != f), seeds, OVERSAMPLE_TIMES).persist()
         _, weights = M.fit_and_weights(fit_rows, config, trainer)
         held = folds.where(F.col("fold") == f).select("review_id", F.col("text_clean").alias("text"), "label")
         m = _metrics_row(score_split(weights, held, config.ngram_max))
-        results.append((f, int(m["rows"]), float(m["f1"])))
         fit_rows.unpersist()
+        return f, int(m["rows"]), float(m["f1"])
+
+    results = in_parallel(one_fold, list(range(5)))
     per_fold = spark.createDataFrame(results, "fold int, n_eval bigint, f1 double")
     return EV.f1_stats(per_fold)
 
@@ -305,19 +309,45 @@ def cross_validate_logistic_job(spark: SparkSession, tables_dir: str) -> DataFra
     return _cross_validate(spark, tables_dir, "logistic", FULL)
 
 
+# Independent fits (grid points, folds) are submitted from a few driver
+# threads at once, so that their Spark jobs share the cluster instead of
+# running one after another.
+PARALLEL_FITS = 4
+
+
+def in_parallel(fn, items: Sequence, workers: int = PARALLEL_FITS) -> list:
+    """``[fn(x) for x in items]`` with the calls running concurrently."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 def sweep(data: TrainingData, grid: Sequence[M.TrainConfig], runs_uri: str | None = None) -> list[dict]:
-    """Fit each configuration and measure it on the val split."""
+    """Fit each configuration and measure it on the val split.
+
+    Each result holds the configuration, its val accuracy and F1, and the
+    fitted weights (persisted), so the best point needs no refit.
+    """
     val = data.split_rows("val").persist()
-    out = []
-    for cfg in grid:
+    for cfg in grid:  # vocabularies first, one job each, shared by equal settings
+        data.vocabulary(cfg)
+
+    def fit_one(cfg: M.TrainConfig) -> dict:
         _, weights = data.fit(cfg, "logistic")
+        weights = weights.persist()
         m = _metrics_row(score_split(weights, val, cfg.ngram_max))
-        out.append({"config": cfg, "accuracy": m["accuracy"], "f1": m["f1"]})
-        if runs_uri:
-            run_log.append_runs(run_log.run_record(
+        return {"config": cfg, "accuracy": m["accuracy"], "f1": m["f1"], "weights": weights}
+
+    out = in_parallel(fit_one, list(grid))
+    if runs_uri:
+        runs = None
+        for r in out:
+            cfg = r["config"]
+            rec = run_log.run_record(
                 data.spark, "grid_sweep", f"ngram{cfg.ngram_max}_mf{cfg.max_features}_C{cfg.C}",
                 {"ngram_max": cfg.ngram_max, "max_features": cfg.max_features, "C": cfg.C, "min_df": cfg.min_df},
-                {"val_accuracy": m["accuracy"], "val_f1": m["f1"]}), runs_uri)
+                {"val_accuracy": r["accuracy"], "val_f1": r["f1"]})
+            runs = rec if runs is None else runs.unionByName(rec)
+        run_log.append_runs(runs, runs_uri)
     return out
 
 
@@ -360,7 +390,7 @@ def search_params_job(spark: SparkSession, tables_dir: str, trials: int = 8, see
     results = sweep(data, configs, f"{job_dir(spark, tables_dir, 'search_params')}/runs")
     ranks = _ranked(results)
     best = results[ranks.index(1)]["config"]
-    _, weights = data.fit(best, "logistic")
+    weights = results[ranks.index(1)]["weights"]
     test = _metrics_row(score_split(weights, data.split_rows("test"), best.ngram_max))
     rows = [(i + 1, r["config"].ngram_max, r["config"].min_df, r["config"].max_features, float(r["config"].C),
              round(r["accuracy"], 4), round(r["f1"], 4), ranks[i], ranks[i] == 1,
@@ -376,12 +406,17 @@ def promotion_gate_job(spark: SparkSession, tables_dir: str, tol: float = 0.005)
     """Promote the grid's best configuration over the incumbent logistic model
     when its test F1 is at least the incumbent's minus ``tol``."""
     data = TrainingData(spark, tables_dir)
-    results = sweep(data, grid_configs())
+    grid = grid_configs()
+    results = sweep(data, grid)
     ranks = _ranked(results)
     best = results[ranks.index(1)]["config"]
     test = data.split_rows("test").persist()
-    _, incumbent = data.fit(FULL, "logistic")
-    _, candidate = data.fit(best, "logistic")
+    # Refitting a configuration gives the same minimiser: reuse the sweep's fits.
+    fitted = {(r["config"].ngram_max, r["config"].min_df, r["config"].max_features, r["config"].C): r["weights"]
+              for r in results}
+    key = (FULL.ngram_max, FULL.min_df, FULL.max_features, FULL.C)
+    incumbent = fitted[key] if key in fitted else data.fit(FULL, "logistic")[1]
+    candidate = results[ranks.index(1)]["weights"]
     inc = _metrics_row(score_split(incumbent, test, FULL.ngram_max))
     cand = _metrics_row(score_split(candidate, test, best.ngram_max))
     promoted = cand["f1"] >= inc["f1"] - tol

@@ -67,9 +67,17 @@ def output_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """Stable output folder of one job over one set of input tables."""
+    """Output folder of one job over one set of input tables.
+
+    The folder is stable within a Spark application, so a rerun of a job
+    replaces (or, for append-only tables, extends) its own output; a new
+    application starts from empty outputs unless ``textops.output.dir``
+    points at an existing root.
+    """
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
-    return f"{output_root(spark)}/{tag}/{job}"
+    if spark.conf.get(OUTPUT_CONF, None):
+        return f"{output_root(spark)}/{tag}/{job}"
+    return f"{output_root(spark)}/{spark.sparkContext.applicationId}/{tag}/{job}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
