@@ -62,14 +62,20 @@ def uptime_column(first_ts: Column, last_ts: Column) -> Column:
     return ratio_rounded(F.unix_micros(last_ts) - F.unix_micros(first_ts), F.lit(1_000_000), 1)
 
 
-def dedup_events(log: DataFrame) -> DataFrame:
-    """One row per event id (copies are identical)."""
-    return log.dropDuplicates(["event_id"])
+def dedup_events(log: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """One row per event id, keeping ``cols`` (with event_id).
+
+    Copies of an event are identical, so a hash ``distinct`` over the needed
+    columns removes them with map-side partial aggregation and reads only
+    those columns.
+    """
+    keep = ["event_id", *[c for c in (cols or []) if c != "event_id"]]
+    return log.select(*keep).distinct() if cols is not None else log.dropDuplicates(["event_id"])
 
 
 def request_counters(log: DataFrame, key: str = "site") -> DataFrame:
     """Lifetime requests, errors, error rate (4 places) and event-time uptime."""
-    events = dedup_events(log)
+    events = dedup_events(log, [key, "ts", "error"])
     agg = events.groupBy(key).agg(
         F.count(F.lit(1)).alias("requests_total"),
         F.count_if(F.col("error")).alias("requests_errors"),
@@ -205,7 +211,7 @@ def metrics_timeseries(log: DataFrame, key: str = "site") -> DataFrame:
     buffered entries whatever the key's history length.
     """
     log = log.withColumn("day", F.to_date("ts"))
-    events = dedup_events(log)
+    events = dedup_events(log, [key, "day", "ts", "error", "confidence", "label"])
     per_day = events.groupBy(key, "day").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("error")).alias("_e"),
         F.count("confidence").alias("_nc"), F.count("label").alias("_nl"),
@@ -244,7 +250,7 @@ def metrics_timeseries(log: DataFrame, key: str = "site") -> DataFrame:
 def windowed_rates(log: DataFrame, key: str = "site", sizes_minutes: Sequence[int] = (1, 5)) -> DataFrame:
     """Requests, errors, requests per second and error ratio per key and
     epoch-aligned tumbling window, for each window size, in one aggregation."""
-    events = dedup_events(log)
+    events = dedup_events(log, [key, "ts", "error"])
     sizes = F.array(*[F.lit(m) for m in sizes_minutes])
     exploded = events.select(key, "ts", "error", F.explode(sizes).alias("window_minutes"))
     step = F.col("window_minutes").cast("bigint") * F.lit(60_000_000)
@@ -261,7 +267,7 @@ def windowed_rates(log: DataFrame, key: str = "site", sizes_minutes: Sequence[in
 def approx_latency_quantiles(log: DataFrame, key: str = "site", accuracy: int = 10_000) -> DataFrame:
     """Exact request counts and approximate p50/p95/p99 of all latencies
     (rank error at most N / accuracy), with partial aggregation per task."""
-    events = dedup_events(log)
+    events = dedup_events(log, [key, "latency_ms"])
     q = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], accuracy)
     agg = events.groupBy(key).agg(F.count(F.lit(1)).alias("requests"), q.alias("_q"))
     return agg.select(key, F.col("requests").cast("bigint"), F.col("_q")[0].alias("p50_ms"),

@@ -103,7 +103,13 @@ def model_bias(weights: DataFrame) -> DataFrame:
 def margins(df: DataFrame, weights: DataFrame, text_col: str = "text", id_col: str = "request_id",
             ngram_max: int = 2) -> DataFrame:
     """Add ``margin`` = bias + sum over vocabulary terms of L2-normalised
-    TF-IDF weight x coef.  A text with no vocabulary term gets the bias."""
+    TF-IDF weight x coef.  A text with no vocabulary term gets the bias.
+
+    Rows need a non-null id.  The per-text sums are joined back on the id;
+    both sides are then partitioned by it, and the identical input subtrees
+    let Spark reuse the input's shuffle instead of recomputing it.
+    """
+    df = df.where(F.col(id_col).isNotNull())
     w = F.broadcast(weights.select("term", "idf", "coef"))  # vocabulary-sized
     terms = (df.select(F.col(id_col).alias("_id"), T.ngram_terms(text_col, ngram_max).alias("_t"))
              .repartition("_id")
@@ -147,6 +153,7 @@ def fallback_score(df: DataFrame, weights: DataFrame, text_col: str = "text",
     margin = bias + sum over distinct known tokens of (count / N) x idf x coef
     with N all tokens.  No tokens gives null sentiment and confidence.
     """
+    df = df.where(F.col(id_col).isNotNull())
     w = F.broadcast(weights.select("term", "idf", "coef"))  # vocabulary-sized
     toks = (df.select(F.col(id_col).alias("_id"), T.fallback_tokens(text_col).alias("_t"))
             .repartition("_id"))
