@@ -21,7 +21,7 @@ from textops.operators import features as FT
 from textops.operators import models as M
 from textops.operators import sampling
 from textops.operators.scoring import margins, predict_sentiment, sigmoid
-from textops.plans.dataset import SEED, train_ready_frame
+from textops.plans.dataset import LAYERS_SQL, SEED, train_ready_frame
 from textops.session import job_dir, table
 from textops.sources import run_log
 from textops.sources.weights import export_size_bytes, export_weights, load_weights
@@ -479,3 +479,153 @@ def quality_gates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from textops.operators.speech import asr_summary
     wer = asr_summary(table(spark, tables_dir, "asr_results"))
     return quality_gates(spark, sentiment_run_metrics(spark, tables_dir), wer)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# The naive Bayes model, its scored test split and their metrics, restated
+# over text_files and domain_sentences for testing the jobs above.
+
+
+def terms_sql(source: str, id_col: str, text_col: str, name: str) -> str:
+    """CTE ``name(id, term, c)``: vocabulary-candidate term counts per row of ``source``."""
+    return f"""
+, {name}_tok AS (
+  SELECT {id_col} AS id, regexp_extract_all(lower({text_col}), '[\\p{{L}}\\p{{N}}_]{{2,}}') AS t FROM {source}
+), {name} AS (
+  SELECT id, term, count(*) AS c
+  FROM (SELECT id, unnest(list_concat(t, CASE WHEN len(t) > 1
+          THEN list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]) ELSE [] END)) AS term
+        FROM {name}_tok)
+  GROUP BY id, term
+)"""
+
+
+NB_MODEL_SQL = LAYERS_SQL + """
+, trows AS (
+  SELECT review_id AS row_id, text_clean AS text, label, 1.0 AS w FROM train_ready WHERE split = 'train'
+  UNION ALL
+  SELECT 'domain_' || CAST(ordinal AS VARCHAR), text, label, 100.0 FROM domain_sentences WHERE kind = 'domain'
+)""" + terms_sql("trows", "row_id", "text", "ttf") + """
+, ntrain AS (SELECT sum(w) AS n FROM trows)
+, tstats AS (
+  SELECT term, sum(r.w) AS df, sum(ttf.c * r.w) AS total
+  FROM ttf JOIN trows r ON r.row_id = ttf.id GROUP BY term HAVING sum(r.w) >= 2
+), vocab AS (
+  SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS idx, df, total,
+         ln((1 + ntrain.n) / (1 + df)) + 1 AS idf
+  FROM (SELECT * FROM tstats ORDER BY total DESC, term LIMIT 5000), ntrain
+), tx AS (
+  SELECT ttf.id, ttf.term, ttf.c * v.idf AS raw FROM ttf JOIN vocab v USING (term)
+), txn AS (
+  SELECT id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id)) AS x FROM tx
+), cls AS (
+  SELECT term, sum(CASE WHEN r.label = 1 THEN r.w * x ELSE 0 END) AS s1,
+         sum(CASE WHEN r.label = 0 THEN r.w * x ELSE 0 END) AS s0
+  FROM txn JOIN trows r ON r.row_id = txn.id GROUP BY term
+), full_cls AS (
+  SELECT v.term, v.idx, v.idf, coalesce(c.s1, 0) AS s1, coalesce(c.s0, 0) AS s0 FROM vocab v LEFT JOIN cls c USING (term)
+), tot AS (SELECT sum(s1) AS t1, sum(s0) AS t0, count(*) AS nv FROM full_cls)
+, pri AS (
+  SELECT sum(CASE WHEN label = 1 THEN w END) AS n1, sum(CASE WHEN label = 0 THEN w END) AS n0 FROM trows
+), nb AS (
+  SELECT term, idx, idf, ln((s1 + 1) / (tot.t1 + tot.nv)) - ln((s0 + 1) / (tot.t0 + tot.nv)) AS coef,
+         ln(pri.n1 / pri.n0) AS bias, [0, 1] AS classes
+  FROM full_cls, tot, pri
+)"""
+
+
+def margin_sql(source: str, id_col: str, text_col: str, name: str) -> str:
+    """CTE ``name(id, m)``: naive Bayes margin of every row of ``source`` (bias when no term)."""
+    return terms_sql(source, id_col, text_col, f"{name}_tf") + f"""
+, {name}_dot AS (
+  SELECT t.id, sum(t.c * nb.idf * nb.coef) AS dot, sum((t.c * nb.idf) * (t.c * nb.idf)) AS sq
+  FROM {name}_tf t JOIN nb USING (term) GROUP BY t.id
+), {name} AS (
+  SELECT s.{id_col} AS id, (SELECT max(bias) FROM nb) + coalesce(d.dot / sqrt(d.sq), 0.0) AS m
+  FROM {source} s LEFT JOIN {name}_dot d ON d.id = s.{id_col}
+)"""
+
+
+SCORED_TEST_SQL = NB_MODEL_SQL + """
+, test AS (SELECT review_id, text_clean AS text, label FROM train_ready WHERE split = 'test')""" + \
+    margin_sql("test", "review_id", "text", "tm") + """
+, scored AS (
+  SELECT t.review_id, t.label, CAST(tm.m > 0 AS INTEGER) AS prediction, round(1 / (1 + exp(-tm.m)), 6) AS score
+  FROM test t JOIN tm ON tm.id = t.review_id
+), counts AS (
+  SELECT count(*) AS rows,
+         count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tp0, count(*) FILTER (WHERE prediction = 0) AS pred0,
+         count(*) FILTER (WHERE label = 0) AS act0,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp1, count(*) FILTER (WHERE prediction = 1) AS pred1,
+         count(*) FILTER (WHERE label = 1) AS act1
+  FROM scored
+), pr AS (
+  SELECT *, CASE WHEN pred0 = 0 THEN 0.0 ELSE tp0 / pred0 END AS p0, CASE WHEN act0 = 0 THEN 0.0 ELSE tp0 / act0 END AS r0,
+         CASE WHEN pred1 = 0 THEN 0.0 ELSE tp1 / pred1 END AS p1, CASE WHEN act1 = 0 THEN 0.0 ELSE tp1 / act1 END AS r1
+  FROM counts
+), f AS (
+  SELECT *, CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+         CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1
+  FROM pr
+)"""
+
+TRAIN_NAIVE_BAYES_SQL = NB_MODEL_SQL + " SELECT term, idx, idf, coef, bias, classes FROM nb"
+EXPORT_WEIGHTS_SQL = TRAIN_NAIVE_BAYES_SQL
+TOP_TERMS_SQL = NB_MODEL_SQL + """
+SELECT 'negative' AS side, CAST(row_number() OVER (ORDER BY coef ASC, term ASC) AS INTEGER) AS rank, term, coef
+FROM (SELECT * FROM nb ORDER BY coef ASC, term ASC LIMIT 12)
+UNION ALL
+SELECT 'positive', CAST(row_number() OVER (ORDER BY coef DESC, term ASC) AS INTEGER), term, coef
+FROM (SELECT * FROM nb ORDER BY coef DESC, term ASC LIMIT 12)"""
+CLASSIFICATION_METRICS_SQL = SCORED_TEST_SQL + """
+SELECT CAST(rows AS BIGINT) AS rows, round((tp0 + tp1) / rows, 4) AS accuracy,
+       round((f0 * act0 + f1 * act1) / rows, 4) AS f1_weighted FROM f"""
+CONFUSION_MATRIX_SQL = SCORED_TEST_SQL + """
+SELECT a.label, p.prediction, CAST(count(s.review_id) AS BIGINT) AS rows
+FROM (VALUES (0), (1)) a(label) CROSS JOIN (VALUES (0), (1)) p(prediction)
+LEFT JOIN scored s ON s.label = a.label AND s.prediction = p.prediction
+GROUP BY a.label, p.prediction"""
+PER_CLASS_REPORT_SQL = SCORED_TEST_SQL + """
+SELECT '0' AS class, round(p0, 4) AS precision, round(r0, 4) AS recall, round(f0, 4) AS f1, CAST(act0 AS BIGINT) AS support FROM f
+UNION ALL SELECT '1', round(p1, 4), round(r1, 4), round(f1, 4), CAST(act1 AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', round((p0 + p1) / 2, 4), round((r0 + r1) / 2, 4), round((f0 + f1) / 2, 4),
+                 CAST(rows AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', round((p0 * act0 + p1 * act1) / rows, 4), round((r0 * act0 + r1 * act1) / rows, 4),
+                 round((f0 * act0 + f1 * act1) / rows, 4), CAST(rows AS BIGINT) FROM f"""
+ROC_SQL = SCORED_TEST_SQL + """
+, per AS (SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+          FROM scored GROUP BY score)
+, run AS (SELECT score, CAST(row_number() OVER (ORDER BY score DESC) AS INTEGER) AS point,
+                 sum(pos) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+                 sum(neg) OVER (ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+                 sum(pos) OVER () AS P, sum(neg) OVER () AS N FROM per)
+, curve AS (
+  SELECT 0 AS point, CAST(NULL AS DOUBLE) AS threshold, CASE WHEN (SELECT act0 FROM counts) > 0 THEN 0.0 END AS fpr,
+         CASE WHEN (SELECT act1 FROM counts) > 0 THEN 0.0 END AS tpr
+  UNION ALL
+  SELECT point, score, CASE WHEN N > 0 THEN fp / N END, CASE WHEN P > 0 THEN tp / P END FROM run
+)"""
+ROC_CURVE_SQL = ROC_SQL + " SELECT point, threshold, fpr, tpr FROM curve"
+ROC_AUC_SQL = ROC_SQL + """
+SELECT CASE WHEN count(*) FILTER (WHERE fpr IS NULL OR tpr IS NULL) > 0 THEN NULL
+            ELSE round(sum(d), 4) END AS auc
+FROM (SELECT fpr, tpr, (fpr - lag(fpr) OVER (ORDER BY point)) * (tpr + lag(tpr) OVER (ORDER BY point)) / 2 AS d
+      FROM curve)"""
+CALIBRATION_CURVE_SQL = SCORED_TEST_SQL + """
+, edges AS (SELECT quantile_cont(score, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS e FROM scored)
+SELECT CAST(len(list_filter(e, lambda x: x < score)) AS INTEGER) AS bin, CAST(count(*) AS BIGINT) AS rows,
+       avg(score) AS mean_predicted, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM scored, edges GROUP BY bin"""
+MAJORITY_BASELINE_SQL = SCORED_TEST_SQL + """
+, maj AS (SELECT CASE WHEN count(*) FILTER (WHERE label = 1) > count(*) FILTER (WHERE label = 0) THEN 1 ELSE 0 END AS m
+          FROM train_ready WHERE split = 'train')
+SELECT CAST(maj.m AS INTEGER) AS majority_label, round(avg(CASE WHEN label = maj.m THEN 1.0 ELSE 0.0 END), 4) AS baseline_accuracy,
+       round(avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END), 4) AS model_accuracy,
+       round(avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) - avg(CASE WHEN label = maj.m THEN 1.0 ELSE 0.0 END), 4) AS lift
+FROM scored, maj GROUP BY maj.m"""
+SANITY_SUITE_SQL = NB_MODEL_SQL + margin_sql("domain_sentences", "ordinal", "text", "sm") + """
+SELECT CAST(d.ordinal AS INTEGER) AS ordinal, d.kind, CAST(d.label AS INTEGER) AS label,
+       CAST(1 / (1 + exp(-sm.m)) > 0.5 AS INTEGER) AS prediction,
+       round(greatest(1 / (1 + exp(-sm.m)), 1 - 1 / (1 + exp(-sm.m))), 3) AS confidence,
+       CAST(1 / (1 + exp(-sm.m)) > 0.5 AS INTEGER) <> d.label AS mismatch
+FROM domain_sentences d JOIN sm ON sm.id = d.ordinal"""
