@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textops.operators import scoring as SC
-from textops.plans.training import naive_bayes_model
+from textops.plans.training import NB_MODEL_SQL, margin_sql, naive_bayes_model
 from textops.session import job_dir, table
 from textops.sources.weights import export_weights, load_ngram_max, load_weights
 
@@ -143,3 +143,41 @@ SELECT r.request_id,
                 CAST([] AS STRUCT(text VARCHAR, type VARCHAR)[])) AS keywords
 FROM r LEFT JOIN keyword_dictionary d ON contains(lower(coalesce(r.text, '')), d.phrase)
 GROUP BY r.request_id"""
+
+# Sentiment of valid requests with the naive Bayes model restated in SQL.
+
+VALID_REQUESTS_SQL = """
+, reqs AS (SELECT DISTINCT request_id, site, received_at, channel, text FROM call_requests)
+, valid AS (SELECT * FROM reqs WHERE text IS NOT NULL AND length(text) BETWEEN 1 AND 10000)"""
+
+PREDICT_SENTIMENT_SQL = NB_MODEL_SQL + VALID_REQUESTS_SQL + margin_sql("valid", "request_id", "text", "rm") + """
+SELECT v.request_id, CASE WHEN 1 / (1 + exp(-rm.m)) > 0.5 THEN 'positief' ELSE 'negatief' END AS sentiment,
+       round(greatest(1 / (1 + exp(-rm.m)), 1 - 1 / (1 + exp(-rm.m))), 3) AS confidence
+FROM valid v JOIN rm ON rm.id = v.request_id"""
+
+FALLBACK_SCORE_SQL = NB_MODEL_SQL + VALID_REQUESTS_SQL + """
+, ftok AS (SELECT request_id, regexp_extract_all(lower(text), '[a-z\\x{e0}-\\x{17e}'']+') AS t FROM valid)
+, fsum AS (
+  SELECT request_id, sum(nb.idf * nb.coef) AS s
+  FROM (SELECT request_id, unnest(t) AS term FROM ftok) x JOIN nb USING (term) GROUP BY request_id
+), fm AS (
+  SELECT f.request_id, CASE WHEN len(f.t) > 0
+           THEN (SELECT max(bias) FROM nb) + coalesce(fsum.s, 0.0) / len(f.t) END AS m
+  FROM ftok f LEFT JOIN fsum USING (request_id)
+)
+SELECT request_id, CASE WHEN m IS NULL THEN NULL WHEN 1 / (1 + exp(-m)) > 0.5 THEN 'positief' ELSE 'negatief' END AS sentiment,
+       greatest(1 / (1 + exp(-m)), 1 - 1 / (1 + exp(-m))) AS confidence
+FROM fm"""
+
+ANALYZE_REQUESTS_SQL = NB_MODEL_SQL + VALID_REQUESTS_SQL + margin_sql("valid", "request_id", "text", "rm") + """
+, kw AS (
+  SELECT v.request_id,
+         coalesce(list({'text': d.phrase, 'type': d.category} ORDER BY d.ordinal) FILTER (WHERE d.phrase IS NOT NULL),
+                  CAST([] AS STRUCT(text VARCHAR, type VARCHAR)[])) AS keywords
+  FROM valid v LEFT JOIN keyword_dictionary d ON contains(lower(v.text), d.phrase) GROUP BY v.request_id
+)
+SELECT v.request_id, v.site, timezone('UTC', v.received_at) AS received_at,
+       CASE WHEN 1 / (1 + exp(-rm.m)) > 0.5 THEN 'positief' ELSE 'negatief' END AS sentiment,
+       round(greatest(1 / (1 + exp(-rm.m)), 1 - 1 / (1 + exp(-rm.m))), 3) AS confidence, kw.keywords
+FROM valid v JOIN rm ON rm.id = v.request_id JOIN kw USING (request_id)"""
+STREAM_ANALYZE_REQUESTS_SQL = ANALYZE_REQUESTS_SQL
