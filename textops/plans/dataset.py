@@ -401,3 +401,75 @@ SELECT review_id AS row_id, 1 AS copy, text_clean AS text, label FROM train_read
 UNION ALL
 SELECT 'domain_' || CAST(d.ordinal AS VARCHAR), CAST(c.copy AS INTEGER), d.text, d.label
 FROM domain_sentences d, range(1, 101) c(copy) WHERE d.kind = 'domain'"""
+
+VALIDATE_TRAIN_READY_SQL = LAYERS_SQL + """
+SELECT 'columns_present' AS "check", CAST(0 AS BIGINT) AS violations, true AS passed
+UNION ALL
+SELECT 'splits_equal', CAST(v AS BIGINT), v = 0
+FROM (SELECT (CASE WHEN count(*) FILTER (WHERE split = 'train') = 0 THEN 1 ELSE 0 END)
+           + (CASE WHEN count(*) FILTER (WHERE split = 'val') = 0 THEN 1 ELSE 0 END)
+           + (CASE WHEN count(*) FILTER (WHERE split = 'test') = 0 THEN 1 ELSE 0 END)
+           + count(DISTINCT split) FILTER (WHERE split NOT IN ('train', 'val', 'test'))
+           + (CASE WHEN count(*) FILTER (WHERE split IS NULL) > 0 THEN 1 ELSE 0 END) AS v
+      FROM train_ready)"""
+VALIDATION_REPORT_SQL = LAYERS_SQL + """
+, raw_checks AS (
+  SELECT 'columns_present' AS "check", 0 AS v
+  UNION ALL SELECT 'label_valid', count(*) FILTER (WHERE label IS NULL OR label NOT IN (0, 1)) FROM raw
+  UNION ALL SELECT 'not_empty', CASE WHEN count(*) = 0 THEN 1 ELSE 0 END FROM raw
+), clean_checks AS (
+  SELECT 'columns_present' AS "check", 0 AS v
+  UNION ALL SELECT 'text_not_null', count(*) FILTER (WHERE text_clean IS NULL) FROM clean_rows
+  UNION ALL SELECT 'text_not_empty', count(*) FILTER (WHERE text_clean = '') FROM clean_rows
+  UNION ALL SELECT 'no_html', count(*) FILTER (WHERE regexp_matches(text_clean, '<[a-zA-Z/]')) FROM clean_rows
+), ready_checks AS (
+  SELECT 'columns_present' AS "check", 0 AS v
+  UNION ALL
+  SELECT 'splits_equal', (CASE WHEN count(*) FILTER (WHERE split = 'train') = 0 THEN 1 ELSE 0 END)
+           + (CASE WHEN count(*) FILTER (WHERE split = 'val') = 0 THEN 1 ELSE 0 END)
+           + (CASE WHEN count(*) FILTER (WHERE split = 'test') = 0 THEN 1 ELSE 0 END)
+           + count(DISTINCT split) FILTER (WHERE split NOT IN ('train', 'val', 'test'))
+           + (CASE WHEN count(*) FILTER (WHERE split IS NULL) > 0 THEN 1 ELSE 0 END)
+  FROM train_ready
+)
+SELECT 'raw' AS layer, "check", 'error' AS severity, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM raw_checks
+UNION ALL SELECT 'clean', "check", 'error', CAST(v AS BIGINT), v = 0 FROM clean_checks
+UNION ALL SELECT 'train_ready', "check", 'error', CAST(v AS BIGINT), v = 0 FROM ready_checks"""
+
+
+def _profile_sql(layer: str, source: str, tokens: str) -> str:
+    return f"""
+SELECT '{layer}' AS layer, CAST(count(*) AS BIGINT) AS rows,
+       (SELECT map_from_entries(list({{'k': CAST(label AS VARCHAR), 'v': CAST(n AS BIGINT)}} ORDER BY label))
+        FROM (SELECT label, count(*) AS n FROM {source} WHERE label IS NOT NULL GROUP BY label)) AS label_dist,
+       (SELECT CASE WHEN count(*) = 0 THEN NULL ELSE round(min(n) / max(n), 3) END
+        FROM (SELECT label, count(*) AS n FROM {source} WHERE label IS NOT NULL GROUP BY label)) AS balance_ratio,
+       CAST(min({tokens}) AS INTEGER) AS tok_min, CAST(trunc(quantile_cont({tokens}, 0.5)) AS INTEGER) AS tok_median,
+       round(avg({tokens}), 1) AS tok_mean, CAST(max({tokens}) AS INTEGER) AS tok_max
+FROM {source}"""
+
+
+_RAW_TOKENS = r"len(regexp_extract_all(text, '[^\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+'))"
+_CLEAN_TOKENS = r"len(regexp_extract_all(text_clean, '[^\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+'))"
+PROFILE_LAYER_SQL = (LAYERS_SQL + _profile_sql("raw", "raw", _RAW_TOKENS)
+                     + "\nUNION ALL" + _profile_sql("clean", "clean", _CLEAN_TOKENS)
+                     + "\nUNION ALL" + _profile_sql("train_ready", "train_ready", "token_count"))
+
+STRESS_TILING_SQL = LAYERS_SQL + """
+SELECT review_id, CAST(c.copy AS INTEGER) AS copy, label, split, text_clean
+FROM cleaned, range(1, 13) c(copy) WHERE label IN (0, 1) AND text_clean <> ''"""
+
+EXPAND_TEMPLATES_SQL = """
+WITH p AS (SELECT ordinal, value FROM template_slots WHERE slot = 'p'),
+     s AS (SELECT ordinal, value FROM template_slots WHERE slot = 's'),
+     m AS (SELECT ordinal, value FROM template_slots WHERE slot = 'm'),
+combos AS (
+  SELECT t.ordinal AS t_ord, p.ordinal AS p_ord, s.ordinal AS s_ord, m.ordinal AS m_ord,
+         replace(replace(replace(t.template, '{p}', p.value), '{s}', s.value), '{m}', m.value) AS sentence
+  FROM templates t, p, s, m
+), firsts AS (
+  SELECT sentence, min((t_ord, p_ord, s_ord, m_ord)) AS k, arg_min(t_ord, (t_ord, p_ord, s_ord, m_ord)) AS template_ordinal
+  FROM combos GROUP BY sentence
+)
+SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS position, sentence, CAST(template_ordinal AS INTEGER) AS template_ordinal
+FROM (SELECT * FROM firsts ORDER BY k LIMIT 120)"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from textops.operators import drift as DR
 from textops.operators import monitoring as MO
 from textops.operators import sampling
-from textops.plans.dataset import train_ready_frame
+from textops.plans.dataset import LAYERS_SQL, train_ready_frame
 from textops.plans.training import naive_bayes_model, score_split
 from textops.session import job_dir, table
 
@@ -208,3 +208,64 @@ METRIC_EXPOSITION_SQL = RECENT_SQL + "\n".join([
         f"'{help_text}' AS help, coalesce(CAST({col} AS DOUBLE), 0.0) AS value FROM snapshot"
         for i, (name, kind, col, help_text) in enumerate(MO.EXPOSITION_METRICS, start=1)),
     ")"])
+
+PSI_BASE_SQL = LAYERS_SQL + """
+, ref AS (SELECT CAST(token_count AS DOUBLE) AS v FROM train_ready WHERE split = 'train')
+, test AS (SELECT review_id, CAST(token_count AS DOUBLE) AS v FROM train_ready WHERE split = 'test')
+, cohorts AS (
+  SELECT 'test-set' AS cohort, v FROM test
+  UNION ALL
+  SELECT 'short-only', v FROM test WHERE v < (SELECT quantile_cont(v, 0.25) FROM test)
+)
+, edges AS (SELECT list_sort(list_distinct(quantile_cont(v, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS e,
+                   count(*) AS reference_size FROM ref)
+, binned_ref AS (
+  SELECT CASE WHEN v = e[len(e)] THEN len(e) - 2 ELSE len(list_filter(e, lambda x: x <= v)) - 1 END AS bin, count(*) AS n
+  FROM ref, edges WHERE v >= e[1] AND v <= e[len(e)] GROUP BY bin
+), binned_cur AS (
+  SELECT cohort, CASE WHEN v = e[len(e)] THEN len(e) - 2 ELSE len(list_filter(e, lambda x: x <= v)) - 1 END AS bin,
+         count(*) AS n
+  FROM cohorts, edges WHERE v >= e[1] AND v <= e[len(e)] GROUP BY cohort, bin
+), sizes AS (SELECT cohort, count(*) AS current_size FROM cohorts GROUP BY cohort)
+, grid AS (SELECT cohort, current_size, reference_size, e, unnest(range(0, greatest(len(e) - 1, 1))) AS bin
+           FROM sizes, edges)
+, psi AS (
+  SELECT g.cohort, g.reference_size, g.current_size,
+         CASE WHEN len(any_value(g.e)) < 3 THEN 0.0 ELSE sum(
+           (coalesce(c.n, 0) / greatest(g.current_size, 1) + 1e-6 - (coalesce(r.n, 0) / greatest(g.reference_size, 1) + 1e-6))
+           * ln((coalesce(c.n, 0) / greatest(g.current_size, 1) + 1e-6) / (coalesce(r.n, 0) / greatest(g.reference_size, 1) + 1e-6))) END AS psi
+  FROM grid g LEFT JOIN binned_ref r ON r.bin = g.bin LEFT JOIN binned_cur c ON c.cohort = g.cohort AND c.bin = g.bin
+  GROUP BY g.cohort, g.reference_size, g.current_size
+)
+, vals AS (
+  SELECT c.cohort, v FROM (SELECT DISTINCT cohort FROM cohorts) c, ref
+  UNION SELECT cohort, v FROM cohorts
+), cdf AS (
+  SELECT x.cohort, x.v,
+         (SELECT count(*) FROM ref WHERE ref.v <= x.v) / (SELECT count(*) FROM ref) AS fr,
+         (SELECT count(*) FROM cohorts c WHERE c.cohort = x.cohort AND c.v <= x.v)
+           / (SELECT count(*) FROM cohorts c WHERE c.cohort = x.cohort) AS fc
+  FROM (SELECT DISTINCT cohort, v FROM vals) x
+), ks AS (SELECT cohort, max(abs(fr - fc)) AS d FROM cdf GROUP BY cohort)
+, ksp AS (
+  SELECT ks.cohort, ks.d, s.current_size, e.reference_size,
+         ks.d * sqrt(e.reference_size * s.current_size / (e.reference_size + s.current_size)) AS lam
+  FROM ks JOIN sizes s USING (cohort), edges e
+), ksv AS (
+  SELECT cohort, d, CASE WHEN lam < 0.2 THEN 1.0 ELSE least(greatest(2 * (
+      SELECT coalesce(sum(CASE WHEN k % 2 = 1 THEN t ELSE -t END), 0.0)
+      FROM (SELECT k, exp(-2.0 * k * k * lam * lam) AS t FROM range(1, 201) r(k)) WHERE t >= 1e-16), 0.0), 1.0) END AS p
+  FROM ksp
+)"""
+PSI_SQL = PSI_BASE_SQL + """
+SELECT CAST(reference_size AS BIGINT) AS reference_size, CAST(current_size AS BIGINT) AS current_size, psi
+FROM psi WHERE cohort = 'test-set'"""
+KS_TWO_SAMPLE_SQL = PSI_BASE_SQL + """
+SELECT CAST(e.reference_size AS BIGINT) AS reference_size, CAST(s.current_size AS BIGINT) AS current_size,
+       ksv.d AS ks_stat, ksv.p AS ks_p
+FROM ksv JOIN sizes s USING (cohort), edges e WHERE cohort = 'test-set'"""
+DRIFT_REPORT_SQL = PSI_BASE_SQL + """
+SELECT p.cohort, CAST(p.reference_size AS BIGINT) AS reference_size, CAST(p.current_size AS BIGINT) AS size,
+       round(p.psi, 4) AS psi, round(k.d, 4) AS ks_stat, k.p AS ks_p,
+       CASE WHEN p.psi < 0.1 THEN 'stable' WHEN p.psi < 0.25 THEN 'mild drift' ELSE 'significant drift' END AS verdict
+FROM psi p JOIN ksv k USING (cohort)"""
