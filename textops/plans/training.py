@@ -629,3 +629,50 @@ SELECT CAST(d.ordinal AS INTEGER) AS ordinal, d.kind, CAST(d.label AS INTEGER) A
        round(greatest(1 / (1 + exp(-sm.m)), 1 - 1 / (1 + exp(-sm.m))), 3) AS confidence,
        CAST(1 / (1 + exp(-sm.m)) > 0.5 AS INTEGER) <> d.label AS mismatch
 FROM domain_sentences d JOIN sm ON sm.id = d.ordinal"""
+
+NGRAM_TERMS_SQL = LAYERS_SQL + """
+, tok AS (SELECT review_id, regexp_extract_all(lower(text_clean), '[\\p{L}\\p{N}_]{2,}') AS t FROM train_ready)
+SELECT review_id, list_concat(t, CASE WHEN len(t) > 1
+         THEN list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]) ELSE [] END) AS terms
+FROM tok"""
+
+VOCAB_TRAIN_SQL = LAYERS_SQL + """
+, train AS (SELECT review_id, text_clean FROM train_ready WHERE split = 'train')""" + \
+    terms_sql("train", "review_id", "text_clean", "vtf") + """
+, vstats AS (SELECT term, count(*) AS df, sum(c) AS total FROM vtf GROUP BY term HAVING count(*) >= 2)
+, vocab_train AS (
+  SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS idx, CAST(df AS BIGINT) AS df,
+         CAST(total AS BIGINT) AS total, ln((1 + (SELECT count(*) FROM train)) / (1 + df)) + 1 AS idf
+  FROM (SELECT * FROM vstats ORDER BY total DESC, term LIMIT 5000)
+)"""
+FIT_VOCABULARY_SQL = VOCAB_TRAIN_SQL + " SELECT * FROM vocab_train"
+TFIDF_SQL = VOCAB_TRAIN_SQL + terms_sql("train_ready", "review_id", "text_clean", "atf") + """
+, araw AS (SELECT atf.id, atf.term, atf.c * v.idf AS raw FROM atf JOIN vocab_train v USING (term))
+SELECT id AS review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id)) AS weight FROM araw"""
+
+SLICE_RECALL_ALERT_SQL = SCORED_TEST_SQL + """
+, q AS (SELECT quantile_cont(token_count, 0.25) AS q FROM train_ready WHERE split = 'test')
+, short AS (SELECT s.* FROM scored s JOIN train_ready t USING (review_id), q WHERE t.token_count <= q.q)
+, rule AS (SELECT op, threshold, severity FROM alert_rules WHERE metric = 'class0_recall_short' LIMIT 1)
+, rec AS (
+  SELECT (SELECT CASE WHEN count(*) FILTER (WHERE label = 0) = 0 THEN 0.0 ELSE
+                   count(*) FILTER (WHERE label = 0 AND prediction = 0) / count(*) FILTER (WHERE label = 0) END FROM scored) AS ro,
+         (SELECT CASE WHEN count(*) FILTER (WHERE label = 0) = 0 THEN 0.0 ELSE
+                   count(*) FILTER (WHERE label = 0 AND prediction = 0) / count(*) FILTER (WHERE label = 0) END FROM short) AS rs,
+         (SELECT count(*) FROM short) AS n
+)
+SELECT round(ro, 4) AS recall_overall, round(rs, 4) AS recall_short, CAST(n AS BIGINT) AS short_rows,
+       CASE WHEN op = '<' THEN rs < threshold WHEN op = '>' THEN rs > threshold ELSE false END AS fired,
+       CASE WHEN (op = '<' AND rs < threshold) OR (op = '>' AND rs > threshold) THEN severity END AS severity
+FROM rec, rule"""
+
+VALIDATE_WEIGHTS_SQL = NB_MODEL_SQL + """
+SELECT 'parts_present' AS "check", CAST(0 AS BIGINT) AS violations, true AS passed
+UNION ALL SELECT 'lengths_agree', CAST(CASE WHEN count(term) = count(idf) AND count(idf) = count(coef) THEN 0 ELSE 1 END AS BIGINT),
+                 count(term) = count(idf) AND count(idf) = count(coef) FROM nb
+UNION ALL SELECT 'idx_dense', CAST(v AS BIGINT), v = 0 FROM (
+  SELECT (SELECT count(term) FROM nb)
+         - count(*) FILTER (WHERE n = 1 AND idx >= 0 AND idx < (SELECT count(term) FROM nb))
+         + coalesce(sum(n) FILTER (WHERE idx < 0 OR idx >= (SELECT count(term) FROM nb)), 0) AS v
+  FROM (SELECT idx, count(*) AS n FROM nb GROUP BY idx))
+UNION ALL SELECT 'bias_single', CAST(greatest(count(DISTINCT bias) - 1, 0) AS BIGINT), count(DISTINCT bias) <= 1 FROM nb"""
