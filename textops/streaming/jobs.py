@@ -222,15 +222,19 @@ def _update_site(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         lo, hi = pdf["ts"].min(), pdf["ts"].max()
         st["first_ts"] = lo if st["first_ts"] is None else min(pd.Timestamp(st["first_ts"]), pd.Timestamp(lo))
         st["last_ts"] = hi if st["last_ts"] is None else max(pd.Timestamp(st["last_ts"]), pd.Timestamp(hi))
-        ts = [pd.Timestamp(t) for t in pdf["ts"]]
-        ids = [int(i) for i in pdf["event_id"]]
-        st["lat"] = _newest(st["lat"] + [(t, i, float(v)) for t, i, v in zip(ts, ids, pdf["latency_ms"])],
-                            MO.N_LATENCY)
-        st["conf"] = _newest(st["conf"] + [(t, i, float(v)) for t, i, v in zip(ts, ids, pdf["confidence"])
-                                           if v is not None and not pd.isna(v)], MO.N_CONFIDENCE)
-        st["lab"] = _newest(st["lab"] + [(t, i, v) for t, i, v in zip(ts, ids, pdf["label"])
-                                         if v is not None and not (isinstance(v, float) and pd.isna(v))],
-                            MO.N_LABEL)
+        # Only each buffer's newest n rows of the batch can enter it: cut the
+        # batch down with a vectorised sort before touching rows in Python.
+        ordered = pdf.sort_values(["ts", "event_id"])
+
+        def entries(frame: pd.DataFrame, col: str, n: int, cast) -> list:
+            tail = frame.tail(n)
+            return [(pd.Timestamp(t), int(i), cast(v)) for t, i, v in zip(tail["ts"], tail["event_id"], tail[col])]
+
+        st["lat"] = _newest(st["lat"] + entries(ordered, "latency_ms", MO.N_LATENCY, float), MO.N_LATENCY)
+        conf = ordered[ordered["confidence"].notna()]
+        st["conf"] = _newest(st["conf"] + entries(conf, "confidence", MO.N_CONFIDENCE, float), MO.N_CONFIDENCE)
+        lab = ordered[ordered["label"].notna()]
+        st["lab"] = _newest(st["lab"] + entries(lab, "label", MO.N_LABEL, str), MO.N_LABEL)
     st["seq"] += 1
     st["first_ts"] = pd.Timestamp(st["first_ts"]).to_pydatetime()
     st["last_ts"] = pd.Timestamp(st["last_ts"]).to_pydatetime()
