@@ -328,3 +328,13 @@ def rules_by_metric(rules: DataFrame) -> Mapping[str, tuple]:
     if rules.count() > 10_000:
         raise ValueError("rule table too large to collect")
     return {r["metric"]: (r["name"], r["op"], r["threshold"], r["severity"]) for r in rules.collect()}
+
+
+def latency_slo_daily(log: DataFrame, slo_ms: float = 500.0, key: str = "site") -> DataFrame:
+    """Per key and UTC day: requests, requests slower than the objective and
+    their share (4 places), from deduplicated events."""
+    events = dedup_events(log, [key, "ts", "latency_ms"]).withColumn("day", F.to_date("ts"))
+    agg = events.groupBy(key, "day").agg(F.count(F.lit(1)).alias("requests"),
+                                          F.count_if(F.col("latency_ms") > F.lit(slo_ms)).alias("slow"))
+    return agg.select(key, "day", F.col("requests").cast("bigint"), F.col("slow").cast("bigint").alias("slow_requests"),
+                      ratio_rounded(F.col("slow"), F.col("requests"), 4).alias("slow_share"))

@@ -269,3 +269,56 @@ SELECT p.cohort, CAST(p.reference_size AS BIGINT) AS reference_size, CAST(p.curr
        round(p.psi, 4) AS psi, round(k.d, 4) AS ks_stat, k.p AS ks_p,
        CASE WHEN p.psi < 0.1 THEN 'stable' WHEN p.psi < 0.25 THEN 'mild drift' ELSE 'significant drift' END AS verdict
 FROM psi p JOIN ksv k USING (cohort)"""
+
+
+def latency_slo_daily_job(spark: SparkSession, tables_dir: str, slo_ms: float = 500.0) -> DataFrame:
+    """Daily share of each site's requests slower than the latency objective."""
+    return MO.latency_slo_daily(request_log(spark, tables_dir), slo_ms, SITE)
+
+
+LATENCY_SLO_DAILY_SQL = EVENTS_SQL + """
+SELECT site, CAST(timezone('UTC', ts) AS DATE) AS day, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE latency_ms > 500.0) AS BIGINT) AS slow_requests,
+       (2 * count(*) FILTER (WHERE latency_ms > 500.0) * 10000 + count(*)) // (2 * count(*)) / 10000.0 AS slow_share
+FROM e GROUP BY site, day"""
+
+METRICS_TIMESERIES_SQL = """
+WITH e AS (SELECT DISTINCT event_id, site, ts, latency_ms, error, label, confidence,
+                  CAST(timezone('UTC', ts) AS DATE) AS day FROM request_log)
+, days AS (SELECT DISTINCT site, day FROM e)
+, pref AS (SELECT d.site, d.day AS upto, x.* EXCLUDE (site, day) FROM days d JOIN e x ON x.site = d.site AND x.day <= d.day)
+, counters AS (
+  SELECT site, upto, count(*) AS n, count(*) FILTER (WHERE error) AS errs, min(ts) AS first_ts, max(ts) AS last_ts
+  FROM pref GROUP BY site, upto
+), lat AS (
+  SELECT site, upto, list_sort(list(latency_ms)) AS s
+  FROM (SELECT site, upto, latency_ms,
+               row_number() OVER (PARTITION BY site, upto ORDER BY ts DESC, event_id DESC) AS rn FROM pref)
+  WHERE rn <= 200 GROUP BY site, upto
+), conf AS (
+  SELECT site, upto, count(*) AS n, sum(CAST(round(confidence * 1000000000) AS BIGINT)) AS units
+  FROM (SELECT site, upto, confidence,
+               row_number() OVER (PARTITION BY site, upto ORDER BY ts DESC, event_id DESC) AS rn
+        FROM pref WHERE confidence IS NOT NULL)
+  WHERE rn <= 100 GROUP BY site, upto
+), lab AS (
+  SELECT site, upto, count(*) AS n, count(*) FILTER (WHERE label = 'positief') AS pos,
+         count(*) FILTER (WHERE label = 'positief') / count(*) AS rate
+  FROM (SELECT site, upto, label,
+               row_number() OVER (PARTITION BY site, upto ORDER BY ts DESC, event_id DESC) AS rn
+        FROM pref WHERE label IS NOT NULL)
+  WHERE rn <= 100 GROUP BY site, upto
+)
+SELECT c.site, c.upto AS day, CAST(c.n AS BIGINT) AS requests_total, CAST(c.errs AS BIGINT) AS requests_errors,
+       (2 * c.errs * 10000 + greatest(c.n, 1)) // (2 * greatest(c.n, 1)) / 10000.0 AS error_rate,
+       (2 * (epoch_us(c.last_ts) - epoch_us(c.first_ts)) * 10 + 1000000) // 2000000 / 10.0 AS uptime_s,
+       CASE WHEN coalesce(len(lat.s), 0) = 0 THEN 0.0 ELSE round(lat.s[CAST(floor(len(lat.s) / 2) AS INTEGER) + 1], 2) END AS p50_ms,
+       CASE WHEN coalesce(len(lat.s), 0) = 0 THEN 0.0 ELSE round(lat.s[CAST(floor(len(lat.s) * 0.95) AS INTEGER) + 1], 2) END AS p95_ms,
+       coalesce((2 * conf.units * 1000 + conf.n * 1000000000) // (2 * conf.n * 1000000000) / 1000.0, 0.0) AS avg_confidence,
+       CASE WHEN coalesce(lab.n, 0) < 10 THEN 'insufficient data'
+            WHEN abs(lab.rate - 0.5) > CAST(0.3 AS DOUBLE) THEN 'drift' ELSE 'normal' END AS drift_status,
+       CASE WHEN coalesce(lab.n, 0) < 10 THEN 0.0 ELSE (2 * lab.pos * 1000 + lab.n) // (2 * lab.n) / 1000.0 END AS positive_rate,
+       CASE WHEN coalesce(lab.n, 0) < 10 THEN 0.0
+            ELSE (2 * abs(2 * lab.pos - lab.n) * 1000 + 2 * lab.n) // (4 * lab.n) / 1000.0 END AS drift_score,
+       CAST(coalesce(lab.n, 0) AS BIGINT) AS drift_samples
+FROM counters c LEFT JOIN lat USING (site, upto) LEFT JOIN conf USING (site, upto) LEFT JOIN lab USING (site, upto)"""

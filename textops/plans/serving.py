@@ -181,3 +181,32 @@ SELECT v.request_id, v.site, timezone('UTC', v.received_at) AS received_at,
        round(greatest(1 / (1 + exp(-rm.m)), 1 - 1 / (1 + exp(-rm.m))), 3) AS confidence, kw.keywords
 FROM valid v JOIN rm ON rm.id = v.request_id JOIN kw USING (request_id)"""
 STREAM_ANALYZE_REQUESTS_SQL = ANALYZE_REQUESTS_SQL
+
+
+def keyword_trends(scored: DataFrame, key: str = "site", time_col: str = "received_at") -> DataFrame:
+    """Per key, UTC day and keyword category: scored requests mentioning at least
+    one phrase of the category, and how many of those were scored negative."""
+    cats = scored.select(key, F.to_date(time_col).alias("day"), "sentiment",
+                         F.explode(F.array_distinct(F.transform("keywords", lambda k: k["type"]))).alias("category"))
+    return (cats.groupBy(key, "day", "category")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("requests"),
+                 F.count_if(F.col("sentiment") == "negatief").cast("bigint").alias("negative")))
+
+
+def keyword_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily keyword-category mentions per site over the scored requests."""
+    weights, ngram_max = production_model(spark, tables_dir, "keyword_trends")
+    scored, _ = SC.analyze(call_requests(spark, tables_dir), weights, keyword_dictionary(spark, tables_dir),
+                           "request_id", "text", ngram_max)
+    return keyword_trends(scored)
+
+
+KEYWORD_TRENDS_SQL = NB_MODEL_SQL + VALID_REQUESTS_SQL + margin_sql("valid", "request_id", "text", "rm") + """
+, hits AS (
+  SELECT DISTINCT v.request_id, v.site, CAST(timezone('UTC', v.received_at) AS DATE) AS day, d.category,
+         CASE WHEN 1 / (1 + exp(-rm.m)) > 0.5 THEN 'positief' ELSE 'negatief' END AS sentiment
+  FROM valid v JOIN rm ON rm.id = v.request_id JOIN keyword_dictionary d ON contains(lower(v.text), d.phrase)
+)
+SELECT site, day, category, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE sentiment = 'negatief') AS BIGINT) AS negative
+FROM hits GROUP BY site, day, category"""
