@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from textops.operators import cleaning, quality, sampling
 from textops.plans import dataset
-from textops.sources.text_files import ingest_labeled_text
+from textops.sources.text_files import ingest_labeled_text, read_text_folders
 
 # Made-up file rows for the tests, including odd ones: a non-UTF-8 file, a
 # byte-order mark, an empty file, unqualified paths and a leftover tag.
@@ -154,3 +154,16 @@ def test_layers_end_to_end(spark, tables):
     manifest = {r["layer"]: r for r in dataset.dataset_manifest_job(spark, sf).collect()}
     assert manifest["raw"]["status"] == "ok" and manifest["raw"]["rows"] == counts["raw"][0]
     assert len(manifest["train_ready"]["sha256"]) == 64
+
+
+def test_read_text_folders(spark, scratch):
+    import os
+    for rel, data in [("train/pos/1_5.txt", "mooi boek"), ("test/neg/2_1.txt", "slecht"), ("unsup/x.txt", "x")]:
+        path = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(data)
+    files = read_text_folders(spark, scratch)
+    raw, _ = ingest_labeled_text(files)
+    got = sorted((r["review_id"], r["text"], r["label"], r["source_file"]) for r in raw.collect())
+    assert got == [("test_neg_2_1", "slecht", 0, "test/neg/2_1.txt"), ("train_pos_1_5", "mooi boek", 1, "train/pos/1_5.txt")]

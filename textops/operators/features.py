@@ -101,8 +101,15 @@ class Vocabulary:
     idf: list[float]
     ngram_max: int
 
+    # Largest vocabulary brought to the driver (a fit with max_features=None
+    # is otherwise unbounded).
+    MAX_TERMS = 2_000_000
+
     @classmethod
     def collect(cls, vocab: DataFrame, ngram_max: int) -> "Vocabulary":
+        n = vocab.count()
+        if n > cls.MAX_TERMS:
+            raise ValueError(f"vocabulary has {n} terms; set max_features to at most {cls.MAX_TERMS}")
         rows = vocab.select("term", "idx", "idf").orderBy("idx").collect()
         return cls([r["term"] for r in rows], [float(r["idf"]) for r in rows], ngram_max)
 

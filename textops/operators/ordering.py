@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 
 def rank_by_hash(df: DataFrame, group_cols: Sequence[str], hash_col: str,
-                 id_col: str, bits: int = 8, rank_col: str = "rank",
+                 id_col: str, bits: int = 12, rank_col: str = "rank",
                  size_col: str = "group_size") -> DataFrame:
     """Add the 1-based rank of each row by (hash, id) within its group,
     and the group's row count.
 
+    With the default 4,096 buckets a group of ten billion rows puts about
+    2.5 million rows in each window task, while the bucket table stays at
+    4,096 rows per group.
+
     ``hash_col`` must hold non-negative integers below 2**32, spread evenly
     (as ``seeded_hash`` produces); ``(group, hash, id)`` must be unique.
     """

@@ -14,9 +14,26 @@ from pyspark.sql import types as Tp
 from pyspark.sql.streaming import StreamingQuery
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    checkpoint folder) unless the session names a provider other than the
+    default, so that deduplication and monitor state larger than executor
+    memory still fits.
+    A query must restart with the provider it started with, so every job
+    calls this before it starts."""
+    if not spark.conf.get(PROVIDER_CONF, None) or \
+            spark.conf.get(PROVIDER_CONF).endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def file_stream(spark: SparkSession, source_dir: str, schema: Tp.StructType,
                 max_files_per_trigger: int | None = 1) -> DataFrame:
     """A stream over the Parquet files arriving in ``source_dir`` (oldest first)."""
+    use_rocksdb_state(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
