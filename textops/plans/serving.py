@@ -210,3 +210,24 @@ KEYWORD_TRENDS_SQL = NB_MODEL_SQL + VALID_REQUESTS_SQL + margin_sql("valid", "re
 SELECT site, day, category, CAST(count(*) AS BIGINT) AS requests,
        CAST(count(*) FILTER (WHERE sentiment = 'negatief') AS BIGINT) AS negative
 FROM hits GROUP BY site, day, category"""
+
+# Log lines to events (DuckDB JSON functions), for testing the parser.
+PARSE_LOG_EVENTS_SQL = r"""
+WITH l AS (SELECT DISTINCT file, line_no, line FROM service_logs)
+, j AS (
+  SELECT file, line_no, line,
+         CASE WHEN line IS NOT NULL AND trim(line) <> '' AND json_valid(line) THEN line END AS js
+  FROM l
+), ok AS (
+  SELECT file, line_no, js, js ->> '$.ts' AS ts_raw FROM j
+  WHERE js IS NOT NULL AND json_type(js) = 'OBJECT'
+    AND json_type(js, '$.ts') = 'VARCHAR' AND json_type(js, '$.level') = 'VARCHAR'
+    AND json_type(js, '$.logger') = 'VARCHAR' AND json_type(js, '$.message') = 'VARCHAR'
+)
+SELECT file, line_no, TRY_CAST(regexp_replace(ts_raw, 'Z$', '') AS TIMESTAMP) AS ts,
+       upper(js ->> '$.level') AS level, js ->> '$.logger' AS logger, js ->> '$.message' AS message,
+       CASE WHEN json_type(js, '$.exc') = 'VARCHAR' THEN js ->> '$.exc' END AS exc
+FROM ok
+WHERE regexp_full_match(ts_raw, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+  AND TRY_CAST(regexp_replace(ts_raw, 'Z$', '') AS TIMESTAMP) IS NOT NULL"""
+STREAM_LOG_EVENTS_SQL = PARSE_LOG_EVENTS_SQL
