@@ -10,7 +10,7 @@ from textops.operators import drift as DR
 from textops.operators import monitoring as MO
 from textops.operators import sampling
 from textops.plans.dataset import LAYERS_SQL, train_ready_frame
-from textops.plans.training import naive_bayes_model, score_split
+from textops.plans.training import SLICE_RECALL_PART, naive_bayes_model, score_split
 from textops.session import job_dir, table
 
 SITE = "site"
@@ -130,7 +130,7 @@ EVENTS_SQL = """
 WITH e AS (SELECT DISTINCT event_id, site, ts, latency_ms, error, label, confidence FROM request_log)
 """
 
-RECENT_SQL = EVENTS_SQL + """
+RECENT_PART = """
 , lat AS (
   SELECT site, list_sort(list(latency_ms)) AS s
   FROM (SELECT site, latency_ms, row_number() OVER (PARTITION BY site ORDER BY ts DESC, event_id DESC) AS rn FROM e)
@@ -178,6 +178,8 @@ RECENT_SQL = EVENTS_SQL + """
 )
 """
 
+RECENT_SQL = EVENTS_SQL + RECENT_PART
+
 REQUEST_COUNTERS_SQL = RECENT_SQL + "SELECT * FROM counters"
 LATENCY_PERCENTILES_SQL = RECENT_SQL + "SELECT site, lat_samples AS samples, p50_ms, p95_ms FROM recent"
 ROLLING_CONFIDENCE_SQL = RECENT_SQL + "SELECT site, conf_samples AS samples, avg_confidence FROM recent"
@@ -209,13 +211,13 @@ METRIC_EXPOSITION_SQL = RECENT_SQL + "\n".join([
         for i, (name, kind, col, help_text) in enumerate(MO.EXPOSITION_METRICS, start=1)),
     ")"])
 
-PSI_BASE_SQL = LAYERS_SQL + """
+PSI_PART = """
 , ref AS (SELECT CAST(token_count AS DOUBLE) AS v FROM train_ready WHERE split = 'train')
-, test AS (SELECT review_id, CAST(token_count AS DOUBLE) AS v FROM train_ready WHERE split = 'test')
+, ptest AS (SELECT review_id, CAST(token_count AS DOUBLE) AS v FROM train_ready WHERE split = 'test')
 , cohorts AS (
-  SELECT 'test-set' AS cohort, v FROM test
+  SELECT 'test-set' AS cohort, v FROM ptest
   UNION ALL
-  SELECT 'short-only', v FROM test WHERE v < (SELECT quantile_cont(v, 0.25) FROM test)
+  SELECT 'short-only', v FROM ptest WHERE v < (SELECT quantile_cont(v, 0.25) FROM ptest)
 )
 , edges AS (SELECT list_sort(list_distinct(quantile_cont(v, [0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0]))) AS e,
                    count(*) AS reference_size FROM ref)
@@ -257,6 +259,7 @@ PSI_BASE_SQL = LAYERS_SQL + """
       FROM (SELECT k, exp(-2.0 * k * k * lam * lam) AS t FROM range(1, 201) r(k)) WHERE t >= 1e-16), 0.0), 1.0) END AS p
   FROM ksp
 )"""
+PSI_BASE_SQL = LAYERS_SQL + PSI_PART
 PSI_SQL = PSI_BASE_SQL + """
 SELECT CAST(reference_size AS BIGINT) AS reference_size, CAST(current_size AS BIGINT) AS current_size, psi
 FROM psi WHERE cohort = 'test-set'"""
@@ -322,3 +325,16 @@ SELECT c.site, c.upto AS day, CAST(c.n AS BIGINT) AS requests_total, CAST(c.errs
             ELSE (2 * abs(2 * lab.pos - lab.n) * 1000 + 2 * lab.n) // (4 * lab.n) / 1000.0 END AS drift_score,
        CAST(coalesce(lab.n, 0) AS BIGINT) AS drift_samples
 FROM counters c LEFT JOIN lat USING (site, upto) LEFT JOIN conf USING (site, upto) LEFT JOIN lab USING (site, upto)"""
+
+RETRAIN_SIGNAL_SQL = SLICE_RECALL_PART + PSI_PART + """
+, e AS (SELECT DISTINCT event_id, site, ts, latency_ms, error, label, confidence FROM request_log)""" + RECENT_PART + """
+, flags AS (
+  SELECT r.site, r.drift_score, p.psi,
+         CASE WHEN rule.op = '<' THEN rec.rs < rule.threshold WHEN rule.op = '>' THEN rec.rs > rule.threshold
+              ELSE false END AS recall_alert
+  FROM recent r, (SELECT psi FROM psi WHERE cohort = 'test-set') p, rec, rule
+)
+SELECT site, drift_score, psi, recall_alert, drift_score > 0.30 OR psi > 0.20 OR recall_alert AS retrain,
+       list_filter([CASE WHEN drift_score > 0.30 THEN 'drift' END, CASE WHEN psi > 0.20 THEN 'psi' END,
+                    CASE WHEN recall_alert THEN 'recall' END], lambda x: x IS NOT NULL) AS reasons
+FROM flags"""

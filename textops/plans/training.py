@@ -650,7 +650,7 @@ TFIDF_SQL = VOCAB_TRAIN_SQL + terms_sql("train_ready", "review_id", "text_clean"
 , araw AS (SELECT atf.id, atf.term, atf.c * v.idf AS raw FROM atf JOIN vocab_train v USING (term))
 SELECT id AS review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id)) AS weight FROM araw"""
 
-SLICE_RECALL_ALERT_SQL = SCORED_TEST_SQL + """
+SLICE_RECALL_PART = SCORED_TEST_SQL + """
 , q AS (SELECT quantile_cont(token_count, 0.25) AS q FROM train_ready WHERE split = 'test')
 , short AS (SELECT s.* FROM scored s JOIN train_ready t USING (review_id), q WHERE t.token_count <= q.q)
 , rule AS (SELECT op, threshold, severity FROM alert_rules WHERE metric = 'class0_recall_short' LIMIT 1)
@@ -660,7 +660,8 @@ SLICE_RECALL_ALERT_SQL = SCORED_TEST_SQL + """
          (SELECT CASE WHEN count(*) FILTER (WHERE label = 0) = 0 THEN 0.0 ELSE
                    count(*) FILTER (WHERE label = 0 AND prediction = 0) / count(*) FILTER (WHERE label = 0) END FROM short) AS rs,
          (SELECT count(*) FROM short) AS n
-)
+)"""
+SLICE_RECALL_ALERT_SQL = SLICE_RECALL_PART + """
 SELECT round(ro, 4) AS recall_overall, round(rs, 4) AS recall_short, CAST(n AS BIGINT) AS short_rows,
        CASE WHEN op = '<' THEN rs < threshold WHEN op = '>' THEN rs > threshold ELSE false END AS fired,
        CASE WHEN (op = '<' AND rs < threshold) OR (op = '>' AND rs > threshold) THEN severity END AS severity
