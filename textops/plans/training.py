@@ -500,9 +500,12 @@ def terms_sql(source: str, id_col: str, text_col: str, name: str) -> str:
 )"""
 
 
-NB_MODEL_SQL = LAYERS_SQL + """
-, trows AS (
-  SELECT review_id AS row_id, text_clean AS text, label, 1.0 AS w FROM train_ready WHERE split = 'train'
+def nb_ctes(train_rows: str) -> str:
+    """CTEs (from ``trows``) of the naive Bayes model fitted on ``train_rows``,
+    a SELECT of (text, label) rows of the train split; seed sentences are added
+    with weight 100."""
+    return f"""trows AS (
+  SELECT row_id, text, label, 1.0 AS w FROM ({train_rows})
   UNION ALL
   SELECT 'domain_' || CAST(ordinal AS VARCHAR), text, label, 100.0 FROM domain_sentences WHERE kind = 'domain'
 )""" + terms_sql("trows", "row_id", "text", "ttf") + """
@@ -534,6 +537,10 @@ NB_MODEL_SQL = LAYERS_SQL + """
 )"""
 
 
+NB_MODEL_SQL = LAYERS_SQL + ", " + nb_ctes(
+    "SELECT review_id AS row_id, text_clean AS text, label FROM train_ready WHERE split = 'train'")
+
+
 def margin_sql(source: str, id_col: str, text_col: str, name: str) -> str:
     """CTE ``name(id, m)``: naive Bayes margin of every row of ``source`` (bias when no term)."""
     return terms_sql(source, id_col, text_col, f"{name}_tf") + f"""
@@ -546,13 +553,8 @@ def margin_sql(source: str, id_col: str, text_col: str, name: str) -> str:
 )"""
 
 
-SCORED_TEST_SQL = NB_MODEL_SQL + """
-, test AS (SELECT review_id, text_clean AS text, label FROM train_ready WHERE split = 'test')""" + \
-    margin_sql("test", "review_id", "text", "tm") + """
-, scored AS (
-  SELECT t.review_id, t.label, CAST(tm.m > 0 AS INTEGER) AS prediction, round(1 / (1 + exp(-tm.m)), 6) AS score
-  FROM test t JOIN tm ON tm.id = t.review_id
-), counts AS (
+METRIC_CTES = """
+, counts AS (
   SELECT count(*) AS rows,
          count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tp0, count(*) FILTER (WHERE prediction = 0) AS pred0,
          count(*) FILTER (WHERE label = 0) AS act0,
@@ -569,6 +571,14 @@ SCORED_TEST_SQL = NB_MODEL_SQL + """
   FROM pr
 )"""
 
+SCORED_TEST_SQL = NB_MODEL_SQL + """
+, test AS (SELECT review_id, text_clean AS text, label FROM train_ready WHERE split = 'test')""" + \
+    margin_sql("test", "review_id", "text", "tm") + """
+, scored AS (
+  SELECT t.review_id, t.label, CAST(tm.m > 0 AS INTEGER) AS prediction, round(1 / (1 + exp(-tm.m)), 6) AS score
+  FROM test t JOIN tm ON tm.id = t.review_id
+)""" + METRIC_CTES
+
 TRAIN_NAIVE_BAYES_SQL = NB_MODEL_SQL + " SELECT term, idx, idf, coef, bias, classes FROM nb"
 EXPORT_WEIGHTS_SQL = TRAIN_NAIVE_BAYES_SQL
 TOP_TERMS_SQL = NB_MODEL_SQL + """
@@ -677,3 +687,26 @@ UNION ALL SELECT 'idx_dense', CAST(v AS BIGINT), v = 0 FROM (
          + coalesce(sum(n) FILTER (WHERE idx < 0 OR idx >= (SELECT count(term) FROM nb)), 0) AS v
   FROM (SELECT idx, count(*) AS n FROM nb GROUP BY idx))
 UNION ALL SELECT 'bias_single', CAST(greatest(count(DISTINCT bias) - 1, 0) AS BIGINT), count(DISTINCT bias) <= 1 FROM nb"""
+
+
+def _fold_sql(k: int) -> str:
+    return f"""
+SELECT {k} AS fold, CAST(rows AS BIGINT) AS n_eval, (f0 * act0 + f1 * act1) / rows AS f1 FROM (
+WITH {nb_ctes(f"SELECT review_id AS row_id, text_clean AS text, label FROM folds WHERE fold <> {k}")}
+, test AS (SELECT review_id, text_clean AS text, label FROM folds WHERE fold = {k})""" + \
+        margin_sql("test", "review_id", "text", "tm") + """
+, scored AS (
+  SELECT t.review_id, t.label, CAST(tm.m > 0 AS INTEGER) AS prediction FROM test t JOIN tm ON tm.id = t.review_id
+)""" + METRIC_CTES + """
+SELECT * FROM f)"""
+
+
+CROSS_VALIDATE_SQL = LAYERS_SQL + """
+, folds AS (
+  SELECT review_id, text_clean, label,
+         CAST((row_number() OVER (PARTITION BY label ORDER BY ('0x' || substr(md5('42:' || review_id), 1, 8))::UBIGINT,
+                                  review_id) - 1) % 5 AS INTEGER) AS fold
+  FROM train_ready WHERE split = 'train'
+), per_fold AS (""" + "\nUNION ALL".join(_fold_sql(k) for k in range(5)) + """
+)
+SELECT fold, n_eval, f1, avg(f1) OVER () AS mean_f1, stddev_pop(f1) OVER () AS std_f1 FROM per_fold"""
