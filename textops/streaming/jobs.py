@@ -246,21 +246,20 @@ def _update_site(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def stream_monitor(spark: SparkSession, source_dir: str, rules: DataFrame, out_dir: str, checkpoint: str,
-                   dedup_horizon: str = "24 hours", max_files_per_trigger: int = 1,
-                   available_now: bool = True) -> None:
+                   max_files_per_trigger: int = 1, available_now: bool = True) -> None:
     """Keep per-site monitor state over the arriving request log.
 
-    Copies are removed by event id within ``dedup_horizon`` of event time
-    (state keyed by event id, so no site holds it).  Each site's state is its
-    counters plus the newest 200 latencies, 100 confidences and 100 labels
-    by (ts, event_id), so a late row takes its event-time place.  After each
+    Copies are removed by event id whatever their delay, so a row arriving
+    any time later still takes its event-time place; that deduplication
+    state is keyed by event id (spread over all tasks, kept in RocksDB on
+    disk).  Each site's own state is its counters plus the newest 200
+    latencies, 100 confidences and 100 labels by (ts, event_id).  After each
     batch the changed sites' snapshots and their fired alerts are written
     under the batch id.
     """
     rules = rules.persist()
     events = (file_stream(spark, source_dir, REQUEST_LOG_SCHEMA, max_files_per_trigger)
-              .withWatermark("ts", dedup_horizon)
-              .dropDuplicatesWithinWatermark(["event_id"]))
+              .dropDuplicates(["event_id"]))
     snapshots = events.groupBy("site").applyInPandasWithState(
         _update_site, MONITOR_OUTPUT, MONITOR_STATE, "append", GroupStateTimeout.NoTimeout)
 
