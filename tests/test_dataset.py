@@ -167,3 +167,17 @@ def test_read_text_folders(spark, scratch):
     raw, _ = ingest_labeled_text(files)
     got = sorted((r["review_id"], r["text"], r["label"], r["source_file"]) for r in raw.collect())
     assert got == [("test_neg_2_1", "slecht", 0, "test/neg/2_1.txt"), ("train_pos_1_5", "mooi boek", 1, "train/pos/1_5.txt")]
+
+
+def test_build_stops_when_no_file_qualifies(spark, scratch):
+    import pytest
+
+    from textops.plans.dataset import EmptyInputError
+    # Made-up folder of tables whose files all sit outside train|test/pos|neg.
+    spark.createDataFrame([("unsup/pos/1_5.txt", b"x", 1, None)],
+                          "path string, content binary, size_bytes long, modified_at timestamp") \
+        .write.parquet(f"{scratch}/text_files.parquet")
+    rows = {r["layer"]: (r["rows"], r["passed"]) for r in dataset.dataset_build_job(spark, scratch).collect()}
+    assert rows == {"raw": (0, False), "clean": (None, False), "train_ready": (None, False)}
+    with pytest.raises(EmptyInputError):
+        dataset.ingest_labeled_text_job(spark, scratch)
