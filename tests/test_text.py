@@ -57,3 +57,10 @@ def test_code_point_length(spark):
     df = spark.createDataFrame([("😀a",)], "x string")
     assert df.select(T.code_point_length("x")).first()[0] == 2
     assert df.select(F.length("x")).first()[0] == 2
+
+
+def test_whitespace_class_matches_python(spark):
+    chars = [chr(cp) for cp in range(0x10000) if not 0xD800 <= cp <= 0xDFFF]
+    df = spark.createDataFrame([(c,) for c in chars], "c string")
+    got = {r["c"] for r in df.where(F.col("c").rlike("^" + T.WHITESPACE_CLASS + "$")).collect()}
+    assert got == {c for c in chars if c.isspace()}

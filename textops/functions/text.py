@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace as Python's str.split() and re's \s understand it for text:
-# space separators (Zs, Zl, Zp, which include the no-break space and the
-# line and paragraph separators), tab through carriage return, the
-# information separators U+001C..U+001F and NEXT LINE U+0085.
-WHITESPACE_CLASS = r"[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]"
-NON_WHITESPACE_RUN = r"[^\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+"
+# Whitespace as Python's str.split() and re's \s understand it for text, by
+# code point: tab through carriage return, U+001C..U+001F and the space,
+# NEXT LINE, NO-BREAK SPACE, OGHAM SPACE MARK, U+2000..U+200A, LINE and
+# PARAGRAPH SEPARATOR, NARROW NO-BREAK SPACE, MEDIUM MATHEMATICAL SPACE and
+# IDEOGRAPHIC SPACE.  (These are the space separators of Unicode plus the
+# control characters Python counts; listing them is faster than \p{Z}.)
+WHITESPACE_CHARS = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+WHITESPACE_CLASS = "[" + WHITESPACE_CHARS + "]"
+NON_WHITESPACE_RUN = "[^" + WHITESPACE_CHARS + "]+"
 
 # An HTML-like tag: '<', one or more characters other than '>', then '>'.
 TAG_PATTERN = r"<[^>]+>"

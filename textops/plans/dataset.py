@@ -324,7 +324,7 @@ WITH files AS (
   FROM files WHERE txt IS NOT NULL
 ), cleaned AS (
   SELECT *, trim(regexp_replace(regexp_replace(text, '<[^>]+>', ' ', 'g'),
-                                '[\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+', ' ', 'g'), ' ') AS text_clean,
+                                '[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ' ', 'g'), ' ') AS text_clean,
          split_part(source_file, '/', 1) AS split
   FROM raw
 ), clean_rows AS (
@@ -342,7 +342,7 @@ WITH files AS (
 ), train_ready AS (
   SELECT review_id, text, label, source_file, text_clean,
          CASE WHEN rk <= floor(0.8 * n) THEN 'train' WHEN rk <= floor(0.9 * n) THEN 'val' ELSE 'test' END AS split,
-         CAST(len(regexp_extract_all(text_clean, '[^\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+')) AS INTEGER) AS token_count
+         CAST(len(regexp_extract_all(text_clean, '[^\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS INTEGER) AS token_count
   FROM ranked
 )
 """
@@ -357,7 +357,7 @@ WHERE rn = 1"""
 BUILD_CLEAN_LAYER_SQL = LAYERS_SQL + "SELECT * FROM clean"
 BUILD_TRAIN_READY_LAYER_SQL = LAYERS_SQL + "SELECT * FROM train_ready"
 TOKEN_COUNT_SQL = LAYERS_SQL + r"""
-SELECT review_id, CAST(len(regexp_extract_all(text, '[^\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+')) AS INTEGER) AS tokens
+SELECT review_id, CAST(len(regexp_extract_all(text, '[^\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+')) AS INTEGER) AS tokens
 FROM raw"""
 SPLIT_DISTRIBUTION_SQL = LAYERS_SQL + """
 SELECT split, label, CAST(count(*) AS BIGINT) AS rows FROM train_ready GROUP BY split, label"""
@@ -449,8 +449,8 @@ SELECT '{layer}' AS layer, CAST(count(*) AS BIGINT) AS rows,
 FROM {source}"""
 
 
-_RAW_TOKENS = r"len(regexp_extract_all(text, '[^\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+'))"
-_CLEAN_TOKENS = r"len(regexp_extract_all(text_clean, '[^\p{Z}\t-\r\x{1c}-\x{1f}\x{85}]+'))"
+_RAW_TOKENS = r"len(regexp_extract_all(text, '[^\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'))"
+_CLEAN_TOKENS = r"len(regexp_extract_all(text_clean, '[^\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'))"
 PROFILE_LAYER_SQL = (LAYERS_SQL + _profile_sql("raw", "raw", _RAW_TOKENS)
                      + "\nUNION ALL" + _profile_sql("clean", "clean", _CLEAN_TOKENS)
                      + "\nUNION ALL" + _profile_sql("train_ready", "train_ready", "token_count"))
