@@ -54,6 +54,23 @@ def test_clean_and_dedup(spark):
     assert {r["review_id"] for r in again.collect()} == dedup
 
 
+def test_clean_layer_equals_dedup_of_kept_rows(spark):
+    # Made-up rows: copies of one cleaned text under different labels and
+    # paths, an empty text, a whitespace-only text, copies of a tagged text
+    # and a row with an invalid label.
+    rows = [("a", "Goed  boek", 1, "train/pos/b.txt"), ("b", "Goed boek", 0, "train/neg/a.txt"),
+            ("c", " Goed\tboek ", 1, "test/pos/c.txt"), ("d", "", 0, "train/neg/d.txt"),
+            ("e", "\u3000 \n", 1, "train/pos/e.txt"), ("f", "open <b", 0, "test/neg/f.txt"),
+            ("g", "open <b ", 1, "test/pos/g.txt"), ("h", "Anders", 2, "train/pos/h.txt"),
+            ("i", "Anders", 1, "train/pos/i.txt")]
+    raw = spark.createDataFrame(rows, "review_id string, text string, label int, source_file string")
+    kept, _ = cleaning.split_leftover_tags(cleaning.clean_rows(raw))
+    expected = sorted(cleaning.dedup_exact(kept).collect())
+    assert sorted(cleaning.clean_layer(raw).collect()) == expected
+    # The smallest path wins each cleaned text: "test/pos/c.txt" for "Goed boek".
+    assert sorted(r["review_id"] for r in expected) == ["c", "i"]
+
+
 def test_validators_reject_bad_layers(spark):
     bad = spark.createDataFrame([("a", "x", 2, "train/pos/a.txt")], "review_id string, text string, label int, source_file string")
     checks = {r["check"]: r["passed"] for r in quality.validate_raw(bad).collect()}

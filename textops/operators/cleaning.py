@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textops.functions import text as T
@@ -19,16 +19,37 @@ def with_clean_text(raw: DataFrame, text_col: str = "text") -> DataFrame:
             .withColumn("split", F.substring_index(F.col("source_file"), "/", 1)))
 
 
+def has_text(text_col: str = "text_clean") -> Column:
+    """True for a non-null, non-empty cleaned text."""
+    return F.col(text_col).isNotNull() & (F.col(text_col) != "")
+
+
+def labelled_clean_rows(raw: DataFrame) -> DataFrame:
+    """Cleaned rows with label 0 or 1; empty cleaned texts are still present."""
+    return with_clean_text(raw).where(F.col("label").isin(0, 1)).select(*CLEAN_COLUMNS)
+
+
 def clean_rows(raw: DataFrame) -> DataFrame:
     """Cleaned rows with label 0 or 1 and a non-empty cleaned text.
 
     No deduplication and no tag check: rows with leftover tags stay.
     """
-    return (with_clean_text(raw)
-            .where(F.col("label").isin(0, 1)
-                   & F.col("text_clean").isNotNull()
-                   & (F.col("text_clean") != ""))
-            .select(*CLEAN_COLUMNS))
+    return labelled_clean_rows(raw).where(has_text())
+
+
+def clean_layer(raw: DataFrame) -> DataFrame:
+    """The clean layer: one row per cleaned text among the non-empty, untagged rows.
+
+    Equal to ``dedup_exact`` of the rows ``split_leftover_tags`` keeps, but
+    each text is cleaned once.  Emptiness and leftover tags depend only on
+    the cleaned text, which is the dedup key, so whole keys pass or fail and
+    the checks can run on the one row kept per key.  Placed after the
+    aggregate, they read the cleaned text as a column; placed before it,
+    Catalyst would substitute the cleaning expression into every check and
+    run its regular expressions once per check.
+    """
+    kept = dedup_exact(labelled_clean_rows(raw), "text_clean", "source_file")
+    return kept.where(has_text() & ~T.has_leftover_tag("text_clean"))
 
 
 def split_leftover_tags(clean: DataFrame, text_col: str = "text_clean") -> tuple[DataFrame, DataFrame]:

@@ -42,8 +42,7 @@ def clean_frames(raw: DataFrame) -> dict[str, DataFrame]:
     """The clean-layer stages: cleaned rows, tagged quarantine and the deduplicated layer."""
     rows = cleaning.clean_rows(raw)
     kept, tagged = cleaning.split_leftover_tags(rows)
-    return {"rows": rows, "kept": kept, "quarantined": tagged,
-            "layer": cleaning.dedup_exact(kept, "text_clean", "source_file")}
+    return {"rows": rows, "kept": kept, "quarantined": tagged, "layer": cleaning.clean_layer(raw)}
 
 
 def train_ready_from_clean(clean: DataFrame, seed: int = SEED) -> DataFrame:
@@ -106,16 +105,17 @@ class DatasetBuild:
 
     def build_clean(self) -> DataFrame:
         raw = layers.read_layer(self.spark, self.uri("raw"))
-        stages = clean_frames(raw)
-        kept = stages["kept"].persist(StorageLevel.MEMORY_AND_DISK)
-        quarantined = stages["quarantined"]
+        # Persisted, the cleaned text is a stored column: the checks below
+        # read it instead of re-running the cleaning expression each.
+        labelled = cleaning.labelled_clean_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        kept, quarantined = cleaning.split_leftover_tags(labelled.where(cleaning.has_text()))
         layers.write_layer(quarantined, self.uri("quarantine_tags"))
         out = self._gate_and_write(cleaning.dedup_exact(kept, "text_clean", "source_file"), "clean",
                                    quality.validate_clean)
         self.reports["clean_counts"] = {
             "quarantined": self.spark.read.parquet(self.uri("quarantine_tags")).count(),
             "before_dedup": kept.count(), "after_dedup": out.count()}
-        kept.unpersist()
+        labelled.unpersist()
         return out
 
     def build_train_ready(self) -> DataFrame:
