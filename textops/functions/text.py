@@ -79,14 +79,25 @@ def adjacent_pairs(tokens) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def ngram_terms(text, ngram_max: int = 2) -> Column:
-    """Unigrams followed by adjacent pairs when ``ngram_max`` is 2."""
+def ngrams_of_tokens(tokens, ngram_max: int = 2) -> Column:
+    """Unigrams followed by adjacent pairs when ``ngram_max`` is 2, from a token array.
+
+    The expression reads the tokens several times.  Given a token column
+    projected in an earlier ``select``, the tokens are extracted once per
+    row; given the ``term_tokens`` expression itself, Catalyst may copy the
+    regular expression into each use.
+    """
     if ngram_max not in (1, 2):
         raise ValueError("ngram_max must be 1 or 2")
-    tokens = term_tokens(text)
+    t = _col(tokens)
     if ngram_max == 1:
-        return tokens
-    return F.concat(tokens, adjacent_pairs(tokens))
+        return t
+    return F.concat(t, adjacent_pairs(t))
+
+
+def ngram_terms(text, ngram_max: int = 2) -> Column:
+    """Unigrams followed by adjacent pairs when ``ngram_max`` is 2."""
+    return ngrams_of_tokens(term_tokens(text), ngram_max)
 
 
 def fallback_tokens(text) -> Column:

@@ -37,22 +37,28 @@ def _weight(df: DataFrame) -> F.Column:
     return F.col("weight") if "weight" in df.columns else F.lit(1.0)
 
 
-def fit_vocabulary(rows: DataFrame, text_col: str = "text", id_col: str = "row_id",
+def fit_vocabulary(rows: DataFrame, text_col: str = "text",
                    ngram_max: int = 2, min_df: int = 2, max_features: int | None = 5000) -> DataFrame:
     """Fit the vocabulary: ``term, idx, df, total, idf``.
 
-    Terms in fewer than ``min_df`` rows are dropped, then the ``max_features``
+    Every row is one document.  Terms in fewer than ``min_df`` rows are dropped, then the ``max_features``
     terms with the largest total count are kept (ties by term), indexed in
     term order.  ``n`` is the number of rows (copies counted via ``weight``).
     """
     w = _weight(rows)
-    base = rows.select(F.col(id_col).alias("_id"), w.alias("_w"),
-                       T.ngram_terms(text_col, ngram_max).alias("_terms"))
+    base = (rows.select(w.alias("_w"), T.term_tokens(text_col).alias("_tok"))
+            .select("_w", T.ngrams_of_tokens("_tok", ngram_max).alias("_terms")))
     n = base.agg(F.sum("_w").alias("_n"))
-    per_row = (base.select("_id", "_w", F.explode("_terms").alias("term"))
-               .groupBy("_id", "term").agg(F.first("_w").alias("_w"), F.count(F.lit(1)).alias("_tf")))
-    stats = (per_row.groupBy("term")
-             .agg(F.sum("_w").alias("df"), F.sum(F.col("_tf") * F.col("_w")).alias("total"))
+    # Each row emits its distinct terms once (document frequency) and every
+    # term occurrence (total count), so one aggregation by term does both
+    # sums and combines them map-side; no (row, term) pairs are shuffled.
+    marked = F.concat(
+        F.transform(F.array_distinct("_terms"), lambda t: F.struct(t.alias("term"), F.lit(1).alias("_d"))),
+        F.transform("_terms", lambda t: F.struct(t.alias("term"), F.lit(0).alias("_d"))))
+    stats = (base.select("_w", F.inline(marked))
+             .groupBy("term")
+             .agg(F.sum(F.col("_w") * F.col("_d")).alias("df"),
+                  F.sum(F.col("_w") * (1 - F.col("_d"))).alias("total"))
              .where(F.col("df") >= min_df))
     if max_features is not None:
         stats = stats.orderBy(F.col("total").desc(), F.col("term")).limit(max_features)
@@ -71,12 +77,14 @@ def term_counts(df: DataFrame, vocab: DataFrame, text_col: str, id_col: str,
     """``(id, term, count, idf)`` for vocabulary terms of each row.
 
     The vocabulary is at most ``max_features`` rows, so it is broadcast.
-    Rows are repartitioned by id once, so that both aggregations (per row
-    and term, then per row downstream) reuse one shuffle of the input rows.
+    The texts (smaller than their term arrays) are repartitioned by id once,
+    so that both aggregations (per row and term, then per row downstream)
+    reuse that one shuffle.
     """
-    exploded = (df.select(F.col(id_col).alias("_id"), T.ngram_terms(text_col, ngram_max).alias("_t"))
+    exploded = (df.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
                 .repartition("_id")
-                .select("_id", F.explode("_t").alias("term")))
+                .select("_id", T.term_tokens("_text").alias("_tok"))
+                .select("_id", F.explode(T.ngrams_of_tokens("_tok", ngram_max)).alias("term")))
     return (exploded.join(F.broadcast(vocab.select("term", "idf")), "term")
             .groupBy("_id", "term").agg(F.count(F.lit(1)).alias("count"), F.first("idf").alias("idf"))
             .withColumnRenamed("_id", id_col))
@@ -124,10 +132,11 @@ def vectorize(df: DataFrame, vocab: Vocabulary, text_col: str = "text",
     Counting, IDF scaling and normalisation are MLlib transformers, so the
     whole step stays in the JVM and needs no shuffle.
     """
-    with_terms = df.withColumn("_terms", T.ngram_terms(text_col, vocab.ngram_max))
+    with_terms = (df.withColumn("_tok", T.term_tokens(text_col))
+                  .withColumn("_terms", T.ngrams_of_tokens("_tok", vocab.ngram_max)))
     if len(vocab) == 0:
         raise ValueError("empty vocabulary")
     counter = CountVectorizerModel.from_vocabulary(vocab.terms, inputCol="_terms", outputCol="_tf")
     scaled = ElementwiseProduct(scalingVec=DenseVector(vocab.idf), inputCol="_tf", outputCol="_tfidf")
     norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol=features_col)
-    return norm.transform(scaled.transform(counter.transform(with_terms))).drop("_terms", "_tf", "_tfidf")
+    return norm.transform(scaled.transform(counter.transform(with_terms))).drop("_tok", "_terms", "_tf", "_tfidf")

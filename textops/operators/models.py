@@ -143,7 +143,7 @@ def train_logistic(rows: DataFrame, vocab: FT.Vocabulary, C: float = 1.0,
 def fit_vocabulary_for(rows: DataFrame, config: TrainConfig) -> FT.Vocabulary:
     """The vectoriser vocabulary of a configuration, collected to the driver
     (at most ``max_features`` terms)."""
-    vocab_df = FT.fit_vocabulary(rows, text_col="text", id_col="row_id", ngram_max=config.ngram_max,
+    vocab_df = FT.fit_vocabulary(rows, text_col="text", ngram_max=config.ngram_max,
                                  min_df=config.min_df, max_features=config.max_features)
     return FT.Vocabulary.collect(vocab_df, config.ngram_max)
 

@@ -111,9 +111,10 @@ def margins(df: DataFrame, weights: DataFrame, text_col: str = "text", id_col: s
     """
     df = df.where(F.col(id_col).isNotNull())
     w = F.broadcast(weights.select("term", "idf", "coef"))  # vocabulary-sized
-    terms = (df.select(F.col(id_col).alias("_id"), T.ngram_terms(text_col, ngram_max).alias("_t"))
+    terms = (df.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
              .repartition("_id")
-             .select("_id", F.explode("_t").alias("term"))
+             .select("_id", T.term_tokens("_text").alias("_tok"))
+             .select("_id", F.explode(T.ngrams_of_tokens("_tok", ngram_max)).alias("term"))
              .join(w, "term")
              .groupBy("_id", "term")
              .agg(F.count(F.lit(1)).alias("_c"), F.first("idf").alias("_idf"), F.first("coef").alias("_coef")))

@@ -83,12 +83,12 @@ def ngram_terms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_vocabulary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = train_ready_frame(spark, tables_dir).where(F.col("split") == "train")
-    return FT.fit_vocabulary(train, "text_clean", "review_id", 2, 2, 5000)
+    return FT.fit_vocabulary(train, "text_clean", 2, 2, 5000)
 
 
 def tfidf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ready = train_ready_frame(spark, tables_dir).persist()
-    vocab = FT.fit_vocabulary(ready.where(F.col("split") == "train"), "text_clean", "review_id", 2, 2, 5000)
+    vocab = FT.fit_vocabulary(ready.where(F.col("split") == "train"), "text_clean", 2, 2, 5000)
     return FT.tfidf(ready, vocab, "text_clean", "review_id", 2)
 
 
@@ -196,7 +196,7 @@ def average_site_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     data = TrainingData(spark, tables_dir)
     train = data.train.select(F.col("review_id").alias("row_id"), F.col("text_clean").alias("text"),
                               "label", F.lit(1.0).alias("weight"))
-    vocab_df = FT.fit_vocabulary(train, "text", "row_id", 2, 2, 5000)
+    vocab_df = FT.fit_vocabulary(train, "text", 2, 2, 5000)
     vocab = FT.Vocabulary.collect(vocab_df, 2)
     sharded = sampling.shard_rows(train, 3, SEED, id_col="row_id").persist()
     fitted = in_parallel(lambda k: M.train_logistic(sharded.where(F.col("shard") == k), vocab, 1.0, 500).persist(),
