@@ -222,3 +222,19 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def keep_one_per_group(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """``docs`` with one row for each group of near duplicates, that of the smallest id.
+
+    Rows that repeat an id are one document, of which one row stays.  Rows with
+    a null id or a text without words all stay.
+    """
+    found = stored(near_duplicates(docs, threshold), "groups").filter("doc_id is not null")
+    gone = stored(found.filter("doc_id != component_id").select("doc_id").distinct(), "near-copies")
+    kept = docs.join(F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone, "doc_id", "left_anti")
+    repeated = stored(found.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    return (kept.join(repeated, "doc_id", "left_anti")
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns))
