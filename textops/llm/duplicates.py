@@ -32,11 +32,12 @@ from textops.session import table
 #: Similarity in percent: sets link when 100 * |a and b| >= THRESHOLD * |a or b|.
 THRESHOLD = 80
 #: A shingle is widespread when it is in this many documents of one task, and more than one in COMMON_SHARE of them.
-COMMON_DOCS = 4
-COMMON_SHARE = 4096
+COMMON_DOCS = 2
+COMMON_SHARE = 16_384
 #: Most widespread shingles that are ordered last; it bounds what is broadcast and has no effect on results.
-COMMON_SHINGLES = 1_000_000
+COMMON_SHINGLES = 500_000
 BROADCAST_IDS = 2_000_000
+SKETCH_PARTS = 256
 
 
 def _digest(shingles: np.ndarray) -> tuple[int, int]:
@@ -148,25 +149,58 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def _stored_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(doc_id, shingles) of the documents in ``pairs``."""
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
-    wanted = docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+@F.pandas_udf(LongType())
+def _least_difference(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Least number of shingles that are in one of two sets only, from their sketches."""
+    x, y = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, SKETCH_PARTS).astype(np.int16) for side in (a, b))
+    return pd.Series(np.abs(x - y).sum(axis=1, dtype=np.int64))
+
+
+def _sketches(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """(doc_id, n, sketch) of the documents in ``members``.
+
+    A sketch counts a set's shingles in each of ``SKETCH_PARTS`` fixed parts of
+    all shingles.  These are distances to fixed pivots: by the triangle
+    inequality two sets differ at least as much as their counts do.
+    """
+    def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = list(shingle_sets(batch["text"]))
+            counts = (np.bincount((s % SKETCH_PARTS).astype(np.int64), minlength=SKETCH_PARTS) for s in found)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in found],
+                                "sketch": [np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts]})
+
+    ids = stored(members.select("doc_id").distinct(), "member-ids")
+    return stored(_only(docs, ids, "left_semi").mapInPandas(sketches, "doc_id long, n long, sketch binary"), "sketches")
 
+
+def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``pairs``."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"])]})
 
-    return stored(wanted.select("doc_id", "text").mapInPandas(sets, "doc_id long, shingles binary"), "compared-sets")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
+    return stored(_only(docs, ids, "left_semi").mapInPandas(sets, "doc_id long, shingles binary"), "compared-sets")
+
+
+def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``docs`` with (left_semi) or without (left_anti) the stored ids, which are broadcast when they are few."""
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how).select(*docs.columns)
 
 
-def _links(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
+def _links(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) whose sets overlap enough."""
-    sets = _stored_sets(docs, pairs)
-    a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"{x}_set")) for x in "ab")
-    both = _overlap("a_set", "b_set")
-    size = ((F.length("a_set") + F.length("b_set")) / 8).cast("long")
-    return (pairs.join(a, "a").join(b, "b").select("a", "b", both.alias("both"), size.alias("size"))
+    def side(table: DataFrame, x: str) -> DataFrame:
+        return table.select(*(F.col(c).alias(x if c == "doc_id" else f"{x}_{c}") for c in table.columns))
+
+    most = (F.col("a_n") + F.col("b_n")) * (100 - threshold)
+    close = stored(pairs.join(side(sketches, "a"), "a").join(side(sketches, "b"), "b")
+                   .filter(_least_difference("a_sketch", "b_sketch") * (100 + threshold) <= most)
+                   .select("a", "b", (F.col("a_n") + F.col("b_n")).alias("size")), "close-pairs")
+    sets = _sets(docs, close)
+    return (close.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+            .select("a", "b", "size", _overlap("a_shingles", "b_shingles").alias("both"))
             .filter(100 * F.col("both") >= threshold * (F.col("size") - F.col("both"))).select("a", "b"))
 
 
@@ -185,21 +219,23 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
               .orderBy(F.desc("n"), "high").limit(COMMON_SHINGLES).toPandas())
     names = common["high"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(names)
-    entries = region_entries(docs, names[order], common["n"].to_numpy(np.int64)[order], threshold)
+    # Exact copies link through their digest; only the first of them enters the join.
+    copies = (sets.filter("n > 0 and doc_id is not null").groupBy("n", "high", "low").agg(F.min("doc_id").alias("b")))
+    same = stored(sets.filter("doc_id is not null").join(copies, ["n", "high", "low"])
+                  .select(F.col("doc_id").alias("a"), "b").filter("a != b"), "copies")
+    originals = _only(docs, stored(same.select(F.col("a").alias("doc_id")).distinct(), "copy-ids"), "left_anti")
+    entries = region_entries(originals, names[order], common["n"].to_numpy(np.int64)[order], threshold)
     members = stored(entries.repartition("region").sortWithinPartitions("region")
                      .mapInArrow(_shared_only, entries.schema), "regions").distinct()
+    sketches = _sketches(docs, members)
 
     first = F.min_by(F.struct("doc_id", "n", "place"), "doc_id")
     regions = members.groupBy("region").agg(first.alias("pivot"))
     with_pivot = stored(members.join(regions, "region").select(
         "region", F.struct("doc_id", "n", "place").alias("x"), "pivot"), "pivots")
-    copies = (sets.filter("n > 0 and doc_id is not null").groupBy("n", "high", "low")
-              .agg(F.min("doc_id").alias("b")))
-    same = (sets.filter("doc_id is not null").join(copies, ["n", "high", "low"])
-            .select(F.col("doc_id").alias("a"), "b").filter("a != b"))
     to_pivot = (with_pivot.filter((F.col("x.doc_id") != F.col("pivot.doc_id")) & _can_link("x", "pivot", threshold))
                 .select(F.col("x.doc_id").alias("a"), F.col("pivot.doc_id").alias("b")).distinct())
-    links = stored(same.union(_links(docs, stored(to_pivot, "pivot-pairs"), threshold)), "pivot-links")
+    links = stored(same.union(_links(docs, sketches, to_pivot, threshold)), "pivot-links")
     joined = connected_components(links)
 
     # Second join: documents outside their pivot's component against all that is still apart from them.
@@ -213,7 +249,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
              .filter((F.col("part") != F.col("y_part")) & (F.col("x.doc_id") != F.col("pivot")) & _can_link("x", "y", threshold))
              .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
              .distinct())
-    more = _links(docs, stored(apart, "open-pairs"), threshold)
+    more = _links(docs, sketches, apart, threshold)
     components = connected_components(links.union(more))
     return (sets.join(components, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
@@ -232,9 +268,9 @@ def keep_one_per_group(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame
     """
     found = stored(near_duplicates(docs, threshold), "groups").filter("doc_id is not null")
     gone = stored(found.filter("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    kept = docs.join(F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone, "doc_id", "left_anti")
+    kept = _only(docs, gone, "left_anti")
     repeated = stored(found.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
-        return kept.select(*docs.columns)
+        return kept
     return (kept.join(repeated, "doc_id", "left_anti")
             .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns))
