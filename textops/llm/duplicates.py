@@ -32,10 +32,10 @@ from textops.session import table
 #: Similarity in percent: sets link when 100 * |a and b| >= THRESHOLD * |a or b|.
 THRESHOLD = 80
 #: A shingle is widespread when it is in this many documents of one task, and more than one in COMMON_SHARE of them.
-COMMON_DOCS = 2
+COMMON_DOCS = 3
 COMMON_SHARE = 16_384
 #: Most widespread shingles that are ordered last; it bounds what is broadcast and has no effect on results.
-COMMON_SHINGLES = 500_000
+COMMON_SHINGLES = 100_000
 BROADCAST_IDS = 2_000_000
 SKETCH_PARTS = 256
 
