@@ -23,7 +23,7 @@ from textops.session import table
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
 BLOCK_WORDS = 1024
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 4096
 SLOTS_PER_CHUNK = 1 << 16
 #: 2**64 divided by the golden ratio, made odd: multiples modulo 2**64 are the golden-ratio points.
 GOLDEN_STEP = 11400714819323198485
