@@ -17,7 +17,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="textops-test-ckpt-"))
-    session.conf.set("textops.output.dir", tempfile.mkdtemp(prefix="textops-test-out-"))
+    session.conf.set("spark.textops.output.dir", tempfile.mkdtemp(prefix="textops-test-out-"))
     yield session
 
 

@@ -45,3 +45,29 @@ def test_write_and_round_trip(spark):
     back = {(r["file"], r["line_no"]): r for r in again.collect()}
     assert back[("a.log", 2)]["ts"] == dt.datetime(2026, 10, 1, 1, 56, 8)
     assert back[("b.log", 1)]["level"] == "WARNING"
+
+
+def test_text_behind_the_object_is_not_an_event(spark):
+    good = LINES[0][2]
+    lines = [("c.log", 1, good + " trailing"), ("c.log", 2, good + '{"x":1}'), ("c.log", 3, good + "  "),
+             ("c.log", 4, good + ', {"x":1}')]
+    events, quarantine = parse_log_lines(spark.createDataFrame(lines, "file string, line_no long, line string"))
+    assert [r["line_no"] for r in events.collect()] == [3]
+    assert {r["reason"] for r in quarantine.collect()} == {"invalid_json"}
+
+
+def test_times_are_utc_in_every_session(spark):
+    from textops.functions.times import utc_day
+
+    def seen():
+        events, _ = parse_log_lines(_lines(spark))
+        rows = events.selectExpr("line_no", "unix_micros(ts) AS t").collect()
+        days = events.select(utc_day("ts").cast("string").alias("d")).collect()
+        return sorted(map(tuple, rows)), sorted(r["d"] for r in days), sorted(r["line"] for r in format_log_events(events).collect())
+
+    here = seen()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert seen() == here
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -26,12 +26,11 @@ def test_keywords(spark):
     assert got[7] == [("pijn", "urgency")]
 
 
-def test_keywords_join_path_matches_inline(spark):
-    texts = ["pijn op de borst", "geen adem", "niets", None]
-    inline = {r["request_id"]: r["keywords"] for r in SC.tag_keywords(_reqs(spark, texts), _dict(spark)).collect()}
-    joined = {r["request_id"]: r["keywords"] for r in
-              SC.tag_keywords_join(_reqs(spark, texts), _dict(spark), "text", "keywords", "request_id").collect()}
-    assert inline == joined
+def test_keywords_of_a_large_dictionary(spark):
+    phrases = spark.createDataFrame([(i, f"woord{i}.", "urgency") for i in range(2001)],
+                                    "ordinal int, phrase string, category string")
+    got = SC.tag_keywords(_reqs(spark, ["woord2000. en WOORD7.", "niets"]), phrases).orderBy("request_id").collect()
+    assert [[k["text"] for k in r["keywords"]] for r in got] == [["woord7.", "woord2000."], []]
 
 
 def test_validate_requests_lengths(spark):

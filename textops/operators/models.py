@@ -58,7 +58,7 @@ def weights_table(spark: SparkSession, vocab: FT.Vocabulary, coef, bias: float)
 # Rows per partition of a cached training set.  Each L-BFGS iteration is one
 # Spark job over the cached vectors; with fewer rows than this per task the
 # job is dominated by scheduling, with more it is dominated by arithmetic.
-ROWS_PER_TRAINING_PARTITION = 100_000
+ROWS_PER_TRAINING_PARTITION = 20_000
 
 
 def _total_weight(rows: DataFrame) -> float:
@@ -74,9 +74,8 @@ def _sizes(rows: DataFrame) -> tuple[float, int]:
 
 def _training_partitions(n_rows: int, spark: SparkSession) -> int:
     """Partitions for a cached training set: enough rows per task to amortise
-    per-iteration scheduling, never more than the cluster's parallelism."""
-    want = max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
-    return min(want, spark.sparkContext.defaultParallelism)
+    per-iteration scheduling, however many tasks that makes."""
+    return max(1, -(-n_rows // ROWS_PER_TRAINING_PARTITION))
 
 
 def train_naive_bayes(rows: DataFrame, vocab: FT.Vocabulary, alpha: float = 1.0) -> DataFrame:

@@ -14,11 +14,13 @@ tie in ``dense_rank`` and are removed inside the bounded buffer.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textops.functions.times import utc_day
+
 POSITIVE_LABEL = "positief"
 N_LATENCY, N_CONFIDENCE, N_LABEL = 200, 100, 100
 DRIFT_THRESHOLD, DRIFT_MIN_SAMPLES = 0.30, 10
@@ -210,7 +212,7 @@ def metrics_timeseries(log: DataFrame, key: str = "site") -> DataFrame:
     can contribute to the last n events, so each row merges at most about 2n
     buffered entries whatever the key's history length.
     """
-    log = log.withColumn("day", F.to_date("ts"))
+    log = log.withColumn("day", utc_day("ts"))
     events = dedup_events(log, [key, "day", "ts", "error", "confidence", "label"])
     per_day = events.groupBy(key, "day").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("error")).alias("_e"),
@@ -286,14 +288,10 @@ def evaluate_alerts(snapshots: DataFrame, rules: DataFrame, key: str = "site",
     """One row per key and fired rule (``value op threshold``, strict).
 
     Rules on metrics the snapshot does not carry are left to their own jobs.
-    The rule table is a small reference table; its size is checked before it
-    is broadcast.
     """
     present = [m for m in metrics if m in snapshots.columns]
     long = snapshot_metrics_long(snapshots, present, key)
-    n_rules = rules.count()
     r = rules.select(F.col("name").alias("rule"), "metric", "op", "threshold", "severity")
-    r = F.broadcast(r) if n_rules <= 10_000 else r
     fired = (F.when(F.col("op") == ">", F.col("value") > F.col("threshold"))
              .when(F.col("op") == "<", F.col("value") < F.col("threshold"))
              .otherwise(F.lit(False)))
@@ -323,17 +321,10 @@ def exposition_text(exposed: DataFrame, key: str = "site") -> DataFrame:
                                           lambda s: s["_block"]), "\n").alias("text")))
 
 
-def rules_by_metric(rules: DataFrame) -> Mapping[str, tuple]:
-    """The (small) rule table as ``metric -> (name, op, threshold, severity)``."""
-    if rules.count() > 10_000:
-        raise ValueError("rule table too large to collect")
-    return {r["metric"]: (r["name"], r["op"], r["threshold"], r["severity"]) for r in rules.collect()}
-
-
 def latency_slo_daily(log: DataFrame, slo_ms: float = 500.0, key: str = "site") -> DataFrame:
     """Per key and UTC day: requests, requests slower than the objective and
     their share (4 places), from deduplicated events."""
-    events = dedup_events(log, [key, "ts", "latency_ms"]).withColumn("day", F.to_date("ts"))
+    events = dedup_events(log, [key, "ts", "latency_ms"]).withColumn("day", utc_day("ts"))
     agg = events.groupBy(key, "day").agg(F.count(F.lit(1)).alias("requests"),
                                           F.count_if(F.col("latency_ms") > F.lit(slo_ms)).alias("slow"))
     return agg.select(key, "day", F.col("requests").cast("bigint"), F.col("slow").cast("bigint").alias("slow_requests"),

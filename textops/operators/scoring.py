@@ -19,12 +19,6 @@ KEYWORD_TYPE = Tp.ArrayType(Tp.StructType([
     Tp.StructField("type", Tp.StringType()),
 ]))
 
-# Dictionaries up to this many phrases are inlined into the expression; a
-# larger one is matched with a broadcast join.
-MAX_INLINE_PHRASES = 2_000
-# Largest dictionary accepted for a broadcast join.
-MAX_BROADCAST_PHRASES = 200_000
-
 
 def validate_requests(requests: DataFrame, text_col: str = "text", min_len: int = 1,
                       max_len: int = 10_000) -> DataFrame:
@@ -44,55 +38,20 @@ def distinct_requests(requests: DataFrame, id_col: str = "request_id") -> DataFr
     return requests.dropDuplicates([id_col])
 
 
-def keyword_entries(dictionary: DataFrame) -> list[tuple[str, str]]:
-    """The dictionary as ``(phrase, category)`` pairs in ordinal order.
-
-    The dictionary is a small reference table; its size is checked before it
-    is collected.
-    """
-    n = dictionary.count()
-    if n > MAX_INLINE_PHRASES:
-        raise ValueError(f"dictionary has {n} phrases; use tag_keywords_join")
-    rows = dictionary.orderBy("ordinal").select("phrase", "category").collect()
-    return [(r["phrase"], r["category"]) for r in rows]
-
-
-def keywords_column(text_col: str, entries: list[tuple[str, str]]):
-    """Matching phrases of the lower-cased text, in dictionary order."""
-    lowered = F.coalesce(F.lower(F.col(text_col)), F.lit(""))
-    literal = F.array(*[F.struct(F.lit(p).alias("text"), F.lit(c).alias("type")) for p, c in entries]) \
-        if entries else F.array().cast(KEYWORD_TYPE)
-    return F.filter(literal, lambda k: F.contains(lowered, k["text"])).cast(KEYWORD_TYPE)
-
-
 def tag_keywords(df: DataFrame, dictionary: DataFrame, text_col: str = "text",
-                 out_col: str = "keywords", id_col: str = "request_id") -> DataFrame:
+                 out_col: str = "keywords") -> DataFrame:
     """Add every dictionary phrase contained in the lower-cased text, once, in
     ordinal order, as ``array<struct<text, type>>``.  Substring match: no
-    word boundaries, so overlapping phrases both match."""
-    if dictionary.count() <= MAX_INLINE_PHRASES:
-        return df.withColumn(out_col, keywords_column(text_col, keyword_entries(dictionary)))
-    return tag_keywords_join(df, dictionary, text_col, out_col, id_col)
-
-
-def tag_keywords_join(df: DataFrame, dictionary: DataFrame, text_col: str, out_col: str,
-                      id_col: str) -> DataFrame:
-    """Keyword tagging for a large dictionary: broadcast nested-loop join on
-    containment, then one sorted list per id."""
-    n = dictionary.count()
-    if n > MAX_BROADCAST_PHRASES:
-        raise ValueError(f"dictionary has {n} phrases, above the broadcast bound")
-    d = F.broadcast(dictionary.select("ordinal", "phrase", "category"))
-    hits = (df.select(id_col, F.lower(F.col(text_col)).alias("_lt"))
-            .join(d, F.contains(F.col("_lt"), F.col("phrase")))
-            .groupBy(id_col)
-            .agg(F.sort_array(F.collect_list(F.struct("ordinal", F.col("phrase").alias("text"),
-                                                      F.col("category").alias("type")))).alias("_k")))
-    return (df.join(hits, id_col, "left")
-            .withColumn(out_col, F.coalesce(
-                F.transform("_k", lambda s: F.struct(s["text"].alias("text"), s["type"].alias("type"))),
-                F.array().cast(KEYWORD_TYPE)).cast(KEYWORD_TYPE))
-            .drop("_k"))
+    word boundaries, so overlapping phrases both match.
+
+    The dictionary travels as one row that holds all its phrases in order.
+    """
+    entry = F.struct("ordinal", F.col("phrase").alias("text"), F.col("category").alias("type"))
+    phrases = dictionary.agg(F.sort_array(F.collect_list(entry)).alias("_phrases"))
+    lowered = F.coalesce(F.lower(F.col(text_col)), F.lit(""))
+    found = F.transform(F.filter("_phrases", lambda k: F.contains(lowered, k["text"])),
+                        lambda k: F.struct(k["text"].alias("text"), k["type"].alias("type")))
+    return df.join(F.broadcast(phrases)).withColumn(out_col, found.cast(KEYWORD_TYPE)).drop("_phrases")
 
 
 def model_bias(weights: DataFrame) -> DataFrame:
@@ -183,5 +142,5 @@ def analyze(requests: DataFrame, weights: DataFrame, dictionary: DataFrame,
     valid = checked.where("valid").drop("valid", "reason")
     rejects = checked.where(~F.col("valid")).select(id_col, "reason")
     scored = tag_keywords(predict_sentiment(valid, weights, text_col, id_col, ngram_max),
-                          dictionary, text_col, "keywords", id_col)
+                          dictionary, text_col, "keywords")
     return scored, rejects

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textops.functions.times import utc_day
 from textops.operators import scoring as SC
 from textops.plans.training import NB_MODEL_SQL, margin_sql, naive_bayes_model
 from textops.session import job_dir, table
@@ -110,7 +111,7 @@ def parse_log_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, quarantine = parse_log_lines(table(spark, tables_dir, "service_logs"))
     out = job_dir(spark, tables_dir, "parse_log_events")
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    (events.withColumn("day", F.to_date("ts"))
+    (events.withColumn("day", utc_day("ts"))
      .write.mode("overwrite").partitionBy("day").parquet(f"{out}/events"))
     return spark.read.parquet(f"{out}/events").select("file", "line_no", "ts", "level", "logger",
                                                       "message", "exc")
@@ -186,7 +187,7 @@ STREAM_ANALYZE_REQUESTS_SQL = ANALYZE_REQUESTS_SQL
 def keyword_trends(scored: DataFrame, key: str = "site", time_col: str = "received_at") -> DataFrame:
     """Per key, UTC day and keyword category: scored requests mentioning at least
     one phrase of the category, and how many of those were scored negative."""
-    cats = scored.select(key, F.to_date(time_col).alias("day"), "sentiment",
+    cats = scored.select(key, utc_day(time_col).alias("day"), "sentiment",
                          F.explode(F.array_distinct(F.transform("keywords", lambda k: k["type"]))).alias("category"))
     return (cats.groupBy(key, "day", "category")
             .agg(F.count(F.lit(1)).cast("bigint").alias("requests"),

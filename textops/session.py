@@ -1,7 +1,7 @@
 """Session helpers: a configured SparkSession and the shared output folder.
 
 Jobs that persist layers, models or sink files write below one root folder.
-The root is taken from the session: ``textops.output.dir`` when it is set,
+The root is taken from the session: ``spark.textops.output.dir`` when it is set,
 otherwise a ``textops`` folder inside ``spark.checkpoint.dir``, which on a
 cluster names storage that every executor can reach.  Only a local-mode
 session without either setting gets a fresh temporary folder, as tests do.
@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_CONF = "textops.output.dir"
+OUTPUT_CONF = "spark.textops.output.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "textops",
@@ -71,7 +71,7 @@ def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
 
     The folder is stable within a Spark application, so a rerun of a job
     replaces (or, for append-only tables, extends) its own output; a new
-    application starts from empty outputs unless ``textops.output.dir``
+    application starts from empty outputs unless ``spark.textops.output.dir``
     points at an existing root.
     """
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textops.functions.times import utc_text
+
 EVENT_COLUMNS = ["file", "line_no", "ts", "level", "logger", "message", "exc"]
 REQUIRED_FIELDS = ("ts", "level", "logger", "message")
 # 'YYYY-MM-DDTHH:MM:SS', an optional fraction of 1 to 6 digits, an optional 'Z'.
@@ -30,7 +32,9 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     'YYYY-MM-DDTHH:MM:SS[.ffffff][Z]' as UTC.  ``exc`` is kept when present.
     """
     distinct = lines.dropDuplicates(["file", "line_no"])
-    v = F.try_parse_json(F.col("line"))
+    # A parser stops at the end of the first value; text behind it shows once the line stands inside another value.
+    alone = [F.try_parse_json(F.concat(F.lit(a), F.col("line"), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
+    v = F.when(alone[0] & alone[1], F.try_parse_json(F.col("line")))
     staged = distinct.withColumn("_v", v)
     vcol = F.col("_v")
     is_object = F.schema_of_variant(vcol).startswith("OBJECT")
@@ -39,8 +43,8 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         ok = F.coalesce(_field_type(vcol, name) == F.lit("STRING"), F.lit(False))
         fields_ok = ok if fields_ok is None else fields_ok & ok
     ts_raw = F.variant_get(vcol, "$.ts", "string")
-    ts = F.try_to_timestamp(F.regexp_replace(ts_raw, "Z$", ""),
-                            F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]"))
+    ts = F.try_to_timestamp(F.concat(F.regexp_replace(ts_raw, "Z$", ""), F.lit("Z")),
+                            F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX"))
     reason = (F.when(F.col("line").isNull() | (F.trim(F.col("line")) == ""), F.lit("empty"))
               .when(vcol.isNull(), F.lit("invalid_json"))
               .when(~is_object, F.lit("not_an_object"))
@@ -70,7 +74,7 @@ def format_log_events(events: DataFrame) -> DataFrame:
     """``(file, line_no, line)``: each event as one JSON object with keys ts,
     level, logger, message and exc (only when not null); ts at second
     resolution in UTC; ', ' between members and ': ' after keys."""
-    ts_text = F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss")
+    ts_text = utc_text("ts")
 
     def member(key: str, value: Column) -> Column:
         return F.concat(F.lit(f'"{key}": '), value)

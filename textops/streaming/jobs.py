@@ -76,19 +76,20 @@ def stream_analyze_requests(spark: SparkSession, source_dir: str, weights: DataF
     folders named by the batch id, so a replayed batch overwrites itself.
     """
     weights = weights.persist()
-    entries = SC.keyword_entries(dictionary)
+    dictionary = dictionary.persist()
     requests = file_stream(spark, source_dir, REQUEST_SCHEMA, max_files_per_trigger)
     fresh = requests.dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = SC.validate_requests(batch)
+        # Both writes read the batch; without this each would run the deduplication state again.
+        checked = SC.validate_requests(batch).persist()
         valid = checked.where("valid").drop("valid", "reason")
-        scored = (SC.predict_sentiment(valid, weights, "text", "request_id", ngram_max)
-                  .withColumn("keywords", SC.keywords_column("text", entries))
+        scored = (SC.tag_keywords(SC.predict_sentiment(valid, weights, "text", "request_id", ngram_max), dictionary)
                   .select("request_id", "site", "received_at", "sentiment", "confidence", "keywords"))
         scored.write.mode("overwrite").parquet(batch_path(f"{out_dir}/scored", batch_id))
         (checked.where(~F.col("valid")).select("request_id", "reason")
          .write.mode("overwrite").parquet(batch_path(f"{out_dir}/rejects", batch_id)))
+        checked.unpersist()
 
     writer = fresh.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     run_available(_trigger(writer, available_now).start())
@@ -107,9 +108,11 @@ def stream_log_events(spark: SparkSession, source_dir: str, out_dir: str, checkp
     fresh = lines.dropDuplicates(["file", "line_no"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         events, quarantine = parse_log_lines(batch)
         events.write.mode("overwrite").parquet(batch_path(f"{out_dir}/events", batch_id))
         quarantine.write.mode("overwrite").parquet(batch_path(f"{out_dir}/quarantine", batch_id))
+        batch.unpersist()
 
     writer = fresh.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     run_available(_trigger(writer, available_now).start())
@@ -127,6 +130,7 @@ def stream_windowed_rates(spark: SparkSession, source_dir: str, out_dir: str, ch
     Copies are removed within the watermark (state stays bounded).  One
     streaming query per window size, each with its own checkpoint.
     """
+    started = []
     for minutes in sizes_minutes:
         events = (file_stream(spark, source_dir, REQUEST_LOG_SCHEMA, max_files_per_trigger)
                   .withWatermark("ts", lateness)
@@ -141,7 +145,9 @@ def stream_windowed_rates(spark: SparkSession, source_dir: str, out_dir: str, ch
         writer = (out.writeStream.format("parquet").outputMode("append")
                   .option("path", f"{out_dir}/minutes={minutes}")
                   .option("checkpointLocation", f"{checkpoint}/minutes={minutes}"))
-        run_available(_trigger(writer, available_now).start())
+        started.append(_trigger(writer, available_now).start())
+    for query in started:
+        run_available(query)
 
 
 # Per-site monitor --------------------------------------------------------------
