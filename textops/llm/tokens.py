@@ -31,28 +31,31 @@ MATRIX_SCHEMA = ("n_rows int, row_tokens int, id_bytes int, ids binary, position
                  "seg_row array<int>, seg_doc_id array<{id}>, seg_first_token array<long>")
 
 
-class Tokenizer:
-    """Byte-pair tokenizer of a rank file; remembers the ids of recent pieces."""
+class Tokenizer(dict):
+    """Byte-pair tokenizer of a rank file.
 
-    def __init__(self, rank_file: bytes):
+    Pieces of a text are merged independently of each other, so the ids of
+    pieces seen before are kept, packed as ``dtype``.
+    """
+
+    def __init__(self, rank_file: bytes, dtype: np.dtype | str = "<u2"):
         import tiktoken
 
+        super().__init__()
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, rank_file.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pieces = regex.compile(PATTERN)
-        self.known: dict[str, list[int]] = {}
+        self.dtype = np.dtype(dtype)
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = found = np.array(self.encoding.encode_ordinary(piece), dtype=self.dtype).tobytes()
+        return found
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text; pieces are merged independently, so their ids can be reused."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        known, ids = self.known, []
-        for piece in self.pieces.findall(text):
-            found = known.get(piece)
-            if found is None:
-                found = known[piece] = self.encoding.encode_ordinary(piece)
-            ids += found
-        return ids
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text."""
+        if len(self) > REMEMBERED_PIECES:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, self.pieces.findall(text))), self.dtype)
 
 
 class FreeSpace:
@@ -141,7 +144,7 @@ def token_matrices(docs: DataFrame, rank_file: Broadcast, row_tokens: int = ROW_
     dtype = np.dtype(id_type).newbyteorder("<")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer(rank_file.value)
+        tokenizer = Tokenizer(rank_file.value, dtype)
         waiting, n_tokens = [], 0
 
         def matrices() -> Iterator[pd.DataFrame]:
@@ -150,7 +153,7 @@ def token_matrices(docs: DataFrame, rank_file: Broadcast, row_tokens: int = ROW_
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array(tokenizer.encode(text or ""), dtype=dtype)
+                ids = tokenizer.encode(text or "")
                 waiting += [(doc_id, at, ids[at:at + row_tokens]) for at in range(0, max(1, len(ids)), row_tokens)]
                 n_tokens += len(ids)
                 if n_tokens >= row_tokens * matrix_rows or len(waiting) >= 64 * matrix_rows:
