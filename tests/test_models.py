@@ -16,7 +16,7 @@ def _rows(spark, texts, labels, weights=None):
 
 def test_vocabulary_and_tfidf_small_case(spark):
     rows = _rows(spark, ["aa bb", "aa cc", "aa bb bb"], [1, 0, 1])
-    vocab = FT.fit_vocabulary(rows, "text", ngram_max=1, min_df=2, max_features=None)
+    vocab = FT.fit_vocabulary(rows, "text", ngram_max=1, min_df=2, max_features=100)
     got = {r["term"]: r for r in vocab.collect()}
     assert set(got) == {"aa", "bb"}
     assert math.isclose(got["aa"]["idf"], 1.0) and round(got["bb"]["idf"], 4) == 1.2877
@@ -59,7 +59,7 @@ WEIGHTS = [1.0] * 8 + [5.0, 1.0]
 
 def _data(spark):
     rows = _rows(spark, TEXTS, LABELS, WEIGHTS)
-    vocab_df = FT.fit_vocabulary(rows, "text", 2, 1, None)
+    vocab_df = FT.fit_vocabulary(rows, "text", 2, 1, 1000)
     vocab = FT.Vocabulary.collect(vocab_df, 2)
     terms = rows.select("row_id", FT.T.ngram_terms("text", 2).alias("terms")).orderBy("row_id").collect()
     order = sorted(range(len(TEXTS)), key=lambda i: f"r{i}")

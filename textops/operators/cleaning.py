@@ -64,12 +64,14 @@ def dedup_exact(df: DataFrame, key: str = "text_clean",
 
     Implemented as a ``min_by`` aggregate rather than a window so that a key
     shared by a large share of the rows is reduced map-side before the
-    shuffle instead of being sorted in one task.  ``order`` must identify a
-    row within its key (ties would keep an arbitrary row).
+    shuffle instead of being sorted in one task.  Rows are grouped by the
+    SHA-256 of the key, so sorts compare 32 bytes, not whole texts.  ``order``
+    must identify a row within its key (ties would keep an arbitrary row).
     """
     order_cols = [order] if isinstance(order, str) else list(order)
     cols = df.columns
     ordering = F.struct(*[F.col(c) for c in order_cols])
-    kept = (df.groupBy(key)
+    digest = F.unhex(F.sha2(F.col(key).cast("string").cast("binary"), 256))
+    kept = (df.groupBy(digest.alias("_digest"))
             .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row")))
     return kept.select(*[F.col("_row." + c).alias(c) for c in cols])

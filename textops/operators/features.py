@@ -38,7 +38,7 @@ def _weight(df: DataFrame) -> F.Column:
 
 
 def fit_vocabulary(rows: DataFrame, text_col: str = "text",
-                   ngram_max: int = 2, min_df: int = 2, max_features: int | None = 5000) -> DataFrame:
+                   ngram_max: int = 2, min_df: int = 2, max_features: int = 5000) -> DataFrame:
     """Fit the vocabulary: ``term, idx, df, total, idf``.
 
     Every row is one document.  Terms in fewer than ``min_df`` rows are dropped, then the ``max_features``
@@ -60,8 +60,7 @@ def fit_vocabulary(rows: DataFrame, text_col: str = "text",
              .agg(F.sum(F.col("_w") * F.col("_d")).alias("df"),
                   F.sum(F.col("_w") * (1 - F.col("_d"))).alias("total"))
              .where(F.col("df") >= min_df))
-    if max_features is not None:
-        stats = stats.orderBy(F.col("total").desc(), F.col("term")).limit(max_features)
+    stats = stats.orderBy(F.col("total").desc(), F.col("term")).limit(max_features)
     # At most max_features rows: a single ordered window is bounded.
     indexed = stats.withColumn("idx", (F.row_number().over(Window.orderBy("term")) - 1).cast("int"))
     return (indexed.crossJoin(F.broadcast(n))  # one-row aggregate
@@ -72,35 +71,6 @@ def fit_vocabulary(rows: DataFrame, text_col: str = "text",
                     .alias("idf")))
 
 
-def term_counts(df: DataFrame, vocab: DataFrame, text_col: str, id_col: str,
-                ngram_max: int = 2) -> DataFrame:
-    """``(id, term, count, idf)`` for vocabulary terms of each row.
-
-    The vocabulary is at most ``max_features`` rows, so it is broadcast.
-    The texts (smaller than their term arrays) are repartitioned by id once,
-    so that both aggregations (per row and term, then per row downstream)
-    reuse that one shuffle.
-    """
-    exploded = (df.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-                .repartition("_id")
-                .select("_id", T.term_tokens("_text").alias("_tok"))
-                .select("_id", F.explode(T.ngrams_of_tokens("_tok", ngram_max)).alias("term")))
-    return (exploded.join(F.broadcast(vocab.select("term", "idf")), "term")
-            .groupBy("_id", "term").agg(F.count(F.lit(1)).alias("count"), F.first("idf").alias("idf"))
-            .withColumnRenamed("_id", id_col))
-
-
-def tfidf(df: DataFrame, vocab: DataFrame, text_col: str = "text_clean", id_col: str = "review_id",
-          ngram_max: int = 2) -> DataFrame:
-    """Long TF-IDF: ``(id, term, weight)`` with weights L2-normalised per row."""
-    counts = term_counts(df, vocab, text_col, id_col, ngram_max)
-    raw = counts.withColumn("_raw", F.col("count") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(id_col)))
-    return (raw.withColumn("weight", F.col("_raw") / norm)
-            .where(F.col("weight") > 0)
-            .select(id_col, "term", "weight"))
-
-
 @dataclass
 class Vocabulary:
     """A fitted vocabulary held on the driver (at most ``max_features`` terms)."""
@@ -109,15 +79,8 @@ class Vocabulary:
     idf: list[float]
     ngram_max: int
 
-    # Largest vocabulary brought to the driver (a fit with max_features=None
-    # is otherwise unbounded).
-    MAX_TERMS = 2_000_000
-
     @classmethod
     def collect(cls, vocab: DataFrame, ngram_max: int) -> "Vocabulary":
-        n = vocab.count()
-        if n > cls.MAX_TERMS:
-            raise ValueError(f"vocabulary has {n} terms; set max_features to at most {cls.MAX_TERMS}")
         rows = vocab.select("term", "idx", "idf").orderBy("idx").collect()
         return cls([r["term"] for r in rows], [float(r["idf"]) for r in rows], ngram_max)
 
@@ -125,18 +88,45 @@ class Vocabulary:
         return len(self.terms)
 
 
+def scaled_counts(df: DataFrame, terms: list[str], scale: list[float], terms_col: str,
+                  out_col: str) -> DataFrame:
+    """Add a sparse vector: how often each of ``terms`` occurs in the array
+    ``terms_col``, times the term's ``scale``.  Needs no shuffle."""
+    if not terms:
+        raise ValueError("empty vocabulary")
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col, outputCol="_tf")
+    scaled = ElementwiseProduct(scalingVec=DenseVector(scale), inputCol="_tf", outputCol=out_col)
+    return scaled.transform(counter.transform(df)).drop("_tf")
+
+
 def vectorize(df: DataFrame, vocab: Vocabulary, text_col: str = "text",
               features_col: str = "features") -> DataFrame:
     """Add sparse L2-normalised TF-IDF vectors (index = vocabulary idx).
 
     Counting, IDF scaling and normalisation are MLlib transformers, so the
-    whole step stays in the JVM and needs no shuffle.
+    whole step stays in the JVM and needs no shuffle.  A null text has no terms.
     """
-    with_terms = (df.withColumn("_tok", T.term_tokens(text_col))
+    with_terms = (df.withColumn("_tok", T.term_tokens(F.coalesce(F.col(text_col), F.lit(""))))
                   .withColumn("_terms", T.ngrams_of_tokens("_tok", vocab.ngram_max)))
-    if len(vocab) == 0:
-        raise ValueError("empty vocabulary")
-    counter = CountVectorizerModel.from_vocabulary(vocab.terms, inputCol="_terms", outputCol="_tf")
-    scaled = ElementwiseProduct(scalingVec=DenseVector(vocab.idf), inputCol="_tf", outputCol="_tfidf")
+    scaled = scaled_counts(with_terms, vocab.terms, vocab.idf, "_terms", "_tfidf")
     norm = Normalizer(p=2.0, inputCol="_tfidf", outputCol=features_col)
-    return norm.transform(scaled.transform(counter.transform(with_terms))).drop("_tok", "_terms", "_tf", "_tfidf")
+    return norm.transform(scaled).drop("_tok", "_terms", "_tfidf")
+
+
+def tfidf(df: DataFrame, vocab: DataFrame, text_col: str = "text_clean", id_col: str = "review_id",
+          ngram_max: int = 2) -> DataFrame:
+    """Long TF-IDF: ``(id, term, weight)`` with weights L2-normalised per row.
+
+    The entries of each row's vector, with the terms named by a broadcast
+    join: the vocabulary has at most ``max_features`` rows.
+    """
+    fitted = Vocabulary.collect(vocab, ngram_max)
+    if not fitted.terms:
+        return df.where(F.lit(False)).select(id_col, F.lit("").alias("term"), F.lit(0.0).alias("weight"))
+    vector = F.unwrap_udt("_v")
+    entries = (vectorize(df.select(id_col, text_col), fitted, text_col, "_v")
+               .select(id_col, F.inline(F.arrays_zip(vector["indices"].alias("idx"), vector["values"].alias("weight")))))
+    names = df.sparkSession.createDataFrame(list(enumerate(fitted.terms)), "idx int, term string")
+    return (entries.where(F.col("weight") > 0)
+            .join(F.broadcast(names), "idx")
+            .select(id_col, "term", "weight"))

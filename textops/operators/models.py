@@ -42,7 +42,7 @@ class TrainConfig:
 
     ngram_max: int = 2
     min_df: int = 2
-    max_features: int | None = 5000
+    max_features: int = 5000
     C: float = 1.0
     max_iter: int = 500
     tol: float = 1e-9

@@ -1,18 +1,22 @@
 """Request validation, keyword tagging and linear-model scoring.
 
-Scoring joins each text's vocabulary terms to the weights table.  The
-weights table has one row per vocabulary term, bounded by the vectoriser's
-``max_features``, so it is broadcast; texts are repartitioned by id once and
-every per-text aggregate reuses that partitioning.
+Scoring reads the weights table once: it has one row per vocabulary term,
+bounded by the vectoriser's ``max_features``.  Each text is then scored where
+it lies, as a sparse vector inside the JVM, so scoring adds no shuffle.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as Tp
 
 from textops.functions import text as T
+from textops.operators import features as FT
 
 KEYWORD_TYPE = Tp.ArrayType(Tp.StructType([
     Tp.StructField("text", Tp.StringType()),
@@ -54,38 +58,43 @@ def tag_keywords(df: DataFrame, dictionary: DataFrame, text_col: str = "text",
     return df.join(F.broadcast(phrases)).withColumn(out_col, found.cast(KEYWORD_TYPE)).drop("_phrases")
 
 
-def model_bias(weights: DataFrame) -> DataFrame:
-    """One-row frame holding the model's bias."""
-    return weights.agg(F.first("bias", ignorenulls=True).alias("_bias"))
+@dataclass
+class LinearModel:
+    """A weights table held on the driver (at most ``max_features`` terms)."""
+
+    terms: list[str]
+    idf: list[float]
+    coef: list[float]
+    bias: float | None
+
+    @classmethod
+    def collect(cls, weights: DataFrame) -> "LinearModel":
+        rows = weights.select("term", "idf", "coef", "bias").orderBy("idx").collect()
+        bias = next((r["bias"] for r in rows if r["bias"] is not None), None)
+        return cls([r["term"] for r in rows], [r["idf"] for r in rows], [r["coef"] for r in rows], bias)
+
+
+def _with_entry_sum(df: DataFrame, vector_col: str, out_col: str) -> DataFrame:
+    """Replace a sparse vector column by the sum of its entries."""
+    total = F.aggregate(F.unwrap_udt(vector_col)["values"], F.lit(0.0), lambda a, x: a + x)
+    return df.withColumn(out_col, total).drop(vector_col)
 
 
 def margins(df: DataFrame, weights: DataFrame, text_col: str = "text", id_col: str = "request_id",
             ngram_max: int = 2) -> DataFrame:
     """Add ``margin`` = bias + sum over vocabulary terms of L2-normalised
     TF-IDF weight x coef.  A text with no vocabulary term gets the bias.
-
-    Rows need a non-null id.  The per-text sums are joined back on the id;
-    both sides are then partitioned by it, and the identical input subtrees
-    let Spark reuse the input's shuffle instead of recomputing it.
+    Rows without an id are left out.
     """
+    model = LinearModel.collect(weights)
     df = df.where(F.col(id_col).isNotNull())
-    w = F.broadcast(weights.select("term", "idf", "coef"))  # vocabulary-sized
-    terms = (df.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-             .repartition("_id")
-             .select("_id", T.term_tokens("_text").alias("_tok"))
-             .select("_id", F.explode(T.ngrams_of_tokens("_tok", ngram_max)).alias("term"))
-             .join(w, "term")
-             .groupBy("_id", "term")
-             .agg(F.count(F.lit(1)).alias("_c"), F.first("idf").alias("_idf"), F.first("coef").alias("_coef")))
-    raw = F.col("_c") * F.col("_idf")
-    per_id = (terms.groupBy("_id")
-              .agg(F.sum(raw * F.col("_coef")).alias("_dot"), F.sum(raw * raw).alias("_sq")))
-    bias = F.broadcast(model_bias(weights))  # one row
-    return (df.join(per_id, df[id_col] == per_id["_id"], "left")
-            .crossJoin(bias)
-            .withColumn("margin", F.col("_bias") + F.coalesce(
-                F.try_divide(F.col("_dot"), F.sqrt(F.col("_sq"))), F.lit(0.0)))
-            .drop("_id", "_dot", "_sq", "_bias"))
+    bias = F.lit(model.bias).cast("double")
+    if not model.terms:
+        return df.withColumn("margin", bias)
+    vectors = FT.vectorize(df, FT.Vocabulary(model.terms, model.idf, ngram_max), text_col, "_features")
+    weighted = ElementwiseProduct(scalingVec=DenseVector(model.coef), inputCol="_features",
+                                  outputCol="_parts").transform(vectors).drop("_features")
+    return _with_entry_sum(weighted, "_parts", "_dot").withColumn("margin", bias + F.col("_dot")).drop("_dot")
 
 
 def sigmoid(margin) -> F.Column:
@@ -113,25 +122,20 @@ def fallback_score(df: DataFrame, weights: DataFrame, text_col: str = "text",
     margin = bias + sum over distinct known tokens of (count / N) x idf x coef
     with N all tokens.  No tokens gives null sentiment and confidence.
     """
-    df = df.where(F.col(id_col).isNotNull())
-    w = F.broadcast(weights.select("term", "idf", "coef"))  # vocabulary-sized
-    toks = (df.select(F.col(id_col).alias("_id"), T.fallback_tokens(text_col).alias("_t"))
-            .repartition("_id"))
-    sizes = toks.select("_id", F.size("_t").alias("_n"))
-    contrib = (toks.select("_id", F.explode("_t").alias("term"))
-               .join(w, "term")
-               .groupBy("_id")
-               .agg(F.sum(F.col("idf") * F.col("coef")).alias("_s")))
-    per_id = sizes.join(contrib, "_id", "left")
-    bias = F.broadcast(model_bias(weights))
-    margin = F.col("_bias") + F.coalesce(F.col("_s"), F.lit(0.0)) / F.col("_n")
-    p = sigmoid(margin)
-    out = (df.join(per_id, df[id_col] == per_id["_id"], "left").crossJoin(bias)
-           .withColumn("_p", F.when(F.col("_n") > 0, p)))
+    model = LinearModel.collect(weights)
+    tokens = F.coalesce(T.fallback_tokens(text_col), F.array().cast("array<string>"))
+    rows = df.where(F.col(id_col).isNotNull()).withColumn("_tokens", tokens)
+    if model.terms:
+        scale = [i * c for i, c in zip(model.idf, model.coef)]
+        rows = _with_entry_sum(FT.scaled_counts(rows, model.terms, scale, "_tokens", "_parts"), "_parts", "_sum")
+    else:
+        rows = rows.withColumn("_sum", F.lit(0.0))
+    p = sigmoid(F.lit(model.bias).cast("double") + F.col("_sum") / F.size("_tokens"))
+    out = rows.withColumn("_p", F.when(F.size("_tokens") > 0, p))
     return (out.withColumn("sentiment", F.when(F.col("_p").isNull(), F.lit(None).cast("string"))
                            .when(F.col("_p") > 0.5, "positief").otherwise("negatief"))
             .withColumn("confidence", F.greatest(F.col("_p"), 1 - F.col("_p")))
-            .drop("_id", "_n", "_s", "_bias", "_p"))
+            .drop("_tokens", "_sum", "_p"))
 
 
 def analyze(requests: DataFrame, weights: DataFrame, dictionary: DataFrame,
