@@ -58,6 +58,11 @@ def split_leftover_tags(clean: DataFrame, text_col: str = "text_clean") -> tuple
     return clean.where(~tagged), clean.where(tagged)
 
 
+def _digest(col: str) -> Column:
+    """SHA-256 of a column's text: 32 bytes to group and sort by, whatever its length."""
+    return F.unhex(F.sha2(F.col(col).cast("string").cast("binary"), 256)).alias("_digest")
+
+
 def dedup_exact(df: DataFrame, key: str = "text_clean",
                 order: Sequence[str] | str = "source_file") -> DataFrame:
     """Keep one row per distinct ``key``: the one with the smallest ``order``.
@@ -71,7 +76,21 @@ def dedup_exact(df: DataFrame, key: str = "text_clean",
     order_cols = [order] if isinstance(order, str) else list(order)
     cols = df.columns
     ordering = F.struct(*[F.col(c) for c in order_cols])
-    digest = F.unhex(F.sha2(F.col(key).cast("string").cast("binary"), 256))
-    kept = (df.groupBy(digest.alias("_digest"))
+    kept = (df.groupBy(_digest(key))
             .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_row")))
     return kept.select(*[F.col("_row." + c).alias(c) for c in cols])
+
+
+def label_conflicts(clean: DataFrame) -> DataFrame:
+    """Cleaned texts that occur under both labels, for someone to correct.
+
+    Counts the rows under each label and names the row that ``dedup_exact``
+    keeps, whose label wins.
+    """
+    kept = F.min_by(F.struct("text_clean", "source_file", "label"), F.col("source_file"))
+    return (clean.groupBy(_digest("text_clean"))
+            .agg(F.count_if(F.col("label") == 0).alias("negatives"),
+                 F.count_if(F.col("label") == 1).alias("positives"), kept.alias("_kept"))
+            .where((F.col("negatives") > 0) & (F.col("positives") > 0))
+            .select("_kept.text_clean", "negatives", "positives", F.col("_kept.source_file").alias("kept_source"),
+                    F.col("_kept.label").alias("kept_label")))

@@ -276,11 +276,18 @@ def approx_latency_quantiles(log: DataFrame, key: str = "site", accuracy: int =
                       F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms"))
 
 
-def snapshot_metrics_long(snapshots: DataFrame, metrics: Sequence[str], key: str = "site") -> DataFrame:
-    """Unpivot snapshot columns to ``(key, metric, value)``; nulls become 0."""
+def snapshot_metrics_long(snapshots: DataFrame, metrics: Sequence[str], *keys: str) -> DataFrame:
+    """Unpivot snapshot columns to ``(*keys, metric, value)``; nulls become 0."""
     cols = [F.struct(F.lit(m).alias("metric"),
                      F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias("value")) for m in metrics]
-    return snapshots.select(key, F.inline(F.array(*cols)))
+    return snapshots.select(*keys, F.inline(F.array(*cols)))
+
+
+def rule_fires() -> Column:
+    """``value op threshold``, strict; an unknown operator never fires."""
+    return (F.when(F.col("op") == ">", F.col("value") > F.col("threshold"))
+            .when(F.col("op") == "<", F.col("value") < F.col("threshold"))
+            .otherwise(F.lit(False)))
 
 
 def evaluate_alerts(snapshots: DataFrame, rules: DataFrame, key: str = "site",
@@ -292,13 +299,32 @@ def evaluate_alerts(snapshots: DataFrame, rules: DataFrame, key: str = "site",
     present = [m for m in metrics if m in snapshots.columns]
     long = snapshot_metrics_long(snapshots, present, key)
     r = rules.select(F.col("name").alias("rule"), "metric", "op", "threshold", "severity")
-    fired = (F.when(F.col("op") == ">", F.col("value") > F.col("threshold"))
-             .when(F.col("op") == "<", F.col("value") < F.col("threshold"))
-             .otherwise(F.lit(False)))
-    return (long.join(r, "metric").where(fired)
+    return (long.join(r, "metric").where(rule_fires())
             .select(key, "rule", "metric", "value", "threshold", "severity"))
 
 
+def alert_history(daily: DataFrame, rules: DataFrame, key: str = "site",
+                  metrics: Sequence[str] = ("error_rate", "p95_ms", "drift_score")) -> DataFrame:
+    """Incidents: unbroken series of a key's daily snapshots on which a rule fires.
+
+    ``ended`` is the day of the first snapshot after the incident, null while
+    the rule still fires.  ``worst`` is the value farthest beyond the threshold.
+    The windows run over one row per key, rule and day.
+    """
+    r = rules.select(F.col("name").alias("rule"), "metric", "op", "threshold", "severity")
+    judged = (snapshot_metrics_long(daily, [m for m in metrics if m in daily.columns], key, "day")
+              .join(r, "metric").withColumn("_fires", F.coalesce(rule_fires(), F.lit(False))))
+    by_day = Window.partitionBy(key, "rule").orderBy("day")
+    # The number of quiet days so far is the same throughout an incident and differs between incidents.
+    marked = (judged.withColumn("_next", F.lead("day").over(by_day))
+              .withColumn("_incident", F.count_if(~F.col("_fires")).over(by_day)))
+    worst = F.when(F.col("op") == ">", F.max("value")).otherwise(F.min("value"))
+    return (marked.where("_fires").groupBy(key, "rule", "severity", "op", "_incident")
+            .agg(F.min("day").alias("started"), F.max_by("_next", "day").alias("ended"),
+                 F.count(F.lit(1)).alias("days"), worst.alias("worst"))
+            .select(key, "rule", "severity", "started", "ended", "days", "worst"))
+
+
 def metric_exposition(snapshots: DataFrame, prefix: str = "svc", key: str = "site") -> DataFrame:
     """Eight metrics per key with type, help text and value (0 when null)."""
     entries = [F.struct(F.lit(i).alias("ordinal"), F.lit(f"{prefix}_{name}").alias("metric"),

@@ -42,6 +42,12 @@ def distinct_requests(requests: DataFrame, id_col: str = "request_id") -> DataFr
     return requests.dropDuplicates([id_col])
 
 
+def dictionary_row(dictionary: DataFrame) -> DataFrame:
+    """The whole dictionary as one row: ``_phrases array<struct<ordinal, text, type>>`` in order."""
+    entry = F.struct("ordinal", F.col("phrase").alias("text"), F.col("category").alias("type"))
+    return dictionary.agg(F.sort_array(F.collect_list(entry)).alias("_phrases"))
+
+
 def tag_keywords(df: DataFrame, dictionary: DataFrame, text_col: str = "text",
                  out_col: str = "keywords") -> DataFrame:
     """Add every dictionary phrase contained in the lower-cased text, once, in
@@ -50,8 +56,7 @@ def tag_keywords(df: DataFrame, dictionary: DataFrame, text_col: str = "text",
 
     The dictionary travels as one row that holds all its phrases in order.
     """
-    entry = F.struct("ordinal", F.col("phrase").alias("text"), F.col("category").alias("type"))
-    phrases = dictionary.agg(F.sort_array(F.collect_list(entry)).alias("_phrases"))
+    phrases = dictionary_row(dictionary)
     lowered = F.coalesce(F.lower(F.col(text_col)), F.lit(""))
     found = F.transform(F.filter("_phrases", lambda k: F.contains(lowered, k["text"])),
                         lambda k: F.struct(k["text"].alias("text"), k["type"].alias("type")))

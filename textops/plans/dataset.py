@@ -239,6 +239,11 @@ def dedup_exact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.dedup_exact(cleaning.clean_rows(raw), "text_clean", "source_file")
 
 
+def label_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw, _ = raw_frame(spark, tables_dir)
+    return cleaning.label_conflicts(cleaning.clean_rows(raw))
+
+
 def token_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, _ = raw_frame(spark, tables_dir)
     return raw.select("review_id", T.token_count("text").alias("tokens"))
@@ -354,6 +359,10 @@ DEDUP_EXACT_SQL = LAYERS_SQL + """
 SELECT review_id, text, label, source_file, text_clean, split
 FROM (SELECT *, row_number() OVER (PARTITION BY text_clean ORDER BY source_file) AS rn FROM clean_rows)
 WHERE rn = 1"""
+LABEL_CONFLICTS_SQL = LAYERS_SQL + """
+SELECT text_clean, count(*) FILTER (WHERE label = 0) AS negatives, count(*) FILTER (WHERE label = 1) AS positives,
+       min(source_file) AS kept_source, arg_min(label, source_file) AS kept_label
+FROM clean_rows GROUP BY text_clean HAVING min(label) <> max(label)"""
 BUILD_CLEAN_LAYER_SQL = LAYERS_SQL + "SELECT * FROM clean"
 BUILD_TRAIN_READY_LAYER_SQL = LAYERS_SQL + "SELECT * FROM train_ready"
 TOKEN_COUNT_SQL = LAYERS_SQL + r"""

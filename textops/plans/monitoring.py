@@ -61,6 +61,11 @@ def evaluate_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts
 
 
+def alert_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, end and worst value of every alert, replayed over the whole log."""
+    return MO.alert_history(metrics_timeseries_job(spark, tables_dir), table(spark, tables_dir, "alert_rules"), SITE)
+
+
 def metric_exposition_job(spark: SparkSession, tables_dir: str, prefix: str = "svc") -> DataFrame:
     """Eight metrics per site; the exposition text is written one file per site."""
     snap = MO.service_snapshot(request_log(spark, tables_dir), SITE)
@@ -326,6 +331,21 @@ SELECT c.site, c.upto AS day, CAST(c.n AS BIGINT) AS requests_total, CAST(c.errs
        CAST(coalesce(lab.n, 0) AS BIGINT) AS drift_samples
 FROM counters c LEFT JOIN lat USING (site, upto) LEFT JOIN conf USING (site, upto) LEFT JOIN lab USING (site, upto)"""
 
+ALERT_HISTORY_SQL = "WITH days AS (" + METRICS_TIMESERIES_SQL + """), long AS (
+  UNPIVOT (SELECT site, day, CAST(error_rate AS DOUBLE) AS error_rate, CAST(p95_ms AS DOUBLE) AS p95_ms,
+                  CAST(drift_score AS DOUBLE) AS drift_score FROM days)
+  ON error_rate, p95_ms, drift_score INTO NAME metric VALUE value
+), judged AS (
+  SELECT l.*, r.name AS rule, r.op, r.severity,
+         CASE r.op WHEN '>' THEN value > threshold WHEN '<' THEN value < threshold ELSE false END AS fires
+  FROM long l JOIN alert_rules r USING (metric)
+), marked AS (
+  SELECT *, lead(day) OVER w AS next_day, row_number() OVER w - row_number() OVER f AS incident
+  FROM judged WINDOW w AS (PARTITION BY site, rule ORDER BY day), f AS (PARTITION BY site, rule, fires ORDER BY day)
+)
+SELECT site, rule, severity, min(day) AS started, CASE WHEN count(next_day) = count(*) THEN max(next_day) END AS ended,
+       count(*) AS days, CASE WHEN op = '>' THEN max(value) ELSE min(value) END AS worst
+FROM marked WHERE fires GROUP BY site, rule, severity, op, incident"""
 RETRAIN_SIGNAL_SQL = SLICE_RECALL_PART + PSI_PART + """
 , e AS (SELECT DISTINCT event_id, site, ts, latency_ms, error, label, confidence FROM request_log)""" + RECENT_PART + """
 , flags AS (

@@ -117,6 +117,12 @@ def parse_log_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                       "message", "exc")
 
 
+def error_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from textops.sources.log_events import error_digest, parse_log_lines
+    events, _ = parse_log_lines(table(spark, tables_dir, "service_logs"))
+    return error_digest(events)
+
+
 def write_log_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events written back as JSON lines (text files)."""
     from textops.sources.log_events import format_log_events, parse_log_lines
@@ -231,4 +237,10 @@ SELECT file, line_no, TRY_CAST(regexp_replace(ts_raw, 'Z$', '') AS TIMESTAMP) AS
 FROM ok
 WHERE regexp_full_match(ts_raw, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
   AND TRY_CAST(regexp_replace(ts_raw, 'Z$', '') AS TIMESTAMP) IS NOT NULL"""
+ERROR_DIGEST_SQL = "WITH ev AS (" + PARSE_LOG_EVENTS_SQL + r""")
+SELECT logger, regexp_replace(message, '[0-9]+', '#', 'g') AS pattern,
+       regexp_replace(coalesce(list_filter(string_split(exc, chr(10)), lambda x: trim(x) <> '')[-1], ''),
+                      '[0-9]+', '#', 'g') AS exception,
+       count(*) AS events, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ev WHERE level IN ('ERROR', 'CRITICAL') GROUP BY ALL"""
 STREAM_LOG_EVENTS_SQL = PARSE_LOG_EVENTS_SQL

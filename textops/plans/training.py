@@ -24,7 +24,7 @@ from textops.operators.scoring import margins, predict_sentiment, sigmoid
 from textops.plans.dataset import LAYERS_SQL, SEED, train_ready_frame
 from textops.session import job_dir, table
 from textops.sources import run_log
-from textops.sources.weights import export_size_bytes, export_weights, load_weights
+from textops.sources.weights import export_json, export_size_bytes, export_weights, load_json, load_weights
 
 OVERSAMPLE_TIMES = 100
 FULL = M.TrainConfig(ngram_max=2, min_df=2, max_features=5000, C=1.0, max_iter=500)
@@ -181,6 +181,14 @@ def train_compact_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         "acc_compact double, rel_loss double, size_ratio double")
 
 
+def export_model_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The compact model as one JSON file for devices that score offline, read back."""
+    weights = TrainingData(spark, tables_dir).fit(COMPACT, "logistic")[1]
+    uri = f"{job_dir(spark, tables_dir, 'export_model_json')}/model"
+    export_json(weights, uri)
+    return load_json(spark, uri)
+
+
 def calibrated_svm_scores(data: TrainingData) -> DataFrame:
     vocab = data.vocabulary(FULL)
     model = M.train_calibrated_svm(data.rows, vocab, folds=3, C=1.0, max_iter=3000)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textops.functions.text import WHITESPACE_CLASS
 from textops.functions.times import utc_text
 
 EVENT_COLUMNS = ["file", "line_no", "ts", "level", "logger", "message", "exc"]
@@ -86,3 +87,19 @@ def format_log_events(events: DataFrame) -> DataFrame:
                        member("message", _json_string("message")),
                        F.when(F.col("exc").isNotNull(), member("exc", _json_string("exc"))))
     return events.select("file", "line_no", F.concat(F.lit("{"), body, F.lit("}")).alias("line"))
+
+
+def error_digest(events: DataFrame) -> DataFrame:
+    """Kinds of logged errors with their number and first and last time.
+
+    Errors are of one kind when logger, message and the last line of the
+    traceback agree once every run of digits reads '#'.
+    """
+    def pattern(col) -> Column:
+        return F.regexp_replace(col, "[0-9]+", "#")
+
+    filled = F.filter(F.split("exc", "\n"), lambda x: F.regexp_replace(x, WHITESPACE_CLASS, "") != "")
+    last_line = F.coalesce(F.try_element_at(filled, F.lit(-1)), F.lit(""))
+    return (events.where(F.col("level").isin("ERROR", "CRITICAL"))
+            .groupBy("logger", pattern("message").alias("pattern"), pattern(last_line).alias("exception"))
+            .agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
