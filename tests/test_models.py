@@ -1,11 +1,14 @@
+import json
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from textops.operators import features as FT
 from textops.operators import models as M
 from textops.operators import scoring as SC
+from textops.sources.weights import export_json, load_json
 
 
 def _rows(spark, texts, labels, weights=None):
@@ -148,3 +151,25 @@ def test_weights_checks_and_top_terms(spark):
     assert bad["idx_dense"] == 3 and bad["bias_single"] == 1
     top = [(r["side"], r["rank"], r["term"]) for r in M.top_terms(w, 2).collect()]
     assert ("negative", 1, "a") in top and ("negative", 2, "c") in top and ("positive", 1, "b") in top
+
+
+def test_json_model_reads_back_unchanged_and_faults_are_told(spark, scratch):
+    rows = [("één", 0, 0.1 + 0.2, -1e-17, 1 / 3, [0, 1]), ("hulp nu", 1, 1.0, 12345.678901234567, 1 / 3, [0, 1])]
+    weights = spark.createDataFrame(rows, M.WEIGHTS_SCHEMA)
+    export_json(weights, f"{scratch}/model")
+    assert sorted(tuple(r) for r in load_json(spark, f"{scratch}/model").collect()) == sorted(rows)
+    line = spark.read.text(f"{scratch}/model").first()["value"]
+    assert set(json.loads(line)) == {"vocab", "idf", "coef", "bias", "classes"}
+    # Made-up broken model files.
+    for i, bad in enumerate(['{"vocab":{"a":0},"idf":[1.0],"coef":[1.0],"classes":[0,1]}',
+                             '{"vocab":{"a":0},"idf":[1.0,2.0],"coef":[1.0],"bias":0.0,"classes":[0,1]}']):
+        spark.createDataFrame([(bad,)], "value string").coalesce(1).write.text(f"{scratch}/bad{i}")
+        with pytest.raises(ValueError):
+            load_json(spark, f"{scratch}/bad{i}")
+
+
+def test_scoring_adds_no_shuffle(spark):
+    rows = spark.range(10).selectExpr("id AS request_id", "'goed boek' AS text")
+    weights = spark.createDataFrame([("goed", 0, 1.0, 2.0, 0.5, [0, 1])], M.WEIGHTS_SCHEMA)
+    for scored in (SC.margins(rows, weights), SC.fallback_score(rows, weights)):
+        assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
