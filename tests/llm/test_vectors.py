@@ -46,6 +46,16 @@ def test_posting_lists(spark):
     assert np.mean([len(set(found[q]) & set(truth[q])) / 10 for q in truth]) >= 0.9
 
 
+def test_recall_holds_with_many_lists(spark):
+    # Vectors without any structure are the hardest: their neighbours lie in lists far apart.
+    x = np.random.default_rng(2).standard_normal((6000, 32))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    vectors = usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    found = _found(nearest_neighbours(vectors.filter("vec_id % 60 = 0"), vectors, k=10, list_rows=6))
+    truth = _brute(x, 60, 10)
+    assert np.mean([len(set(found[q]) & set(truth[q])) / 10 for q in truth]) >= 0.9
+
+
 def test_no_vectors(spark):
     none = usable_vectors(_table(spark)[1].limit(0))
     assert top_inner_products(none, none, k=5).count() == 0 and nearest_neighbours(none, none, k=5).count() == 0

@@ -3,8 +3,10 @@
 A bounded sample is halved again and again at the median, which gives lists of
 nearly equal size; their means are the centroids.  Every vector goes to its
 nearest centroid's list, and vectors near a boundary also to the next lists.
-A query walks a neighbour graph over the centroids, keeps the lists whose
-centroid is not much farther than the nearest one, and scans only these.
+A query walks a neighbour graph over the centroids and scans only the lists
+nearest to it.  How many these are is measured for each table: a sample of the
+queries is answered by brute force, and lists are added until they hold
+``RECALL`` of its true neighbours.
 
 Distances are taken after adding one coordinate that gives all vectors the
 same length, so that the nearest vector is the one with the largest product.
@@ -30,8 +32,11 @@ LIST_ROWS = 512
 MAX_LISTS = 8192
 COPIES = 4
 COPY_RATIO = 1.05
-PROBE_RATIO = 1.25
+#: Fewest lists that a query scans.
 PROBE_LISTS = 128
+#: Share of the true neighbours that the scanned lists must hold, measured on SAMPLE_QUERIES queries.
+RECALL = 0.95
+SAMPLE_QUERIES = 256
 SHELF_ROWS = 32_768
 
 
@@ -74,8 +79,10 @@ class CentroidGraph:
         # A ring keeps the graph in one piece.
         self.links = [np.array(sorted((s | {(i + 1) % len(links)}) - {i}), dtype=np.int64) for i, s in enumerate(links)]
 
-    def search(self, query: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """About the n nearest centroids, nearest first, and their distances."""
+    def search(self, query: np.ndarray, n: int) -> np.ndarray:
+        """About the n nearest centroids, nearest first."""
+        if 16 * n >= len(self.centroids):  # comparing with all is cheaper than a long walk
+            return np.argsort(self.squares - 2 * (self.centroids @ query), kind="stable")[:n]
         size = float(query @ query)
         seen = np.zeros(len(self.centroids), bool)
         seen[0] = True
@@ -95,7 +102,14 @@ class CentroidGraph:
                     if len(found) > n:
                         heapq.heappop(found)
         found.sort(reverse=True)
-        return np.array([i for _, i in found]), np.sqrt(np.maximum([-d for d, _ in found], 0))
+        return np.array([i for _, i in found])
+
+    def lists(self, vec: np.ndarray, radius: float, n: int) -> np.ndarray:
+        """The n lists to scan for a vector, which is brought to the length of the indexed ones."""
+        query = np.zeros(self.centroids.shape[1])
+        size = min(len(query) - 1, len(vec))
+        query[:size] = vec[:size]
+        return self.search(query * (radius / max(float(np.sqrt(query @ query)), 1e-300)), n)
 
 
 def posting_lists(vectors: DataFrame, centroids: np.ndarray, radius: float, copies: int = COPIES,
@@ -121,6 +135,49 @@ def posting_lists(vectors: DataFrame, centroids: np.ndarray, radius: float, copi
     return vectors.select("vec_id", "vec").mapInArrow(assign, "list int, vec_id long, vec array<double>")
 
 
+def true_neighbours(ids: np.ndarray, vectors: np.ndarray, candidates: DataFrame, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score) of a few queries, by comparing them with all candidates."""
+    dim = vectors.shape[1]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = Best(len(ids), k)
+        for batch in batches:
+            rows, names = matrix(pa.chunked_array([batch["vec"]]), dim), batch["vec_id"].to_numpy()
+            scores = vectors @ rows.T
+            scores[ids[:, None] == names] = -np.inf
+            i, j = candidates_above(scores, best.floor, k)
+            best.add(i, names[j], scores[i, j])
+        yield pa.RecordBatch.from_pydict({"query_id": ids[best.query], "vec_id": best.ids, "score": best.score})
+
+    found = candidates.select("vec_id", "vec").mapInArrow(scan, "query_id long, vec_id long, score double")
+    return best_overall(found, k, "double")
+
+
+def lists_to_probe(queries: DataFrame, candidates: DataFrame, lists: DataFrame, centroids: np.ndarray, radius: float,
+                   k: int, least: int = PROBE_LISTS, recall: float = RECALL, sample_queries: int = SAMPLE_QUERIES) -> int:
+    """How many lists a query must scan to find ``recall`` of its true neighbours, measured on a sample of the queries."""
+    if least >= len(centroids):
+        return len(centroids)
+    sample = (queries.select("vec_id", "vec").orderBy(F.xxhash64("vec_id", F.lit(7)), "vec_id").limit(sample_queries)
+              .toArrow().to_pandas().drop_duplicates("vec_id"))
+    ids = sample["vec_id"].to_numpy(np.int64)
+    vectors = matrix(pa.chunked_array([pa.array(sample["vec"], pa.list_(pa.float64()))]), centroids.shape[1] - 1)
+    truth = true_neighbours(ids, vectors, candidates, k).select("query_id", "vec_id")
+    held = lists.select("list", "vec_id").join(F.broadcast(truth), "vec_id").toPandas()
+    pair = held.groupby(["query_id", "vec_id"]).ngroup().to_numpy()
+    query = pd.Index(ids).get_indexer(held["query_id"])
+    graph, n = CentroidGraph(centroids), least
+    while n < len(centroids) and len(held):
+        chosen = np.zeros((len(ids), len(centroids)), bool)
+        for row, vec in zip(chosen, vectors, strict=True):
+            row[graph.lists(vec, radius, n)] = True
+        hit = np.bincount(pair, chosen[query, held["list"]]) > 0
+        if hit.mean() >= recall:
+            break
+        n += -(-n // 4)
+    return min(n, len(centroids))
+
+
 def _scan(queries: pa.Table, shelf: pa.Table, k: int, dim: int) -> pa.Table:
     """The k best of one shelf's lists for the queries that chose them."""
     q_ids, c_ids = queries["vec_id"].to_numpy(), shelf["vec_id"].to_numpy()
@@ -148,12 +205,13 @@ def _scan(queries: pa.Table, shelf: pa.Table, k: int, dim: int) -> pa.Table:
 
 
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, list_rows: int = LIST_ROWS,
-                       probe_ratio: float = PROBE_RATIO, probe_lists: int = PROBE_LISTS,
+                       probe_lists: int = PROBE_LISTS, recall: float = RECALL,
                        shelf_rows: int = SHELF_ROWS, query_block: int = QUERY_BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): about the k largest inner products of each query.
 
     Both inputs come from ``usable_vectors``.  The centroids are fitted on at
-    most about ``SAMPLE_ROWS`` vectors; all vectors are indexed.  Lists longer
+    most about ``SAMPLE_ROWS`` vectors; all vectors are indexed.  A query scans
+    ``probe_lists`` lists, or as many more as ``recall`` takes.  Lists longer
     than a shelf are spread over several shelves and still scanned in full.
     """
     spark = candidates.sparkSession
@@ -167,6 +225,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, list_r
         sample = candidates.select("vec").limit(1).toArrow()
     centroids = balanced_centroids(lifted(matrix(sample["vec"], dim), radius), min(MAX_LISTS, -(-n // list_rows)))
     lists = stored(posting_lists(candidates, centroids, radius), "posting-lists")
+    n_probes = lists_to_probe(queries, candidates, lists, centroids, radius, k, probe_lists, recall)
 
     # A shelf is what one task scans: whole lists, or even parts of long ones.
     sizes = lists.groupBy("list").agg(F.count("*").alias("n"))
@@ -181,13 +240,7 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int, list_r
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         graph = CentroidGraph(centroids)
         for batch in batches:
-            chosen = []
-            for vec in batch["vec"]:
-                query = np.zeros(dim + 1)
-                query[:min(dim, len(vec))] = vec[:dim]
-                query *= radius / max(float(np.sqrt(query @ query)), 1e-300)
-                names, far = graph.search(query, min(probe_lists, len(centroids)))
-                chosen.append(names[far <= probe_ratio * far[0]].astype(np.int32))
+            chosen = [graph.lists(vec, radius, n_probes).astype(np.int32) for vec in batch["vec"]]
             yield batch.assign(lists=chosen)
 
     blocks = max(1, -(-queries.count() // query_block))
