@@ -109,6 +109,25 @@ def test_main_text_follows_the_host(spark):
     assert got == {i: f"Title {i}\nFirst & last words of page {i}\nMore" for i in range(5)} | {5: "", 6: ""}
 
 
+def _text(html, n=4, other=None):
+    """Text of a page whose host has ``n`` pages like ``other``."""
+    votes = [p.path[p.vote()[0]] for p in map(pages.Page, [other or html] * n)]
+    return pages.Page(html).text(votes[0])
+
+
+def test_title_and_lead_around_the_body_stay():
+    # Made-up pages.
+    body = "<div class=body><p>" + "long text " * 40 + "</p><p>" + "more text " * 40 + "</p></div>"
+    page = "<body><nav>menu</nav>{}<div class=box>Try our app</div><footer>f</footer></body>"
+    for head in ("<h1>Title</h1><p>lead</p>", "<header><h1>Title</h1></header><div class=meta>By me</div><p>lead</p>"):
+        text = _text(page.format(f"<article>{head}{body}</article>"))
+        assert text.startswith("Title\n") and "\nlead\nlong" in text and "menu" not in text and "app" not in text
+    text = _text(page.format(f"<div class=page><h2>Title</h2><p>lead</p>{body}</div>"))
+    assert text.startswith("Title\nlead\nlong") and "app" not in text
+    elsewhere = page.format("<div class=body><p>" + "short " * 20 + "</p></div><div class=story><p>" + "real story " * 50 + "</p></div>")
+    assert "real story" in _text(elsewhere, other=page.format(body))
+
+
 def test_models_on_held_out_texts(spark):
     # Made-up texts: two alphabets as languages, and one insult in the toxic ones.
     rng = np.random.default_rng(0)

@@ -3,8 +3,9 @@
 Pages of one site share a template, so they are judged together.  Each page
 votes for the container that holds most of its running text, named by its
 path of tags and classes with numbers removed.  Spark adds up the votes per
-host, and a second pass takes every page's text from its host's winning path.
-A page that lacks this path uses its own best container.
+host, and a second pass takes every page's text from its host's winning path,
+with the title and lead that stand around it.  A page that lacks this path, or
+has much of its text elsewhere, uses its own best container.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,6 @@ TOKEN = re.compile(
       | <(/?)([a-z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*+)>
       | <[!?][^>]*+>""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
-
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,10 +40,14 @@ DROPPED_WORDS = frozenset(
     "notices notification popup promo promotion related reply replies respond search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 #: A start tag closes an open element of these kinds right above it.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 MOST = 0.7
+#: A page's text is elsewhere when less than this share remains.
+LITTLE = 0.1
 
 
 @lru_cache(maxsize=65_536)
@@ -60,7 +65,7 @@ class Page:
     """Text blocks of a page and the containers around them."""
 
     def __init__(self, html: str):
-        self.parent, self.path = [-1], [""]
+        self.parent, self.path, self.tag = [-1], [""], [""]
         self.blocks: list[tuple[int, list[str]]] = []
         self.link_chars: list[int] = []
         stack = [("", 0, False)]
@@ -119,18 +124,29 @@ class Page:
                 del stack[2 if len(stack) > 1 and stack[1][0] == "html" else 1:]
             elif stack[-1][0] == "p" or stack[-1][0] in CLOSED_BY.get(tag, ()):
                 stack.pop()
-            above = stack[-1]
+            above, node = stack[-1], len(self.path)
             self.parent.append(above[1])
             self.path.append(f"{self.path[above[1]]}/{name}")
-            stack.append((tag, len(self.path) - 1, above[2] or drop))
+            self.tag.append(tag)
+            if tag == "header" and any(s[0] == "article" for s in stack):
+                drop = _element("div", token[4])[1]  # an article's own header has its title
+            stack.append((tag, node, above[2] or drop))
         if at < len(html) and not stack[-1][2]:
             add(html[at:])
+        self.sizes = [sum(map(len, parts)) for _, parts in self.blocks]
+        self.end = list(range(1, len(self.parent) + 1))  # the elements inside one follow it
+        for node in range(len(self.parent) - 1, 0, -1):
+            self.end[self.parent[node]] = max(self.end[self.parent[node]], self.end[node])
+        own, count = [0] * len(self.parent), [0] * len(self.parent)
+        for (node, _), size in zip(self.blocks, self.sizes, strict=True):
+            own[node] += size
+            count[node] += 1
+        self.chars_before, self.blocks_before = [0, *accumulate(own)], [0, *accumulate(count)]
 
     def vote(self) -> tuple[int, float]:
         """The innermost container with most of the running text, and that text's length."""
         text = [0.0] * len(self.parent)
-        for (node, parts), linked in zip(self.blocks, self.link_chars, strict=True):
-            size = sum(map(len, parts))
+        for (node, _), size, linked in zip(self.blocks, self.sizes, self.link_chars, strict=True):
             if 2 * linked < size:
                 text[self.parent[node] if node else 0] += size  # the block's own element is no container
         for node in range(len(text) - 1, 0, -1):
@@ -141,21 +157,59 @@ class Page:
                 best = node  # containers come after those around them
         return best, text[best]
 
+    def widened(self, node: int) -> int:
+        """The outermost container that adds only headings, paragraphs and lists to ``node``, or its article."""
+        best, inner = node, node
+        while inner > 0 and self.tag[best] not in ("article", "main"):
+            outer = self.parent[inner]
+            if self._within(self.blocks_before, outer) == self._within(self.blocks_before, inner):
+                inner = outer
+                continue
+            added = [k for k, (at, _) in enumerate(self.blocks)
+                     if outer <= at < self.end[outer] and not inner <= at < self.end[inner]]
+            if self.tag[outer] != "article" and not all(self._belongs(k, outer) for k in added):
+                break
+            best = inner = outer
+        return best
+
+    def _belongs(self, block: int, outer: int) -> bool:
+        """Whether a block is a title, or a paragraph or list right in ``outer``."""
+        node = self.blocks[block][0]
+        if self.tag[node] == "h1":
+            return True
+        if self.tag[node] not in HEADINGS | {"p"} and 2 * self.link_chars[block] >= self.sizes[block]:
+            return False  # a menu
+        while node != outer and self.tag[node] in PARAGRAPHS:
+            node = self.parent[node]
+        return node == outer and self.blocks[block][0] != outer
+
     def text(self, path: str | None) -> str:
-        """Blocks inside the containers at ``path``, one per line."""
+        """Blocks inside the containers at ``path`` and the title and lead around them, one per line."""
         best, most = self.vote()
-        inside = [p == path for p in self.path]
-        for node in range(1, len(inside)):
-            inside[node] = inside[node] or inside[self.parent[node]]
-        found = [parts for node, parts in self.blocks if inside[node]]
-        if not found or sum(len(x) for parts in found for x in parts) < 0.1 * most:
-            path = self.path[best]
-            if path not in ("", None):
-                return self.text(path)
-            found = [parts for _, parts in self.blocks]
+        roots = [node for node, p in enumerate(self.path) if p == path]
+        if roots:
+            roots.append(self.widened(max(roots, key=lambda n: self._within(self.chars_before, n))))
+        inside = self._inside(roots)
+        have = sum(size for size, x in zip(self.sizes, inside, strict=True) if x)
+        missed = sum(size for (node, _), size, linked, x in zip(self.blocks, self.sizes, self.link_chars, inside, strict=True)
+                     if not x and 2 * linked < size and self.tag[node] in PARAGRAPHS)
+        if not have or have < LITTLE * most or MOST * missed > (1 - MOST) * have:
+            inside = self._inside([self.widened(best)])
+        found = [parts for (_, parts), x in zip(self.blocks, inside, strict=True) if x]
         lines = (" ".join(unescape("".join(parts)).split()) for parts in found)
         return "\n".join(line for line in lines if line)
 
+    def _within(self, before: list[int], node: int) -> int:
+        """Sum inside a container, from the sums before each element."""
+        return before[self.end[node]] - before[node]
+
+    def _inside(self, roots: list[int]) -> list[bool]:
+        """For each block, whether it is in one of the containers."""
+        inside = [False] * len(self.parent)
+        for root in roots:
+            inside[root:self.end[root]] = [True] * (self.end[root] - root)
+        return [inside[node] for node, _ in self.blocks]
+
 
 @F.pandas_udf(StructType().add("path", StringType()).add("chars", DoubleType()))
 def _vote(html: pd.Series) -> pd.DataFrame:
