@@ -128,6 +128,18 @@ def test_title_and_lead_around_the_body_stay():
     assert "real story" in _text(elsewhere, other=page.format(body))
 
 
+def test_wrappers_named_after_their_parts_stay():
+    # Made-up pages.
+    text = "<h1>Title</h1><p>" + "long text " * 40 + "</p>"
+    comments = "<div class='comment-list'><p>" + "reader " * 100 + "</p></div>"
+    for wrapper in ("div class='content has-sidebar'", "div class='nav-open menu'", "div id=sidebar", "form action=x"):
+        tag = wrapper.split()[0]
+        found = _text(f"<body><nav>menu</nav><{wrapper}>{text}{comments}</{tag}><footer>f</footer></body>")
+        assert found.startswith("Title\nlong") and "reader" not in found and "menu" not in found, wrapper
+    assert "reader" not in _text(f"<body><div class=post>{text}</div>{comments}</body>")
+    assert _text("<body><article></article><div class=ad>Buy this</div></body>") == ""
+
+
 def test_models_on_held_out_texts(spark):
     # Made-up texts: two alphabets as languages, and one insult in the toxic ones.
     rng = np.random.default_rng(0)

@@ -29,16 +29,25 @@ TOKEN = re.compile(
       | <(/?)([a-z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*+)>
       | <[!?][^>]*+>""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
+HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)""", re.IGNORECASE)
+
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED_TAGS = frozenset("aside button dialog footer form head header menu nav object select".split())
-#: Words in a class, id or role that mark what is not the article.
+#: Of these, what never has an article inside.
+ASIDES = frozenset("aside button footer head menu nav select".split())
+#: Classes, ids and roles, or last parts of them, that mark what is not the article.
 DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice "
     "notices notification popup promo promotion related reply replies respond search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split())
+#: Last parts that say nothing on their own: "comment-list" is named by its first part.
+PLAIN_PARTS = frozenset("area bar block box button buttons container form icons inner item items link links list panel posts "
+                        "section signup slot wrap wrapper".split())
+#: First parts that tell what an element has, not what it is.
+STATES = frozenset("has is no with without".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -46,17 +55,31 @@ PARAGRAPHS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 MOST = 0.7
-#: A page's text is elsewhere when less than this share remains.
+#: A page's text is elsewhere, or an element holds all of it, when less than this share remains.
 LITTLE = 0.1
 
 
+def _kinds(names: str) -> set[str]:
+    """What the names in a class, id or role call the element: each whole name's telling part."""
+    kinds = set()
+    for name in names.split():
+        parts = [p for p in re.split("[^a-z]+", name) if p]
+        if len(parts) > 1 and parts[0] in STATES:
+            continue
+        while len(parts) > 1 and parts[-1] in PLAIN_PARTS:
+            parts.pop()
+        kinds.update(parts[-1:])
+    return kinds
+
+
 @lru_cache(maxsize=65_536)
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
     """Name of an element on a path, and whether its content is left out."""
     values = {k.lower(): (v or "").strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)}
-    words = set(re.split(r"[^a-z]+", " ".join(values.get(k, "") for k in ("class", "id", "role"))))
-    dropped = (tag in DROPPED_TAGS or bool(words & DROPPED_WORDS) or "hidden" in values
-               or "header" in words and not words & ARTICLE_WORDS)
+    names = " ".join(values.get(k, "") for k in ("class", "id", "role"))
+    kinds = _kinds(names)
+    dropped = (tag in DROPPED_TAGS or bool(kinds & DROPPED_WORDS) or "hidden" in values
+               or "header" in kinds and not ARTICLE_WORDS.intersection(re.split("[^a-z]+", names)))
     name = re.sub(r"\d+", "#", values.get("class", "").partition(" ")[0])
     return (f"{tag}.{name}" if name else tag), dropped and tag not in ("html", "body", "article", "main")
 
@@ -65,7 +88,18 @@ class Page:
     """Text blocks of a page and the containers around them."""
 
     def __init__(self, html: str):
+        kept: set[int] = set()
+        while (wrapper := self._read(html, kept)) is not None:
+            kept.add(wrapper)
+
+    def _read(self, html: str, kept: set[int]) -> int | None:
+        """Collect the blocks outside dropped elements; returns a dropped element that has the page's main text.
+
+        Elements in ``kept`` are not dropped.
+        """
         self.parent, self.path, self.tag = [-1], [""], [""]
+        left_out: dict[int, list] = {}  # characters, whether there are paragraphs, whether there is an article's mark
+        dropper = 0
         self.blocks: list[tuple[int, list[str]]] = []
         self.link_chars: list[int] = []
         stack = [("", 0, False)]
@@ -86,8 +120,11 @@ class Page:
 
         for token in TOKEN.finditer(html):
             dropped = stack[-1][2]
-            if token.start() > at and not dropped:
-                add(html[at:token.start()])
+            if token.start() > at:
+                if not dropped:
+                    add(html[at:token.start()])
+                elif dropper and not in_link:
+                    left_out[dropper][0] += token.start() - at
             at = token.end()
             tag = token[3]
             if tag is None:
@@ -117,6 +154,7 @@ class Page:
             name, drop = _element(tag, token[4])
             if tag in INLINE:
                 if drop:
+                    dropper = dropper if stack[-1][2] else 0
                     stack.append((tag, stack[-1][1], True))
                 continue
             block, in_link = None, False
@@ -130,6 +168,15 @@ class Page:
             self.tag.append(tag)
             if tag == "header" and any(s[0] == "article" for s in stack):
                 drop = _element("div", token[4])[1]  # an article's own header has its title
+            drop = drop and node not in kept
+            if above[2]:
+                if dropper:
+                    left_out[dropper][1] |= tag == "p"
+                    left_out[dropper][2] |= tag in ("h1", "article", "main")
+            elif drop:
+                dropper = 0 if tag in ASIDES or HIDDEN.search(token[4]) else node
+                if dropper:
+                    left_out[node] = [0, False, False]
             stack.append((tag, node, above[2] or drop))
         if at < len(html) and not stack[-1][2]:
             add(html[at:])
@@ -142,6 +189,11 @@ class Page:
             own[node] += size
             count[node] += 1
         self.chars_before, self.blocks_before = [0, *accumulate(own)], [0, *accumulate(count)]
+        if not left_out:
+            return None
+        node, (size, paragraphs, marked) = max(left_out.items(), key=lambda x: x[1][0])
+        rest = sum(n for n, linked in zip(self.sizes, self.link_chars, strict=True) if 2 * linked < n)
+        return node if marked and size > rest or paragraphs and rest < LITTLE * size else None
 
     def vote(self) -> tuple[int, float]:
         """The innermost container with most of the running text, and that text's length."""
