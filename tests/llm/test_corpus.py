@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from textops.llm import duplicates, language, mixing, packing, pages, sharding, tokens, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
@@ -157,6 +158,18 @@ def test_models_on_held_out_texts(spark):
     assert np.mean([(scores[i] >= 0.7) == rows[i][3] for i in held]) > 0.97 and 0 <= scores[600] < 0.7
 
 
+def test_only_known_languages_stay(spark, scratch):
+    # Made-up texts: two alphabets as languages, and unlabelled gibberish from both.
+    rng = np.random.default_rng(6)
+    rows = [(i, _words(rng, 60, "abcdefgh" if i % 2 else "mnopqrst"), "xa" if i % 2 else "xb") for i in range(400)]
+    rows += [(i, _words(rng, 60, "abcdefghmnopqrst"), None) for i in range(400, 420)] + [(420, "12 34", "xa"), (421, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, scratch).collect()}
+    assert len(kept & set(range(400))) >= 398 and len(kept - set(range(400))) <= 1
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, unlabelled, scratch).collect()} == set(range(420))
+
+
 def test_empty_tables(docs, scratch):
     none = docs.limit(0)
     assert duplicates.near_duplicates(none).count() == 0 and mixing.mix_documents(none).count() == 0

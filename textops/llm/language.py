@@ -28,6 +28,8 @@ SAMPLE_DOCS = 4000
 WINDOWS_PER_DOC = 8
 STEPS = 500
 BATCH = 256
+#: Share of labelled documents, held out from training, that may score under the limit for a known language.
+BELOW_LIMIT = 0.001
 LETTER = re.compile(r"[^\W\d_]")
 PAD = 0
 
@@ -203,11 +205,17 @@ def identify_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataF
     text without letters, and every text when nothing is labelled get ``und``
     with score 0.
     """
-    network = train_language_model(labelled_sample(docs, docs.select("doc_id", "lang"), "lang", sample_docs))
+    return _identified(docs, train_language_model(labelled_sample(docs, docs.select("doc_id", "lang"), "lang", sample_docs)))
 
+
+def _has_letters(text: pd.Series) -> np.ndarray:
+    return text.map(lambda t: bool(t) and LETTER.search(t) is not None).to_numpy(bool)
+
+
+def _identified(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     @F.pandas_udf(StructType().add("name", StringType()).add("score", DoubleType()))
     def predict(text: pd.Series) -> pd.DataFrame:
-        known = text.map(lambda t: bool(t) and LETTER.search(t) is not None).to_numpy(bool)
+        known = _has_letters(text)
         names, scores = np.full(len(text), UNKNOWN, object), np.zeros(len(text))
         if known.any() and network.names:
             found = network.classify(text[known].tolist())
@@ -219,6 +227,26 @@ def identify_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataF
             .withColumns({"lang_pred": F.col("_language.name"), "lang_score": F.col("_language.score")}).drop("_language"))
 
 
+def keep_known_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+    """Rows of ``docs`` (``doc_id``, ``text``, ``lang``) whose text is in a language that the labels teach.
+
+    Texts without letters go, and texts that the network is less sure of than
+    of all but ``BELOW_LIMIT`` of the labelled documents that it has not seen.
+    Without such documents there is no limit, and when nothing is labelled all
+    texts with letters stay.
+    """
+    labels = docs.select("doc_id", "lang")
+    network = train_language_model(labelled_sample(docs, labels, "lang", sample_docs))
+    if not network.names:
+        return docs.filter(F.pandas_udf(lambda text: pd.Series(_has_letters(text)), "boolean")(F.col("text").cast("string")))
+    unseen = labelled_sample(docs, labels, "lang", sample_docs, from_held_out=True)
+    scores = _identified(unseen, network).filter(F.col("lang_pred") != UNKNOWN).select("lang_score").toPandas()["lang_score"]
+    limit = float(np.quantile(scores, BELOW_LIMIT, method="lower")) if len(scores) else 0.0
+    found = _identified(docs, network)
+    # A score depends a little on which texts are computed together.
+    return found.filter((found["lang_pred"] != UNKNOWN) & (found["lang_score"] >= limit - 1e-4)).select(*docs.columns)
+
+
 def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     found = identify_languages(table(spark, tables_dir, "documents"))

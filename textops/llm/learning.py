@@ -13,9 +13,14 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, seed: int = 3) -> DataFrame:
-    """(doc_id, text, label) of about ``limit`` documents at most, drawn evenly from all that may be learned from."""
-    usable = labels.filter(F.col(label).isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", F.col(label).alias("label"))
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, seed: int = 3,
+                    from_held_out: bool = False) -> DataFrame:
+    """(doc_id, text, label) of about ``limit`` documents at most, drawn evenly from all that may be learned from.
+
+    With ``from_held_out`` they are drawn from the documents kept from training instead.
+    """
+    mine = held_out(F.col("doc_id")) == from_held_out
+    usable = labels.filter(F.col(label).isNotNull() & mine).select("doc_id", F.col(label).alias("label"))
     share = min(1.0, limit / max(1, usable.count()))
     chosen = usable.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
     # The sample is bounded by ``limit``, so it can be broadcast.
