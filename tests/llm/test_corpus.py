@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from textops.llm import duplicates, language, mixing, packing, pages, sharding, tokens, toxicity
+from textops.llm.learning import labelled_sample
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
 
@@ -158,6 +159,13 @@ def test_models_on_held_out_texts(spark):
     assert np.mean([(scores[i] >= 0.7) == rows[i][3] for i in held]) > 0.97 and 0 <= scores[600] < 0.7
 
 
+def test_samples_have_every_class(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'text' AS text", "IF(id % 3000 = 7, 'rare', 'common') AS lang")
+    usable = {i for i in range(7, 30_000, 3000) if zlib.crc32(str(i).encode()) % 3 != 1}
+    sample = labelled_sample(docs, docs.select("doc_id", "lang"), "lang", 1000).collect()
+    assert {r.doc_id for r in sample if r.label == "rare"} == usable and 800 < len(sample) < 1200
+
+
 def test_only_known_languages_stay(spark, scratch):
     # Made-up texts: two alphabets as languages, and unlabelled gibberish from both.
     rng = np.random.default_rng(6)

@@ -149,7 +149,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     """Add ``toxicity`` (0 to 1) to ``docs``.
 
     Learns from at most about ``sample_docs`` rows of ``labels`` (``doc_id``,
-    ``toxic``).  Null and empty texts are scored like texts without any word.
+    ``toxic``), with more of a rare kind than its share.  Null and empty texts are scored like texts without any word.
     Without labels of both kinds every text gets the share of toxic labels.
     """
     score = train_toxicity(labelled_sample(docs, labels, "toxic", sample_docs))
