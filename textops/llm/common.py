@@ -22,6 +22,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Ids up to this number, at most 16 MB, are broadcast.
+BROADCAST_IDS = 2_000_000
+
+
+def restricted(rows: DataFrame, ids: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
+    """``rows`` with (left_semi) or without (left_anti) the stored ids, which are broadcast when they are few."""
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, on, how).select(*rows.columns)
+
+
 def utf8(text: str) -> bytes:
     """UTF-8 bytes of a text; unpaired surrogates, which UTF-8 lacks, become question marks."""
     return text.encode("utf-8", "replace")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from textops.llm.common import stored
+from textops.llm.common import restricted, stored
 from textops.llm.components import connected_components
 from textops.llm.shingles import mixed, shingle_sets
 from textops.session import table
@@ -36,7 +36,6 @@ COMMON_DOCS = 3
 COMMON_SHARE = 16_384
 #: Most widespread shingles that are ordered last; it bounds what is broadcast and has no effect on results.
 COMMON_SHINGLES = 100_000
-BROADCAST_IDS = 2_000_000
 SKETCH_PARTS = 256
 
 
@@ -171,7 +170,7 @@ def _sketches(docs: DataFrame, members: DataFrame) -> DataFrame:
                                 "sketch": [np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts]})
 
     ids = stored(members.select("doc_id").distinct(), "member-ids")
-    return stored(_only(docs, ids, "left_semi").mapInPandas(sketches, "doc_id long, n long, sketch binary"), "sketches")
+    return stored(restricted(docs, ids, "doc_id").mapInPandas(sketches, "doc_id long, n long, sketch binary"), "sketches")
 
 
 def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -181,12 +180,7 @@ def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"])]})
 
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
-    return stored(_only(docs, ids, "left_semi").mapInPandas(sets, "doc_id long, shingles binary"), "compared-sets")
-
-
-def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """``docs`` with (left_semi) or without (left_anti) the stored ids, which are broadcast when they are few."""
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how).select(*docs.columns)
+    return stored(restricted(docs, ids, "doc_id").mapInPandas(sets, "doc_id long, shingles binary"), "compared-sets")
 
 
 def _links(docs: DataFrame, sketches: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
@@ -223,7 +217,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     copies = (sets.filter("n > 0 and doc_id is not null").groupBy("n", "high", "low").agg(F.min("doc_id").alias("b")))
     same = stored(sets.filter("doc_id is not null").join(copies, ["n", "high", "low"])
                   .select(F.col("doc_id").alias("a"), "b").filter("a != b"), "copies")
-    originals = _only(docs, stored(same.select(F.col("a").alias("doc_id")).distinct(), "copy-ids"), "left_anti")
+    originals = restricted(docs, stored(same.select(F.col("a").alias("doc_id")).distinct(), "copy-ids"), "doc_id", "left_anti")
     entries = region_entries(originals, names[order], common["n"].to_numpy(np.int64)[order], threshold)
     members = stored(entries.repartition("region").sortWithinPartitions("region")
                      .mapInArrow(_shared_only, entries.schema), "regions").distinct()
@@ -268,7 +262,7 @@ def keep_one_per_group(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame
     """
     found = stored(near_duplicates(docs, threshold), "groups").filter("doc_id is not null")
     gone = stored(found.filter("doc_id != component_id").select("doc_id").distinct(), "near-copies")
-    kept = _only(docs, gone, "left_anti")
+    kept = restricted(docs, gone, "doc_id", "left_anti")
     repeated = stored(found.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
