@@ -9,8 +9,10 @@ share a bucket.
 
 Every bucket is a star: its texts are paired with its centre only, so pairs
 grow with the rows and not with their square.  Links are confirmed on the whole
-sets.  Where a bucket still holds texts that no link joins, those are compared
-with the rest of the bucket, so that no link is lost to a badly placed centre.
+sets.  A star can miss a link between two texts that are both too far from its
+centre.  Texts of buckets that the links leave in several parts are therefore
+joined once more, on the rarest of their shingles: texts that link share one of
+these, while texts that each differ from the centre in their own way do not.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ ROWS = 5
 #: Signatures are also kept as one bit for each bin.  Two linked texts are expected to differ in at most 7.5 % of
 #: the bits, 12; more than this many, six standard deviations above, rule a link out.
 MOST_BITS = 32
-#: Texts of a bucket that one task compares with the rest of the bucket.
+#: Texts with one shingle that are compared with the others as one block.
 BLOCK_TEXTS = 4096
 
 _STARTS = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
@@ -101,23 +103,59 @@ def _can_link(a: str, b: str, threshold: int) -> Column:
     return (100 * small >= threshold * large) & (apart <= MOST_BITS)
 
 
-def _confirmed(docs: DataFrame, texts: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
-    """The pairs of keys (a, b) whose whole sets overlap enough."""
+def _whole_sets(docs: DataFrame, texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, n, shingles) of the texts in ``keys``, computed again from the documents."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = list(shingle_sets(batch["text"], WORDS))
-            yield pd.DataFrame({"key": [_digest(s) for s in found], "shingles": [s.tobytes() for s in found]})
+            yield pd.DataFrame({"key": [_digest(s) for s in found], "n": [len(s) for s in found],
+                                "shingles": [s.view(np.int64) for s in found]})
 
-    keys = stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "paired-keys")
-    ids = stored(restricted(texts.select("key", "doc_id"), keys, "key").select("doc_id").distinct(), "paired-ids")
+    keys = stored(keys, "keys")
+    ids = stored(restricted(texts.select("key", "doc_id"), keys, "key").select("doc_id").distinct(), "ids")
     # One id can stand on several rows with different texts; only the wanted ones stay.
-    found = stored(restricted(restricted(docs, ids, "doc_id").mapInPandas(sets, "key long, shingles binary"), keys, "key")
-                   .dropDuplicates(["key"]), "paired-sets").withColumn("n", F.length("shingles") / 8)
-    a, b = (found.select(F.col("key").alias(x), F.col("shingles").alias(f"{x}_set"), F.col("n").alias(f"{x}_n")) for x in "ab")
+    found = restricted(docs, ids, "doc_id").mapInPandas(sets, "key long, n long, shingles array<long>")
+    return stored(restricted(found, keys, "key").dropDuplicates(["key"]), "whole-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs of keys (a, b) whose whole sets overlap enough."""
+    a, b = (sets.select(F.col("key").alias(x), F.col("shingles").alias(f"{x}_set"), F.col("n").alias(f"{x}_n")) for x in "ab")
     both = pairs.join(a, "a").join(b, "b").withColumn("both", _shared("a_set", "b_set"))
     return both.filter(100 * F.col("both") >= threshold * (F.col("a_n") + F.col("b_n") - F.col("both"))).select("a", "b")
 
 
+def _rare_pairs(sets: DataFrame, parts: DataFrame, plain: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of keys (a, b) in different parts that share one of their rarest shingles and can link.
+
+    With the shingles of every set in one order, rare ones first, two linked
+    sets have a common shingle within their first n - threshold * n / 100 + 1.
+    With ``i`` and ``j`` shingles before the first common one they differ in at
+    least i + j + |(n_a - i) - (n_b - j)|.
+    """
+    every = sets.select("key", F.explode("shingles").alias("shingle"))
+    shared = every.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    # Shingles of one text alone come first and match nothing; they only move the places of the others.
+    ranked = (every.join(shared, "shingle").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("texts", "shingle"))).alias("ranked"))
+              .join(sets.select("key", "n"), "key").withColumn("alone", F.col("n") - F.size("ranked"))
+              .withColumn("first", F.col("n") - F.ceil(F.lit(threshold) * F.col("n") / 100) + 1 - F.col("alone"))
+              .filter("first > 0"))
+    entries = (ranked.select("key", "alone", F.posexplode(F.slice("ranked", F.lit(1), F.col("first").cast("int"))).alias("at", "own"))
+               .select("key", "own.*", (F.col("alone") + F.col("at")).alias("place"))
+               .join(parts, "key").join(plain, "key"))
+    entries = stored(entries.select("shingle", "texts", "place", "part", "x"), "rare-shingles")
+    blocks = F.ceil(F.col("texts") / BLOCK_TEXTS).cast("int")
+    a = entries.select("shingle", "x", F.col("place").alias("i"), F.col("part").alias("part_x"),
+                       F.pmod("x.key", blocks).cast("int").alias("block"))
+    b = entries.select("shingle", F.col("x").alias("y"), F.col("place").alias("j"), F.col("part").alias("part_y"),
+                       F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    apart = F.col("i") + F.col("j") + F.abs((F.col("x.n") - F.col("i")) - (F.col("y.n") - F.col("j")))
+    near = apart * (100 + threshold) <= (F.col("x.n") + F.col("y.n")) * (100 - threshold)
+    return (a.join(b, ["shingle", "block"])
+            .filter((F.col("x.key") < F.col("y.key")) & (F.col("part_x") != F.col("part_y")) & near & _can_link("x", "y", threshold))
+            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
+
+
 def minhash_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (``doc_id`` long, ``text``).
 
@@ -135,27 +173,25 @@ def minhash_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame
     plain = texts.select("key", facts.alias("x"))
 
     entries = texts.select("key", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("key").alias("centre"), F.count("*").alias("size")).filter("size > 1")
-    members = stored(entries.join(buckets, "bucket"), "buckets")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    members = stored(entries.join(sizes, "bucket"), "buckets")
+    # The centre is the text that shares most buckets with others: among copies of one text, the one edited least.
+    weights = members.groupBy("key").agg(F.sum("size").alias("weight"))
+    centres = members.join(weights, "key").groupBy("bucket").agg(F.max(F.struct("weight", "key"))["key"].alias("centre"))
+    members = stored(members.join(centres, "bucket"), "stars")
     rays = members.filter("key != centre").select(F.col("centre").alias("a"), F.col("key").alias("b")).distinct()
     close = stored(rays.join(plain.toDF("a", "x"), "a").join(plain.toDF("b", "y"), "b")
                    .filter(_can_link("x", "y", threshold)).select("a", "b"), "rays")
-    links = stored(_confirmed(docs, texts, close, threshold), "links")
+    sets = _whole_sets(docs, texts, close.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    links = stored(_confirmed(close, sets, threshold), "links")
 
     joined = connected_components(links).withColumnRenamed("node", "key")
     parted = (members.filter("size > 2").join(joined, "key", "left")
-              .withColumn("part", F.coalesce("component", "key")).drop("component"))
-    open_buckets = (parted.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                                 F.min(F.when(F.col("key") == F.col("centre"), F.col("part"))).alias("own"))
-                    .filter("low != high").select("bucket", "own"))
-    parted = stored(parted.join(open_buckets, "bucket").join(plain, "key"), "open-buckets")
-    blocks = F.ceil(F.col("size") / BLOCK_TEXTS).cast("int")
-    outside = parted.filter("part != own").select("bucket", F.pmod("key", blocks).cast("int").alias("block"), "part", "x")
-    others = parted.filter("key != centre").select("bucket", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-                                                   F.col("part").alias("other_part"), F.col("x").alias("y"))
-    apart = (outside.join(others, ["bucket", "block"]).filter((F.col("part") != F.col("other_part")) & _can_link("x", "y", threshold))
-             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
-    more = stored(_confirmed(docs, texts, stored(apart, "apart"), threshold), "more-links")
+              .select("bucket", "key", F.coalesce("component", "key").alias("part")))
+    unjoined = parted.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
+    parts = stored(parted.join(unjoined, "bucket", "left_semi").select("key", "part").distinct(), "parts")
+    sets = _whole_sets(docs, texts, parts.select("key"))
+    more = stored(_confirmed(stored(_rare_pairs(sets, parts, plain, threshold), "rare-pairs"), sets, threshold), "more-links")
 
     joined = connected_components(links.union(more)).withColumnRenamed("node", "key")
     groups = texts.select("key", "doc_id").join(joined, "key")
