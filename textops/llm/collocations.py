@@ -29,13 +29,14 @@ LEAST = 100
 BEST = 2000
 #: A phrase goes when a longer one occurs at least this often for every 100 times that it does.
 INSIDE_PERCENT = 100
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 TILE_BITS = 9
 #: A tile is counted densely when it holds one pair for every so many of its cells.
 DENSE_SHARE = 16
 PAIR_BITS = 31
 BREAK = -1
 
+_BLOCK_COLUMNS = "block long, lang string, ids binary, key long, n long"
 _PARTS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b".........")
 _CHUNK = 1 << 20
 
@@ -114,16 +115,20 @@ def count_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*pairs, rest]), np.concatenate([*counts, n])
 
 
-def _block(number: int, lang: str, ids: np.ndarray, names: list | np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.RecordBatch:
-    """One row of a table of blocks; ``ids`` refer to ``names``, or are those whose pairs ``names`` holds."""
-    columns = {"block": pa.array([number], pa.int64()), "lang": pa.array([lang], pa.string()),
-               "ids": pa.array([ids.astype(np.int32).tobytes()], pa.binary()),
-               "names": pa.array([names], pa.list_(kind)), "counts": pa.array([counts], pa.list_(pa.int64()))}
+def _block_rows(number: int, lang: str, ids: np.ndarray, keys: np.ndarray, counts: np.ndarray, words: list[str] | None = None
+                ) -> pa.RecordBatch:
+    """The rows of one block: its ids in text order, then a row for each distinct word, or pair of ids, with its count."""
+    n = len(keys) + 1
+    columns = {"block": pa.array(np.full(n, number)), "lang": pa.array([lang] * n, pa.string()),
+               "ids": pa.array([ids.astype(np.int32).tobytes()] + [None] * (n - 1), pa.binary()),
+               "key": pa.array(np.append(0, keys).astype(np.int64)), "n": pa.array(np.append(0, counts).astype(np.int64))}
+    if words is not None:
+        columns["name"] = pa.array([None, *words], pa.string())
     return pa.RecordBatch.from_pydict(columns)
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
-    """(block, lang, ids, names, counts): texts of one language as numbers into the block's word list ``names``."""
+    """Texts of one language as blocks of word numbers, with the words (``name``) that the numbers (``key``) stand for."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, open_blocks = TaskContext.get().partitionId() << 32, {}
 
@@ -133,7 +138,7 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             ids = np.concatenate(runs)
             names = [w.decode() for w in words if w != b"."]
             number += 1
-            return _block(number, lang, ids, names, np.bincount(ids[ids != BREAK], minlength=len(names)), pa.string())
+            return _block_rows(number, lang, ids, np.arange(len(names)), np.bincount(ids[ids != BREAK], minlength=len(names)), names)
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
@@ -146,7 +151,7 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             yield closed(lang)
 
     return (docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(blocks, "block long, lang string, ids binary, names array<string>, counts array<long>"))
+            .mapInArrow(blocks, _BLOCK_COLUMNS + ", name string"))
 
 
 def _longer(blocks: pa.Table, frequent: pa.Table) -> pa.Table:
@@ -166,7 +171,7 @@ def _longer(blocks: pa.Table, frequent: pa.Table) -> pa.Table:
     ids = ids[(ids != BREAK) | (np.append(BREAK - 1, ids[:-1]) != BREAK)]
     both = (ids[:-1] != BREAK) & (ids[1:] != BREAK)
     pairs, counts = count_pairs(ids[:-1][both], ids[1:][both])
-    return pa.Table.from_batches([_block(blocks["block"][0].as_py(), blocks["lang"][0].as_py(), ids, pairs, counts, pa.int64())])
+    return pa.Table.from_batches([_block_rows(blocks["block"][0].as_py(), blocks["lang"][0].as_py(), ids, pairs, counts)])
 
 
 def _numbered(totals: DataFrame) -> DataFrame:
@@ -182,12 +187,11 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     blocks = stored(_word_blocks(docs), "word-blocks")
     total, found, shorter = None, None, None
     for words in range(1, longest + 1):
-        own = blocks.select("block", "lang", F.posexplode(F.arrays_zip("names", "counts")).alias("place", "own"))
-        own = own.select("block", "lang", "place", F.col("own.names").alias("name"), F.col("own.counts").alias("n"))
-        totals = stored(own.groupBy("lang", "name").agg(F.sum("n").alias("f")), "phrase-counts")
+        own = blocks.filter("ids is null").select("block", "lang", "key", "n", "name" if words == 1 else F.col("key").alias("name"))
         if words == 1:
-            total = totals.groupBy("lang").agg(F.sum("f").alias("n"))
-        ranked = stored(_numbered(totals.filter(F.col("f") >= least)), "frequent")
+            total = stored(own.groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
+        enough = own.groupBy("lang", "name").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
+        ranked = stored(_numbered(stored(enough, "phrase-counts")), "frequent")
         if words == 1:
             phrases = ranked.select("lang", "id", "f", F.col("name").alias("phrase"))
         else:
@@ -199,11 +203,11 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         level = shorter.select("lang", F.lit(words).alias("words"), "phrase", "f")
         found = level if found is None else found.unionByName(level)
         if words < longest:
-            key = F.col("place").cast("long") if words == 1 else F.col("name")
-            wanted = own.join(ranked.select("lang", "name", "id"), ["lang", "name"]).select(F.col("block").alias("of_block"), key.alias("key"), "id")
-            blocks = stored(blocks.select("block", "lang", "ids", F.lit(words - 1).alias("step")).groupBy("block")
+            wanted = (own.drop("n").join(ranked.select("lang", "name", "id"), ["lang", "name"])
+                      .select(F.col("block").alias("of_block"), "key", "id"))
+            blocks = stored(blocks.filter("ids is not null").select("block", "lang", "ids", F.lit(words - 1).alias("step")).groupBy("block")
                             .cogroup(wanted.groupBy("of_block"))
-                            .applyInArrow(_longer, "block long, lang string, ids binary, names array<long>, counts array<long>"), "pair-blocks")
+                            .applyInArrow(_longer, _BLOCK_COLUMNS), "pair-blocks")
     return found, total
 
 

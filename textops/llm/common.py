@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -31,6 +35,39 @@ def restricted(rows: DataFrame, ids: DataFrame, on: str, how: str = "left_semi")
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, on, how).select(*rows.columns)
 
 
+#: Characters of text that are judged at once.
+SLICE = 1 << 20
+
+
+def slices(texts: Sequence[str | None]) -> Iterator[slice]:
+    """Runs of texts with about ``SLICE`` characters each; a longer text has its own."""
+    start, size = 0, 0
+    for at, text in enumerate(texts):
+        size += len(text or "")
+        if size >= SLICE:
+            yield slice(start, at + 1)
+            start, size = at + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))
+
+
+def kept_rows(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is to be kept, with all columns as they are.
+
+    Rows pass through as Arrow data and are judged a slice at a time, so a
+    task holds little more than one batch of rows.
+    """
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].cast(pa.string()).to_pylist()
+            for part in slices(texts):
+                rows = batch.slice(part.start, part.stop - part.start).filter(pa.array(keep(texts[part]), pa.bool_()))
+                if rows.num_rows:
+                    yield rows
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def utf8(text: str) -> bytes:
     """UTF-8 bytes of a text; unpaired surrogates, which UTF-8 lacks, become question marks."""
     return text.encode("utf-8", "replace")

@@ -9,7 +9,7 @@ backpropagation through time on windows of labelled texts.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from textops.llm.common import utf8
+from textops.llm.common import kept_rows, slices, stored, utf8
 from textops.llm.learning import held_out, labelled_sample
 from textops.session import table
 
@@ -30,7 +30,7 @@ STEPS = 500
 BATCH = 256
 #: Share of labelled documents, held out from training, that may score under the limit for a known language.
 BELOW_LIMIT = 0.001
-LETTER = re.compile(r"[^\W\d_]")
+WORD = re.compile(r"[^\W\d_]+")
 PAD = 0
 
 
@@ -163,6 +163,10 @@ class ByteNetwork:
 
     def classify(self, texts: list[str], rows_at_once: int = 4096) -> np.ndarray:
         """Mean language probabilities over all bytes of each text; zeros for an empty text."""
+        found = [self._classify(texts[part], rows_at_once) for part in slices(texts)]
+        return np.concatenate(found) if found else np.zeros((0, len(self.names)))
+
+    def _classify(self, texts: list[str], rows_at_once: int) -> np.ndarray:
         x, owner = windows(texts)
         sums, counts = np.zeros((len(texts), len(self.names))), np.zeros(len(texts))
         for at in range(0, len(x), rows_at_once):
@@ -208,8 +212,9 @@ def identify_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataF
     return _identified(docs, train_language_model(labelled_sample(docs, docs.select("doc_id", "lang"), "lang", sample_docs)))
 
 
-def _has_letters(text: pd.Series) -> np.ndarray:
-    return text.map(lambda t: bool(t) and LETTER.search(t) is not None).to_numpy(bool)
+def _has_letters(texts: Sequence[str | None]) -> np.ndarray:
+    """Whether each text has a letter; numerals like a half or a Roman eight are none."""
+    return np.array([bool(t) and any(any(map(str.isalpha, m[0])) for m in WORD.finditer(t)) for t in texts], bool)
 
 
 def _identified(docs: DataFrame, network: ByteNetwork) -> DataFrame:
@@ -238,13 +243,20 @@ def keep_known_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Dat
     labels = docs.select("doc_id", "lang")
     network = train_language_model(labelled_sample(docs, labels, "lang", sample_docs))
     if not network.names:
-        return docs.filter(F.pandas_udf(lambda text: pd.Series(_has_letters(text)), "boolean")(F.col("text").cast("string")))
+        return kept_rows(docs, _has_letters)
     unseen = labelled_sample(docs, labels, "lang", sample_docs, from_held_out=True)
-    scores = _identified(unseen, network).filter(F.col("lang_pred") != UNKNOWN).select("lang_score").toPandas()["lang_score"]
-    limit = float(np.quantile(scores, BELOW_LIMIT, method="lower")) if len(scores) else 0.0
-    found = _identified(docs, network)
+    scores = (stored(_identified(unseen, network).select("lang_pred", "lang_score"), "language-scores")
+              .filter(F.col("lang_pred") != UNKNOWN).toPandas()["lang_score"])
     # A score depends a little on which texts are computed together.
-    return found.filter((found["lang_pred"] != UNKNOWN) & (found["lang_score"] >= limit - 1e-4)).select(*docs.columns)
+    limit = float(np.quantile(scores, BELOW_LIMIT, method="lower")) - 1e-4 if len(scores) else 0.0
+
+    def known(texts: list[str | None]) -> np.ndarray:
+        keep = _has_letters(texts)
+        if keep.any():
+            keep[keep] = network.classify([t for t, letters in zip(texts, keep, strict=True) if letters]).max(axis=1) >= limit
+        return keep
+
+    return kept_rows(docs, known)
 
 
 def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

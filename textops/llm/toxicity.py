@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from textops.llm.boosting import BoostedTrees, isotonic
-from textops.llm.common import utf8
+from textops.llm.common import kept_rows, utf8
 from textops.llm.learning import held_out, labelled_sample
 from textops.session import table
 
@@ -161,6 +161,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     return docs.withColumn("toxicity", probability(F.col("text").cast("string")))
 
 
+def keep_harmless(docs: DataFrame, labels: DataFrame, limit: float = LIMIT, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+    """Rows of ``docs`` whose toxicity is below ``limit``, with all columns as they are; see ``score_toxicity``."""
+    score = train_toxicity(labelled_sample(docs, labels, "toxic", sample_docs))
+    return kept_rows(docs, lambda texts: score(texts) < limit)
+
+
 def score_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score and decision for every document."""
     scored = score_toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
