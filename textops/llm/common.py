@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -39,16 +39,22 @@ def restricted(rows: DataFrame, ids: DataFrame, on: str, how: str = "left_semi")
 SLICE = 1 << 20
 
 
-def slices(texts: Sequence[str | None]) -> Iterator[slice]:
-    """Runs of texts with about ``SLICE`` characters each; a longer text has its own."""
-    start, size = 0, 0
-    for at, text in enumerate(texts):
+def texts_of(batch: pa.RecordBatch) -> Iterator[str | None]:
+    """The texts of a batch, made into strings one at a time."""
+    return (value.as_py() for value in batch["text"].cast(pa.string()))
+
+
+def slices(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str | None]]]:
+    """Runs of texts with about ``SLICE`` characters each, and the place of their first text."""
+    start, run, size = 0, [], 0
+    for text in texts:
+        run.append(text)
         size += len(text or "")
         if size >= SLICE:
-            yield slice(start, at + 1)
-            start, size = at + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
+            yield start, run
+            start, run, size = start + len(run), [], 0
+    if run:
+        yield start, run
 
 
 def kept_rows(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
@@ -59,9 +65,8 @@ def kept_rows(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -
     """
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].cast(pa.string()).to_pylist()
-            for part in slices(texts):
-                rows = batch.slice(part.start, part.stop - part.start).filter(pa.array(keep(texts[part]), pa.bool_()))
+            for at, texts in slices(texts_of(batch)):
+                rows = batch.slice(at, len(texts)).filter(pa.array(keep(texts), pa.bool_()))
                 if rows.num_rows:
                     yield rows
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from textops.llm.common import restricted, stored
+from textops.llm.common import restricted, stored, texts_of
 from textops.llm.components import connected_components
 from textops.llm.shingles import mixed, shingle_sets
 from textops.session import table
@@ -44,7 +44,15 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
     return int(shingles.sum(dtype=np.uint64).view(np.int64)), int(mixed(shingles).sum(dtype=np.uint64).view(np.int64))
 
 
-def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+_SUMMARY = pa.schema([("document", pa.bool_()), *((name, pa.int64()) for name in ["doc_id", "n", "high", "low"])])
+
+
+def _summary_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[]] * len(_SUMMARY)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _SUMMARY, strict=True)], schema=_SUMMARY)
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's size and digest, then a row per shingle that is widespread in this task."""
     seen, counts, documents = set(), {}, 0
     waiting: list[np.ndarray] = []
@@ -58,19 +66,19 @@ def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         rows = []
-        for doc_id, shingles in zip(batch["doc_id"], shingle_sets(batch["text"]), strict=True):
+        for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(texts_of(batch)), strict=True):
             digest = _digest(shingles)
             rows.append((True, doc_id, len(shingles), *digest))
             if digest not in seen and len(shingles):
                 seen.add(digest)
                 waiting.append(shingles)
         documents += len(rows)
-        yield pd.DataFrame(rows, columns=["document", "doc_id", "n", "high", "low"])
+        yield _summary_rows(rows)
         if waiting:
             count()
     least = max(COMMON_DOCS, documents // COMMON_SHARE)
     common = [(False, None, n, name, 0) for name, n in counts.items() if n >= least]
-    yield pd.DataFrame(common, columns=["document", "doc_id", "n", "high", "low"])
+    yield _summary_rows(common)
 
 
 def _ordered(shingles: np.ndarray, common: np.ndarray, frequency: np.ndarray) -> np.ndarray:
@@ -94,7 +102,7 @@ def region_entries(docs: DataFrame, common: np.ndarray, frequency: np.ndarray, t
         seen = set()
         for batch in batches:
             regions, ids, sizes, places = [], [], [], []
-            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"].to_pylist()), strict=True):
+            for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(texts_of(batch)), strict=True):
                 digest = _digest(shingles)
                 if not len(shingles) or digest in seen or doc_id is None:
                     continue
@@ -207,7 +215,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stored(docs.mapInPandas(_summaries, "document boolean, doc_id long, n long, high long, low long"), "sets")
+    found = stored(docs.mapInArrow(_summaries, "document boolean, doc_id long, n long, high long, low long"), "sets")
     sets = found.filter("document").drop("document")
     common = (found.filter("not document").groupBy("high").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "high").limit(COMMON_SHINGLES).toPandas())

@@ -161,9 +161,9 @@ class ByteNetwork:
                                     / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
         return self
 
-    def classify(self, texts: list[str], rows_at_once: int = 4096) -> np.ndarray:
+    def classify(self, texts: list[str], rows_at_once: int = 2048) -> np.ndarray:
         """Mean language probabilities over all bytes of each text; zeros for an empty text."""
-        found = [self._classify(texts[part], rows_at_once) for part in slices(texts)]
+        found = [self._classify(part, rows_at_once) for _, part in slices(texts)]
         return np.concatenate(found) if found else np.zeros((0, len(self.names)))
 
     def _classify(self, texts: list[str], rows_at_once: int) -> np.ndarray:
