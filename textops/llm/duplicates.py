@@ -58,11 +58,13 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting: list[np.ndarray] = []
 
     def count() -> None:
-        names, n = np.unique(np.concatenate(waiting), return_counts=True)
-        often = n > 1
-        for name, k in zip(names[often].view(np.int64).tolist(), n[often].tolist(), strict=True):
-            counts[name] = counts.get(name, 0) + k
+        # Sorted in place, as nearly all shingles of a batch stand in one document only.
+        every = np.concatenate(waiting)
         waiting.clear()
+        every.sort()
+        names, more = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+        for name, k in zip(names.view(np.int64).tolist(), more.tolist(), strict=True):
+            counts[name] = counts.get(name, 0) + k + 1
 
     for batch in batches:
         rows = []
