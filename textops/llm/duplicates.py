@@ -174,10 +174,12 @@ def _sketches(docs: DataFrame, members: DataFrame) -> DataFrame:
     """
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(shingle_sets(batch["text"]))
-            counts = (np.bincount((s % SKETCH_PARTS).astype(np.int64), minlength=SKETCH_PARTS) for s in found)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in found],
-                                "sketch": [np.minimum(c, 255).astype(np.uint8).tobytes() for c in counts]})
+            sizes, parts = [], []
+            for shingles in shingle_sets(batch["text"]):
+                counts = np.bincount((shingles % SKETCH_PARTS).astype(np.int64), minlength=SKETCH_PARTS)
+                sizes.append(len(shingles))
+                parts.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "sketch": parts})
 
     ids = stored(members.select("doc_id").distinct(), "member-ids")
     return stored(restricted(docs, ids, "doc_id").mapInPandas(sketches, "doc_id long, n long, sketch binary"), "sketches")
