@@ -71,3 +71,13 @@ def test_times_are_utc_in_every_session(spark):
         assert seen() == here
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_repeated_keys_are_accepted(spark):
+    good = '"ts": "2026-10-01T01:56:08", "level": "INFO", "logger": "api"'
+    lines = ['{%s, "message": "m", "k": 1, "k": 2}' % good, '{%s, "message": "old", "message": "m"}' % good,
+             '{%s, "message": "m", "o": {"k": 1, "k": [2]}}' % good, "{'ts': 'single quotes'}", '[{"k": 1, "k": 2}]']
+    events, quarantine = parse_log_lines(spark.createDataFrame([("a.log", i, x) for i, x in enumerate(lines)],
+                                                               "file string, line_no long, line string"))
+    assert sorted((r["line_no"], r["message"]) for r in events.collect()) == [(0, "m"), (1, "m"), (2, "m")]
+    assert {r["line_no"]: r["reason"] for r in quarantine.collect()} == {3: "invalid_json", 4: "not_an_object"}

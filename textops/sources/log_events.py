@@ -1,8 +1,8 @@
 """Service log lines <-> typed log events.
 
-Parsing uses Spark's VARIANT type: ``try_parse_json`` rejects malformed
-JSON, ``schema_of_variant`` tells a JSON string from a number or an object,
-and ``variant_get`` decodes escapes.  Lines that are not events go to a
+Parsing reads the known fields as Spark's VARIANT type: ``schema_of_variant``
+tells a JSON string from a number or an object, and ``variant_get`` decodes
+escapes.  Other fields are skipped, whatever they hold and however often.  Lines that are not events go to a
 quarantine with a reason instead of failing the job.
 """
 
@@ -20,9 +20,17 @@ REQUIRED_FIELDS = ("ts", "level", "logger", "message")
 TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
 
 
-def _field_type(v: Column, name: str) -> Column:
-    """JSON type name of a top-level field ('STRING', 'BIGINT', ...), null when absent."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+#: Strict JSON; of a repeated key the last value counts.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_bad"}
+
+
+def _field_type(name: str) -> Column:
+    """JSON type name of a parsed field ('STRING', 'BIGINT', ...), null when absent."""
+    return F.schema_of_variant(F.col(f"_v.{name}"))
+
+
+def _text(name: str) -> Column:
+    return F.variant_get(F.col(f"_v.{name}"), "$", "string")
 
 
 def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,31 +42,32 @@ def parse_log_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     distinct = lines.dropDuplicates(["file", "line_no"])
     # A parser stops at the end of the first value; text behind it shows once the line stands inside another value.
-    alone = [F.try_parse_json(F.concat(F.lit(a), F.col("line"), F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"v":', "}"))]
-    v = F.when(alone[0] & alone[1], F.try_parse_json(F.col("line")))
-    staged = distinct.withColumn("_v", v)
-    vcol = F.col("_v")
-    is_object = F.schema_of_variant(vcol).startswith("OBJECT")
+    alone = [F.from_json(F.concat(F.lit(a), F.col("line"), F.lit(b)), f"v {kind}, _bad string", JSON_OPTIONS)["_bad"].isNull()
+             for a, b, kind in (('{"v":', "}", "string"), ('{"v":[', "]}", "array<string>"))]
+    is_object = F.col("line").rlike(r"^\s*\{")
+    fields = ", ".join(f"{name} variant" for name in (*REQUIRED_FIELDS, "exc"))
+    # The object is read only as one column, so that the checks below share one parse.
+    staged = (distinct.withColumn("_json", alone[0] & alone[1])
+              .withColumn("_v", F.when(F.col("_json") & is_object, F.from_json("line", fields, JSON_OPTIONS))))
     fields_ok = None
     for name in REQUIRED_FIELDS:
-        ok = F.coalesce(_field_type(vcol, name) == F.lit("STRING"), F.lit(False))
+        ok = F.coalesce(_field_type(name) == F.lit("STRING"), F.lit(False))
         fields_ok = ok if fields_ok is None else fields_ok & ok
-    ts_raw = F.variant_get(vcol, "$.ts", "string")
+    ts_raw = _text("ts")
     ts = F.try_to_timestamp(F.concat(F.regexp_replace(ts_raw, "Z$", ""), F.lit("Z")),
                             F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSSSS][.SSSS][.SSS][.SS][.S]XXX"))
     reason = (F.when(F.col("line").isNull() | (F.trim(F.col("line")) == ""), F.lit("empty"))
-              .when(vcol.isNull(), F.lit("invalid_json"))
+              .when(~F.col("_json"), F.lit("invalid_json"))
               .when(~is_object, F.lit("not_an_object"))
               .when(~fields_ok, F.lit("missing_or_non_string_field"))
               .when(~ts_raw.rlike(TS_PATTERN) | ts.isNull(), F.lit("bad_timestamp")))
     checked = staged.withColumn("reason", reason)
-    exc_type = _field_type(vcol, "exc")
-    exc = F.when(exc_type == F.lit("STRING"), F.variant_get(vcol, "$.exc", "string"))
+    exc = F.when(_field_type("exc") == F.lit("STRING"), _text("exc"))
     events = (checked.where(F.col("reason").isNull())
               .select("file", "line_no", ts.alias("ts"),
-                      F.upper(F.variant_get(vcol, "$.level", "string")).alias("level"),
-                      F.variant_get(vcol, "$.logger", "string").alias("logger"),
-                      F.variant_get(vcol, "$.message", "string").alias("message"),
+                      F.upper(_text("level")).alias("level"),
+                      _text("logger").alias("logger"),
+                      _text("message").alias("message"),
                       exc.alias("exc")))
     quarantine = checked.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
     return events, quarantine
