@@ -1,12 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from textops.operators import cleaning
 from textops.operators import monitoring as MO
 from textops.operators import scoring as SC
 from textops.sources.text_files import ingest_labeled_text
-from textops.streaming import jobs
+from textops.streaming import jobs, monitors
 
 T0 = dt.datetime(2026, 10, 1, 8, 0, 0)
 
@@ -58,35 +59,36 @@ def _log(spark):
     return chunked.unionByName(copies.withColumn("_chunk", F.lit(3))), df
 
 
-def test_stream_monitor_equals_batch_snapshot(spark, scratch, tables):
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_monitors_equal_batch_for_any_order_batch_size_and_restart(spark, scratch, tables, files_per_batch):
     stream_df, batch_df = _log(spark)
     rules = spark.read.parquet(f"{tables}/sf0.001/alert_rules.parquet")
-    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    _append_chunks(stream_df, landing, [0, 1])
-    jobs.stream_monitor(spark, landing, rules, out, ckpt)
-    _append_chunks(stream_df, landing, [2, 3])
-    jobs.stream_monitor(spark, landing, rules, out, ckpt)
-    got = sorted(map(tuple, jobs.latest_snapshots(spark, out).select("site", *MO.SNAPSHOT_COLUMNS).collect()))
-    want = sorted(map(tuple, MO.service_snapshot(batch_df).select("site", *MO.SNAPSHOT_COLUMNS).collect()))
-    assert got == want
-    alerts = spark.read.parquet(f"{out}/alerts")
+    landing, snaps, rates = f"{scratch}/in", f"{scratch}/snapshots", f"{scratch}/rates"
+    for chunks in ([2, 0], [3, 1]):  # the oldest events come after newer ones, and after the restart
+        _append_chunks(stream_df, landing, chunks)
+        monitors.stream_monitor(spark, landing, rules, snaps, f"{scratch}/c1", files_per_batch)
+        monitors.stream_windowed_rates(spark, landing, rates, f"{scratch}/c2", max_files_per_trigger=files_per_batch,
+                                       input_ended=chunks == [3, 1])
+    got = sorted(map(tuple, monitors.latest_snapshots(spark, snaps).collect()))
+    assert got == sorted(map(tuple, MO.service_snapshot(batch_df).collect()))
+    got = sorted(map(tuple, monitors.latest_rates(spark, rates).collect()))
+    assert got == sorted(map(tuple, MO.windowed_rates(batch_df).collect()))
+    alerts = spark.read.parquet(f"{snaps}/alerts")
     assert set(alerts.columns) >= {"site", "rule", "metric", "value", "threshold", "severity", "batch_id"}
 
 
-def test_stream_windowed_rates_equals_batch(spark, scratch):
-    stream_df, batch_df = _log(spark)
-    landing, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    _append_chunks(stream_df, landing, [0, 1, 2, 3])
-    jobs.stream_windowed_rates(spark, landing, out, ckpt)
-    got = spark.read.parquet(out).drop("minutes")
-    want = MO.windowed_rates(batch_df)
-    # Windows still open when the input ends stay withheld by the watermark.
-    cols = ["site", "window_minutes", "window_start", "requests", "errors"]
-    got_rows = set(map(tuple, got.select(*cols).collect()))
-    want_rows = set(map(tuple, want.select(*cols).collect()))
-    assert got_rows <= want_rows
-    horizon = batch_df.agg(F.max("ts")).first()[0] - dt.timedelta(hours=3, minutes=5)
-    assert {r for r in want_rows if r[2] < horizon} <= got_rows
+def test_windows_are_written_when_they_close_and_again_only_when_corrected(spark, scratch):
+    def event(i, minute):
+        return (i, "s", T0 + dt.timedelta(minutes=minute), 1.0, False, None, None, "m1")
+
+    landing, out = f"{scratch}/in", f"{scratch}/out"
+    batches = [[event(1, 0)], [event(2, 181)], [event(3, 182)], [event(1, 0)], [event(4, 0), event(5, 183)]]
+    for rows in batches:
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    monitors.stream_windowed_rates(spark, landing, out, f"{scratch}/c", sizes_minutes=[1])  # one file a batch
+    written = spark.read.parquet(f"{out}/closed").select("batch_id", "window_start", "requests").collect()
+    # 181 minutes are exactly three hours after the window's end, which is not more than three.
+    assert sorted(map(tuple, written)) == [(2, T0, 1), (4, T0, 2)]
 
 
 def test_stream_analyze_equals_batch(spark, scratch, tables):

@@ -75,31 +75,41 @@ def dedup_events(log: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     return log.select(*keep).distinct() if cols is not None else log.dropDuplicates(["event_id"])
 
 
-def request_counters(log: DataFrame, key: str = "site") -> DataFrame:
-    """Lifetime requests, errors, error rate (4 places) and event-time uptime."""
-    events = dedup_events(log, [key, "ts", "error"])
-    agg = events.groupBy(key).agg(
+def count_requests(events: DataFrame, key: str = "site") -> DataFrame:
+    """Requests, errors and first and last time per key; counts of separate events add up."""
+    return events.groupBy(key).agg(
         F.count(F.lit(1)).alias("requests_total"),
         F.count_if(F.col("error")).alias("requests_errors"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-    return agg.select(
+
+
+def _with_ratios(counts: DataFrame, key: str) -> DataFrame:
+    return counts.select(
         key, F.col("requests_total").cast("bigint"), F.col("requests_errors").cast("bigint"),
         error_rate_column(F.col("requests_errors"), F.col("requests_total")).alias("error_rate"),
         "first_ts", "last_ts",
         uptime_column(F.col("first_ts"), F.col("last_ts")).alias("uptime_s"))
 
 
-def recent_buffers(log: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def request_counters(log: DataFrame, key: str = "site") -> DataFrame:
+    """Lifetime requests, errors, error rate (4 places) and event-time uptime."""
+    return _with_ratios(count_requests(dedup_events(log, [key, "ts", "error"]), key), key)
+
+
+def recent_buffers(log: DataFrame, group_cols: Sequence[str], kinds: Sequence[str] = ("lat", "conf", "label")) -> DataFrame:
     """Per group and kind ('lat', 'conf', 'label'): the newest n events by
-    (ts, event_id) as ``buf array<struct<ts, event_id, num, str>>``, copies removed."""
-    parts = []
+    (ts, event_id) as ``buf array<struct<ts, event_id, num, str>>``, copies removed.
+
+    The log is read once: each event yields an entry for every buffer it belongs to.
+    """
+    entries = []
     for kind, cond, value, _ in BUFFERS:
-        sub = log if cond is None else log.where(F.col(cond).isNotNull())
-        num = F.col(value).cast("double") if value != "label" else F.lit(None).cast("double")
-        txt = F.col(value) if value == "label" else F.lit(None).cast("string")
-        parts.append(sub.select(*group_cols, F.lit(kind).alias("kind"), "ts", "event_id",
-                                num.alias("num"), txt.alias("str")))
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+        if kind in kinds:
+            num = F.col(value).cast("double") if value != "label" else F.lit(None).cast("double")
+            txt = F.col(value) if value == "label" else F.lit(None).cast("string")
+            entries.append(F.struct(F.lit(kind).alias("kind"), num.alias("num"), txt.alias("str"),
+                                    (F.lit(True) if cond is None else F.col(cond).isNotNull()).alias("_in")))
+    stacked = log.select(*group_cols, "ts", "event_id", F.inline(F.array(*entries))).where("_in").drop("_in")
     newest = Window.partitionBy(*group_cols, "kind").orderBy(F.col("ts").desc(), F.col("event_id").desc())
     limited = (stacked.withColumn("_r", F.dense_rank().over(newest))
                .where(F.col("_r") <= max(n for *_, n in BUFFERS)))
@@ -109,6 +119,11 @@ def recent_buffers(log: DataFrame, group_cols: Sequence[str]) -> DataFrame:
             .agg(F.array_distinct(F.collect_list(F.struct("ts", "event_id", "num", "str"))).alias("buf")))
 
 
+def newest_of_kind(buf: str, kind: str) -> Column:
+    """A buffer cut to the number of events that its kind keeps."""
+    return F.when(F.col(kind) == "lat", _newest(F.col(buf), N_LATENCY)).otherwise(_newest(F.col(buf), N_CONFIDENCE))
+
+
 def _newest(buf: Column, n: int) -> Column:
     """The n newest entries of a buffer (entries are (ts, event_id, ...) structs)."""
     ordered = F.reverse(F.array_sort(buf))
@@ -181,7 +196,7 @@ def recent_metrics(log: DataFrame, key: str = "site") -> DataFrame:
 
 
 def latency_percentiles(log: DataFrame, key: str = "site") -> DataFrame:
-    m = recent_metrics(log, key)
+    m = buffer_metrics(recent_buffers(log, [key], ["lat"]), [key])
     return m.select(key, F.col("lat_samples").alias("samples"), "p50_ms", "p95_ms")
 
 
@@ -198,9 +213,14 @@ def output_drift(log: DataFrame, key: str = "site") -> DataFrame:
 
 def service_snapshot(log: DataFrame, key: str = "site") -> DataFrame:
     """Counters, latency percentiles, mean confidence and drift per key."""
-    counters = request_counters(log, key)
-    recent = recent_metrics(log, key)
-    return counters.join(recent, key, "left").select(key, *SNAPSHOT_COLUMNS)
+    counts = count_requests(dedup_events(log, [key, "ts", "error"]), key)
+    return snapshot_of(counts, recent_buffers(log, [key]), key)
+
+
+def snapshot_of(counts: DataFrame, buffers: DataFrame, key: str = "site") -> DataFrame:
+    """The snapshot of each key in ``counts``, from its counts and its newest events."""
+    return (_with_ratios(counts, key).join(buffer_metrics(buffers, [key]), key, "left")
+            .select(key, *SNAPSHOT_COLUMNS))
 
 
 def metrics_timeseries(log: DataFrame, key: str = "site") -> DataFrame:
@@ -249,21 +269,30 @@ def metrics_timeseries(log: DataFrame, key: str = "site") -> DataFrame:
                          *latency_columns("_s")[1:], *confidence_columns("_c")[1:], *drift_columns("_l"))
 
 
-def windowed_rates(log: DataFrame, key: str = "site", sizes_minutes: Sequence[int] = (1, 5)) -> DataFrame:
-    """Requests, errors, requests per second and error ratio per key and
-    epoch-aligned tumbling window, for each window size, in one aggregation."""
-    events = dedup_events(log, [key, "ts", "error"])
+def count_windows(events: DataFrame, key: str = "site", sizes_minutes: Sequence[int] = (1, 5)) -> DataFrame:
+    """Requests, errors and newest time per key and epoch-aligned tumbling
+    window, for each window size, in one aggregation."""
     sizes = F.array(*[F.lit(m) for m in sizes_minutes])
     exploded = events.select(key, "ts", "error", F.explode(sizes).alias("window_minutes"))
     step = F.col("window_minutes").cast("bigint") * F.lit(60_000_000)
     start = F.timestamp_micros(F.floor(F.unix_micros("ts") / step).cast("bigint") * step)
-    agg = (exploded.withColumn("window_start", start)
-           .groupBy(key, "window_minutes", "window_start")
-           .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("error")).alias("errors")))
-    return agg.select(key, F.col("window_minutes").cast("int"), "window_start",
-                      F.col("requests").cast("bigint"), F.col("errors").cast("bigint"),
-                      (F.col("requests") / (F.lit(60.0) * F.col("window_minutes"))).alias("rps"),
-                      (F.col("errors") / F.col("requests")).alias("error_ratio"))
+    return (exploded.withColumn("window_start", start)
+            .groupBy(key, "window_minutes", "window_start")
+            .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("error")).alias("errors"),
+                 F.max("ts").alias("last_ts")))
+
+
+def window_rates(counts: DataFrame, key: str = "site") -> DataFrame:
+    """Requests per second and error ratio of counted windows."""
+    return counts.select(key, F.col("window_minutes").cast("int"), "window_start",
+                         F.col("requests").cast("bigint"), F.col("errors").cast("bigint"),
+                         (F.col("requests") / (F.lit(60.0) * F.col("window_minutes"))).alias("rps"),
+                         (F.col("errors") / F.col("requests")).alias("error_ratio"))
+
+
+def windowed_rates(log: DataFrame, key: str = "site", sizes_minutes: Sequence[int] = (1, 5)) -> DataFrame:
+    """Requests, errors, requests per second and error ratio per key, window size and window."""
+    return window_rates(count_windows(dedup_events(log, [key, "ts", "error"]), key, sizes_minutes), key)
 
 
 def approx_latency_quantiles(log: DataFrame, key: str = "site", accuracy: int = 10_000) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Streaming jobs: cleaning arriving text files, scoring arriving requests,
-parsing arriving log lines, windowed request rates and the per-site monitor.
+"""Streaming jobs: cleaning arriving text files, scoring arriving requests and
+parsing arriving log lines.
 
 All jobs run with an ``availableNow`` trigger by default (drain what has
 arrived, then stop), and pick up where they stopped on the next run from
@@ -9,20 +9,15 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as Tp
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from textops.operators import monitoring as MO
 from textops.operators import scoring as SC
 from textops.operators.cleaning import clean_rows
 from textops.sources.log_events import parse_log_lines
 from textops.sources.text_files import ingest_labeled_text
-from textops.streaming.common import batch_path, file_stream, run_available
+from textops.streaming.common import batch_path, file_stream, run_available, triggered
 
 TEXT_FILE_SCHEMA = Tp.StructType([
     Tp.StructField("path", Tp.StringType()), Tp.StructField("content", Tp.BinaryType()),
@@ -34,15 +29,6 @@ REQUEST_SCHEMA = Tp.StructType([
 LOG_LINE_SCHEMA = Tp.StructType([
     Tp.StructField("file", Tp.StringType()), Tp.StructField("line_no", Tp.LongType()),
     Tp.StructField("line", Tp.StringType())])
-REQUEST_LOG_SCHEMA = Tp.StructType([
-    Tp.StructField("event_id", Tp.LongType()), Tp.StructField("site", Tp.StringType()),
-    Tp.StructField("ts", Tp.TimestampType()), Tp.StructField("latency_ms", Tp.DoubleType()),
-    Tp.StructField("error", Tp.BooleanType()), Tp.StructField("label", Tp.StringType()),
-    Tp.StructField("confidence", Tp.DoubleType()), Tp.StructField("model", Tp.StringType())])
-
-
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
 # Cleaning arriving text files -----------------------------------------------
@@ -60,7 +46,7 @@ def stream_clean_files(spark: SparkSession, source_dir: str, out_dir: str, check
     cleaned = clean_rows(raw)
     writer = (cleaned.writeStream.format("parquet").option("path", out_dir)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    run_available(_trigger(writer, available_now).start())
+    run_available(triggered(writer, available_now).start())
     return spark.read.parquet(out_dir).count()
 
 
@@ -92,7 +78,7 @@ def stream_analyze_requests(spark: SparkSession, source_dir: str, weights: DataF
         checked.unpersist()
 
     writer = fresh.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    run_available(_trigger(writer, available_now).start())
+    run_available(triggered(writer, available_now).start())
 
 
 # Parsing arriving log lines -------------------------------------------------
@@ -115,175 +101,4 @@ def stream_log_events(spark: SparkSession, source_dir: str, out_dir: str, checkp
         batch.unpersist()
 
     writer = fresh.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    run_available(_trigger(writer, available_now).start())
-
-
-# Windowed request rates ------------------------------------------------------
-
-def stream_windowed_rates(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                          lateness: str = "3 hours", sizes_minutes=(1, 5),
-                          max_files_per_trigger: int = 1, available_now: bool = True) -> None:
-    """Requests and errors per site in tumbling event-time windows.
-
-    Rows more than ``lateness`` behind the largest event time seen are
-    dropped; a window is emitted once, when the watermark passes its end.
-    Copies are removed within the watermark (state stays bounded).  One
-    streaming query per window size, each with its own checkpoint.
-    """
-    started = []
-    for minutes in sizes_minutes:
-        events = (file_stream(spark, source_dir, REQUEST_LOG_SCHEMA, max_files_per_trigger)
-                  .withWatermark("ts", lateness)
-                  .dropDuplicatesWithinWatermark(["event_id"]))
-        agg = (events.groupBy("site", F.window("ts", f"{minutes} minutes").alias("w"))
-               .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("error")).alias("errors")))
-        out = agg.select("site", F.lit(minutes).cast("int").alias("window_minutes"),
-                         F.col("w.start").alias("window_start"), F.col("requests").cast("bigint"),
-                         F.col("errors").cast("bigint"),
-                         (F.col("requests") / F.lit(60.0 * minutes)).alias("rps"),
-                         (F.col("errors") / F.col("requests")).alias("error_ratio"))
-        writer = (out.writeStream.format("parquet").outputMode("append")
-                  .option("path", f"{out_dir}/minutes={minutes}")
-                  .option("checkpointLocation", f"{checkpoint}/minutes={minutes}"))
-        started.append(_trigger(writer, available_now).start())
-    for query in started:
-        run_available(query)
-
-
-# Per-site monitor --------------------------------------------------------------
-
-MONITOR_STATE = Tp.StructType([
-    Tp.StructField("total", Tp.LongType()), Tp.StructField("errors", Tp.LongType()),
-    Tp.StructField("first_ts", Tp.TimestampType()), Tp.StructField("last_ts", Tp.TimestampType()),
-    Tp.StructField("seq", Tp.LongType()),
-    Tp.StructField("lat", Tp.ArrayType(Tp.StructType([
-        Tp.StructField("ts", Tp.TimestampType()), Tp.StructField("event_id", Tp.LongType()),
-        Tp.StructField("v", Tp.DoubleType())]))),
-    Tp.StructField("conf", Tp.ArrayType(Tp.StructType([
-        Tp.StructField("ts", Tp.TimestampType()), Tp.StructField("event_id", Tp.LongType()),
-        Tp.StructField("v", Tp.DoubleType())]))),
-    Tp.StructField("lab", Tp.ArrayType(Tp.StructType([
-        Tp.StructField("ts", Tp.TimestampType()), Tp.StructField("event_id", Tp.LongType()),
-        Tp.StructField("s", Tp.StringType())]))),
-])
-MONITOR_OUTPUT = ("site string, seq long, requests_total long, requests_errors long, error_rate double, "
-                  "uptime_s double, p50_ms double, p95_ms double, avg_confidence double, "
-                  "drift_status string, positive_rate double, drift_score double, drift_samples long")
-
-
-def _ratio_rounded(num: int, den: int, digits: int) -> float:
-    """num / den rounded half up, in integers (as the batch monitors do)."""
-    scale = 10 ** digits
-    return ((2 * num * scale + den) // (2 * den)) / scale
-
-
-def _round_half_up(x: float, digits: int) -> float:
-    from decimal import ROUND_HALF_UP, Decimal
-    return float(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
-
-
-def _newest(entries: list, n: int) -> list:
-    entries.sort(key=lambda e: (e[0], e[1]))
-    return entries[-n:]
-
-
-def _snapshot(site: str, st: dict) -> dict:
-    total, errors = st["total"], st["errors"]
-    lat = sorted(e[2] for e in st["lat"])
-    m = len(lat)
-    conf = [e[2] for e in st["conf"]]
-    labels = [e[2] for e in st["lab"]]
-    n = len(labels)
-    if n < MO.DRIFT_MIN_SAMPLES:
-        status, rate, score = "insufficient data", 0.0, 0.0
-    else:
-        pos = sum(1 for x in labels if x == MO.POSITIVE_LABEL)
-        status = "drift" if abs(pos / n - 0.5) > MO.DRIFT_THRESHOLD else "normal"
-        rate, score = _ratio_rounded(pos, n, 3), _ratio_rounded(abs(2 * pos - n), 2 * n, 3)
-    first, last = st["first_ts"], st["last_ts"]
-    span_us = (pd.Timestamp(last) - pd.Timestamp(first)) // pd.Timedelta(microseconds=1) if first is not None else 0
-    units = sum(int(_round_half_up(c * MO.CONFIDENCE_UNITS, 0)) for c in conf)
-    return {"site": site, "seq": st["seq"], "requests_total": total, "requests_errors": errors,
-            "error_rate": _ratio_rounded(errors, max(total, 1), 4),
-            "uptime_s": _ratio_rounded(int(span_us), 1_000_000, 1),
-            "p50_ms": _round_half_up(lat[m // 2], 2) if m else 0.0,
-            "p95_ms": _round_half_up(lat[int(m * 0.95)], 2) if m else 0.0,
-            "avg_confidence": _ratio_rounded(units, len(conf) * MO.CONFIDENCE_UNITS, 3) if conf else 0.0,
-            "drift_status": status, "positive_rate": rate, "drift_score": score, "drift_samples": n}
-
-
-def _update_site(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a batch of new events into one site's counters and bounded buffers."""
-    site = key[0]
-    if state.exists:
-        (total, errors, first_ts, last_ts, seq, lat, conf, lab) = state.get
-        st = {"total": total, "errors": errors, "first_ts": first_ts, "last_ts": last_ts, "seq": seq,
-              "lat": [tuple(x) for x in lat], "conf": [tuple(x) for x in conf], "lab": [tuple(x) for x in lab]}
-    else:
-        st = {"total": 0, "errors": 0, "first_ts": None, "last_ts": None, "seq": 0,
-              "lat": [], "conf": [], "lab": []}
-    for pdf in batches:
-        st["total"] += len(pdf)
-        st["errors"] += int(pdf["error"].fillna(False).astype(bool).sum())
-        lo, hi = pdf["ts"].min(), pdf["ts"].max()
-        st["first_ts"] = lo if st["first_ts"] is None else min(pd.Timestamp(st["first_ts"]), pd.Timestamp(lo))
-        st["last_ts"] = hi if st["last_ts"] is None else max(pd.Timestamp(st["last_ts"]), pd.Timestamp(hi))
-        # Only each buffer's newest n rows of the batch can enter it: cut the
-        # batch down with a vectorised sort before touching rows in Python.
-        ordered = pdf.sort_values(["ts", "event_id"])
-
-        def entries(frame: pd.DataFrame, col: str, n: int, cast) -> list:
-            tail = frame.tail(n)
-            return [(pd.Timestamp(t), int(i), cast(v)) for t, i, v in zip(tail["ts"], tail["event_id"], tail[col])]
-
-        st["lat"] = _newest(st["lat"] + entries(ordered, "latency_ms", MO.N_LATENCY, float), MO.N_LATENCY)
-        conf = ordered[ordered["confidence"].notna()]
-        st["conf"] = _newest(st["conf"] + entries(conf, "confidence", MO.N_CONFIDENCE, float), MO.N_CONFIDENCE)
-        lab = ordered[ordered["label"].notna()]
-        st["lab"] = _newest(st["lab"] + entries(lab, "label", MO.N_LABEL, str), MO.N_LABEL)
-    st["seq"] += 1
-    st["first_ts"] = pd.Timestamp(st["first_ts"]).to_pydatetime()
-    st["last_ts"] = pd.Timestamp(st["last_ts"]).to_pydatetime()
-    state.update((st["total"], st["errors"], st["first_ts"], st["last_ts"], st["seq"],
-                  [(pd.Timestamp(t).to_pydatetime(), i, v) for t, i, v in st["lat"]],
-                  [(pd.Timestamp(t).to_pydatetime(), i, v) for t, i, v in st["conf"]],
-                  [(pd.Timestamp(t).to_pydatetime(), i, v) for t, i, v in st["lab"]]))
-    yield pd.DataFrame([_snapshot(site, st)])
-
-
-def stream_monitor(spark: SparkSession, source_dir: str, rules: DataFrame, out_dir: str, checkpoint: str,
-                   max_files_per_trigger: int = 1, available_now: bool = True) -> None:
-    """Keep per-site monitor state over the arriving request log.
-
-    Copies are removed by event id whatever their delay, so a row arriving
-    any time later still takes its event-time place; that deduplication
-    state is keyed by event id (spread over all tasks, kept in RocksDB on
-    disk).  Each site's own state is its counters plus the newest 200
-    latencies, 100 confidences and 100 labels by (ts, event_id).  After each
-    batch the changed sites' snapshots and their fired alerts are written
-    under the batch id.
-    """
-    rules = rules.persist()
-    events = (file_stream(spark, source_dir, REQUEST_LOG_SCHEMA, max_files_per_trigger)
-              .dropDuplicates(["event_id"]))
-    snapshots = events.groupBy("site").applyInPandasWithState(
-        _update_site, MONITOR_OUTPUT, MONITOR_STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(batch_path(f"{out_dir}/snapshots", batch_id))
-        (MO.evaluate_alerts(batch, rules, "site")
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(batch_path(f"{out_dir}/alerts", batch_id)))
-        batch.unpersist()
-
-    writer = snapshots.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    run_available(_trigger(writer, available_now).start())
-
-
-def latest_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The last emitted snapshot of each site."""
-    snaps = spark.read.parquet(f"{out_dir}/snapshots")
-    return (snaps.groupBy("site").agg(F.max_by(F.struct(*[c for c in snaps.columns if c not in ("site", "batch_id")]),
-                                               F.col("seq")).alias("s"))
-            .select("site", *[F.col("s." + c).alias(c) for c in MO.SNAPSHOT_COLUMNS]))
+    run_available(triggered(writer, available_now).start())
