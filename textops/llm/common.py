@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -57,6 +58,18 @@ def slices(texts: Iterable[str | None]) -> Iterator[tuple[int, list[str | None]]
         yield start, run
 
 
+def free_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on from task to task, and otherwise keep what their
+    largest batch took while other stages need the executor's memory.
+    """
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def kept_rows(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -> DataFrame:
     """The rows of ``docs`` whose ``text`` is to be kept, with all columns as they are.
 
@@ -69,6 +82,7 @@ def kept_rows(docs: DataFrame, keep: Callable[[list[str | None]], np.ndarray]) -
                 rows = batch.slice(at, len(texts)).filter(pa.array(keep(texts), pa.bool_()))
                 if rows.num_rows:
                     yield rows
+            free_memory()
 
     return docs.mapInArrow(kept, docs.schema)
 

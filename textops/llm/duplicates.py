@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from textops.llm.common import restricted, stored, texts_of
+from textops.llm.common import free_memory, restricted, stored, texts_of
 from textops.llm.components import connected_components
 from textops.llm.shingles import mixed, shingle_sets
 from textops.session import table
@@ -78,6 +78,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _summary_rows(rows)
         if waiting:
             count()
+        free_memory()
     least = max(COMMON_DOCS, documents // COMMON_SHARE)
     common = [(False, None, n, name, 0) for name, n in counts.items() if n >= least]
     yield _summary_rows(common)
@@ -119,6 +120,8 @@ def region_entries(docs: DataFrame, common: np.ndarray, frequency: np.ndarray, t
                 yield pa.RecordBatch.from_pydict({
                     "region": np.concatenate(regions).view(np.int64), "doc_id": np.concatenate(ids),
                     "n": np.concatenate(sizes), "place": np.concatenate(places)})
+            regions, ids, sizes, places = [], [], [], []
+            free_memory()
 
     return docs.select("doc_id", "text").mapInArrow(entries, "region long, doc_id long, n int, place int")
 
@@ -180,6 +183,7 @@ def _sketches(docs: DataFrame, members: DataFrame) -> DataFrame:
                 sizes.append(len(shingles))
                 parts.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "sketch": parts})
+            free_memory()
 
     ids = stored(members.select("doc_id").distinct(), "member-ids")
     return stored(restricted(docs, ids, "doc_id").mapInPandas(sketches, "doc_id long, n long, sketch binary"), "sketches")
@@ -190,6 +194,7 @@ def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [s.tobytes() for s in shingle_sets(batch["text"])]})
+            free_memory()
 
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
     return stored(restricted(docs, ids, "doc_id").mapInPandas(sets, "doc_id long, shingles binary"), "compared-sets")
