@@ -1,6 +1,7 @@
 """Corpus operators on small made-up documents, against brute force and exact round trips."""
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -130,6 +131,28 @@ def test_title_and_lead_around_the_body_stay():
     assert "real story" in _text(elsewhere, other=page.format(body))
 
 
+def test_text_beside_the_body_stays():
+    # Made-up pages: the container with most text is only a part of the article.
+    body = "<div class=body><p>" + "long text " * 90 + "</p></div>"
+    links = "<div class=latest><h3>Latest</h3><ul><li><a href=a>one story</a><li><a href=b>other story</a></ul></div>"
+    page = "<body><nav>menu</nav><div class=ad>Buy</div>{}" + links + "<div class=box>Try our app</div><footer>f</footer></body>"
+    for beside in ("<div class=rest><p>" + "second part " * 25 + "</p></div>", "<table><tr><td>second part</td></tr></table>",
+                   "<ul><li>second part</li></ul>"):
+        for wrapper in ("<div class=page>{}</div>", "<article>{}</article>", "<main>{}</main>", "{}"):
+            found = _text(page.format(wrapper.format("<h1>Title</h1><div class=lead>lead</div>" + body + beside)))
+            assert found.startswith("Title\nlead\nlong") and "\nsecond part" in found, (beside, wrapper)
+            assert not any(x in found for x in ("menu", "Buy", "app", "story", "Latest")), (beside, wrapper)
+    assert _text(page.format(f"<main><h1>Title</h1><article>{body}</article></main>")).startswith("Title\nlong")
+
+
+def test_deeply_nested_page():
+    # A made-up page of elements that nothing closes.
+    tracemalloc.start()
+    assert _text("<div class=some-long-name>" * 16_000 + "<p>text", n=1) == "text"
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+
+
 def test_wrappers_named_after_their_parts_stay():
     # Made-up pages.
     text = "<h1>Title</h1><p>" + "long text " * 40 + "</p>"

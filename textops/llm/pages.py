@@ -3,15 +3,16 @@
 Pages of one site share a template, so they are judged together.  Each page
 votes for the container that holds most of its running text, named by its
 path of tags and classes with numbers removed.  Spark adds up the votes per
-host, and a second pass takes every page's text from its host's winning path,
-with the title and lead that stand around it.  A page that lacks this path, or
-has much of its text elsewhere, uses its own best container.
+host, and a second pass takes every page's text from its host's winning path
+and from all that stands around it and is not marked as something else.  A page
+that lacks this path, or has much of its text elsewhere, uses its own best container.
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 from itertools import accumulate
 
@@ -51,6 +52,8 @@ STATES = frozenset("has is no with without".split())
 ARTICLE_WORDS = frozenset("article content entry post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+#: Elements whose own text is part of an article wherever they stand.
+FLOWING = PARAGRAPHS | frozenset("caption td th".split())
 #: A start tag closes an open element of these kinds right above it.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -84,6 +87,12 @@ def _element(tag: str, attributes: str) -> tuple[str, bool]:
     return (f"{tag}.{name}" if name else tag), dropped and tag not in ("html", "body", "article", "main")
 
 
+@lru_cache(maxsize=65_536)
+def _path(above: str, name: str) -> str:
+    """Digest of an element's path, so that deep elements need no more memory than others."""
+    return blake2b(f"{above}/{name}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 class Page:
     """Text blocks of a page and the containers around them."""
 
@@ -164,7 +173,7 @@ class Page:
                 stack.pop()
             above, node = stack[-1], len(self.path)
             self.parent.append(above[1])
-            self.path.append(f"{self.path[above[1]]}/{name}")
+            self.path.append(_path(self.path[above[1]], name))
             self.tag.append(tag)
             if tag == "header" and any(s[0] == "article" for s in stack):
                 drop = _element("div", token[4])[1]  # an article's own header has its title
@@ -184,11 +193,14 @@ class Page:
         self.end = list(range(1, len(self.parent) + 1))  # the elements inside one follow it
         for node in range(len(self.parent) - 1, 0, -1):
             self.end[self.parent[node]] = max(self.end[self.parent[node]], self.end[node])
-        own, count = [0] * len(self.parent), [0] * len(self.parent)
-        for (node, _), size in zip(self.blocks, self.sizes, strict=True):
+        own, linked, flowing, titles = ([0] * len(self.parent) for _ in range(4))
+        for (node, _), size, links in zip(self.blocks, self.sizes, self.link_chars, strict=True):
             own[node] += size
-            count[node] += 1
-        self.chars_before, self.blocks_before = [0, *accumulate(own)], [0, *accumulate(count)]
+            linked[node] += 0 if self.tag[node] in HEADINGS else links
+            flowing[node] += size if self.tag[node] in FLOWING else 0
+            titles[node] += self.tag[node] == "h1"
+        self.chars, self.linked, self.flowing, self.titles = (
+            [0, *accumulate(x)] for x in (own, linked, flowing, titles))
         if not left_out:
             return None
         node, (size, paragraphs, marked) = max(left_out.items(), key=lambda x: x[1][0])
@@ -209,44 +221,58 @@ class Page:
                 best = node  # containers come after those around them
         return best, text[best]
 
-    def widened(self, node: int) -> int:
-        """The outermost container that adds only headings, paragraphs and lists to ``node``, or its article."""
-        best, inner = node, node
-        while inner > 0 and self.tag[best] not in ("article", "main"):
+    def article(self, node: int) -> list[tuple[int, int]]:
+        """Ranges of elements that make up the article around the container ``node``.
+
+        An ``article`` element is taken whole, and outside it only a missing
+        title.  Otherwise everything around the container belongs to it except
+        menus and, right in the page's body, bare text that no title precedes.
+        """
+        spans, inner, closed = [(node, self.end[node])], node, self.tag[node] in ("article", "main")
+        titled = self._within(self.titles, node) > 0
+        while inner > 0:
             outer = self.parent[inner]
-            if self._within(self.blocks_before, outer) == self._within(self.blocks_before, inner):
+            if self.tag[outer] == "article":
+                spans, closed = [(outer, self.end[outer])], True
+                titled = self._within(self.titles, outer) > 0
                 inner = outer
                 continue
-            added = [k for k, (at, _) in enumerate(self.blocks)
-                     if outer <= at < self.end[outer] and not inner <= at < self.end[inner]]
-            if self.tag[outer] != "article" and not all(self._belongs(k, outer) for k in added):
-                break
-            best = inner = outer
-        return best
-
-    def _belongs(self, block: int, outer: int) -> bool:
-        """Whether a block is a title, or a paragraph or list right in ``outer``."""
-        node = self.blocks[block][0]
-        if self.tag[node] == "h1":
+            wrapper = self.tag[outer] not in ("", "html", "body")
+            below_title, child = False, outer + 1
+            while child < self.end[outer]:
+                title = self._within(self.titles, child) > 0
+                if child != inner and (title and not titled and child < inner if closed else
+                                       self._belongs(child, wrapper or below_title and child < inner)):
+                    spans.append((child, self.end[child]))
+                below_title |= title
+                child = self.end[child]
+            if wrapper and not closed:
+                spans.append((outer, outer + 1))  # its own bare text
+            titled |= below_title
+            closed |= self.tag[outer] == "main"
+            inner = outer
+        return spans
+
+    def _belongs(self, node: int, bare: bool) -> bool:
+        """Whether an element beside the article's text is part of it; ``bare`` admits text outside paragraphs."""
+        if self.tag[node] in HEADINGS | {"p"}:
             return True
-        if self.tag[node] not in HEADINGS | {"p"} and 2 * self.link_chars[block] >= self.sizes[block]:
-            return False  # a menu
-        while node != outer and self.tag[node] in PARAGRAPHS:
-            node = self.parent[node]
-        return node == outer and self.blocks[block][0] != outer
+        menu = 2 * self._within(self.linked, node) >= self._within(self.chars, node)
+        return not menu and (bare or self._within(self.flowing, node) > 0)
 
     def text(self, path: str | None) -> str:
-        """Blocks inside the containers at ``path`` and the title and lead around them, one per line."""
+        """Blocks inside the containers at ``path`` and the rest of the article around them, one per line."""
         best, most = self.vote()
         roots = [node for node, p in enumerate(self.path) if p == path]
+        spans = [(node, self.end[node]) for node in roots]
         if roots:
-            roots.append(self.widened(max(roots, key=lambda n: self._within(self.chars_before, n))))
-        inside = self._inside(roots)
+            spans += self.article(max(roots, key=lambda n: self._within(self.chars, n)))
+        inside = self._inside(spans)
         have = sum(size for size, x in zip(self.sizes, inside, strict=True) if x)
         missed = sum(size for (node, _), size, linked, x in zip(self.blocks, self.sizes, self.link_chars, inside, strict=True)
                      if not x and 2 * linked < size and self.tag[node] in PARAGRAPHS)
         if not have or have < LITTLE * most or MOST * missed > (1 - MOST) * have:
-            inside = self._inside([self.widened(best)])
+            inside = self._inside(self.article(best))
         found = [parts for (_, parts), x in zip(self.blocks, inside, strict=True) if x]
         lines = (" ".join(unescape("".join(parts)).split()) for parts in found)
         return "\n".join(line for line in lines if line)
@@ -255,12 +281,14 @@ class Page:
         """Sum inside a container, from the sums before each element."""
         return before[self.end[node]] - before[node]
 
-    def _inside(self, roots: list[int]) -> list[bool]:
-        """For each block, whether it is in one of the containers."""
-        inside = [False] * len(self.parent)
-        for root in roots:
-            inside[root:self.end[root]] = [True] * (self.end[root] - root)
-        return [inside[node] for node, _ in self.blocks]
+    def _inside(self, spans: list[tuple[int, int]]) -> list[bool]:
+        """For each block, whether its element is in one of the ranges."""
+        steps = [0] * (len(self.parent) + 1)
+        for start, end in spans:
+            steps[start] += 1
+            steps[end] -= 1
+        inside = list(accumulate(steps))
+        return [inside[node] > 0 for node, _ in self.blocks]
 
 
 @F.pandas_udf(StructType().add("path", StringType()).add("chars", DoubleType()))
