@@ -23,6 +23,15 @@ def _cur_groups(cur: DataFrame, cohort_col: str | None) -> list[str]:
     return [cohort_col] if cohort_col else []
 
 
+def _bin(col: str) -> Column:
+    """Number of the bin between ``_edges`` that holds a value; null outside all bins."""
+    v = F.col(col).cast("double")
+    last = F.element_at("_edges", -1)
+    return (F.when((v < F.col("_edges")[0]) | (v > last), F.lit(None))
+            .when(v == last, F.size("_edges") - 2)
+            .otherwise(F.size(F.filter("_edges", lambda e: e <= v)) - 1))
+
+
 def psi(ref: DataFrame, cur: DataFrame, col: str, bins: int = 10,
         cohort_col: str | None = None) -> DataFrame:
     """Population Stability Index of ``cur`` against ``ref`` on reference-quantile bins.
@@ -39,14 +48,9 @@ def psi(ref: DataFrame, cur: DataFrame, col: str, bins: int = 10,
     nbins = F.size("_edges") - 1
 
     def binned(df: DataFrame, groups: list[str]) -> DataFrame:
-        v = F.col(col).cast("double")
-        below = F.size(F.filter("_edges", lambda e: e <= v))
-        idx = (F.when((v < F.col("_edges")[0]) | (v > F.element_at("_edges", -1)), F.lit(None))
-               .when(v == F.element_at("_edges", -1), nbins - 1)
-               .otherwise(below - 1))
         per_value = df.groupBy(*groups, col).agg(F.count(F.lit(1)).alias("_c"))
         return (per_value.crossJoin(F.broadcast(edges.select("_edges")))  # one row
-                .withColumn("bin", idx).where(F.col("bin").isNotNull())
+                .withColumn("bin", _bin(col)).where(F.col("bin").isNotNull())
                 .groupBy(*groups, "bin").agg(F.sum("_c").alias("_n")))
 
     ref_bins = binned(ref, [])
@@ -117,6 +121,30 @@ def ks_two_sample(ref: DataFrame, cur: DataFrame, col: str, cohort_col: str | No
                        F.when(ok, ks_pvalue(F.col("_d"), n, m)).alias("ks_p"))
 
 
+def drift_per_group(samples: DataFrame, group: str, col: str, current: Column, bins: int = 10) -> DataFrame:
+    """PSI and KS p-value of each group's ``current`` rows against its other rows; null when either side is empty.
+
+    Rows are counted per group and distinct value first, so that a large group
+    costs one task no more than its distinct values.
+    """
+    counts = (samples.where(F.col(col).isNotNull()).groupBy(group, col)
+              .agg(F.count_if(~current).alias("_r"), F.count_if(current).alias("_k")))
+    quantiles = F.percentile(F.col(col).cast("double"), [i / bins for i in range(bins + 1)], F.col("_r"))
+    groups = counts.groupBy(group).agg(F.sum("_r").alias("_n"), F.sum("_k").alias("_m"),
+                                       F.array_distinct(quantiles).alias("_edges")).where("_n > 0 AND _m > 0")
+    below = Window.partitionBy(group).orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
+    gap = F.abs(F.sum("_r").over(below) / F.col("_n") - F.sum("_k").over(below) / F.col("_m"))
+    binned = (counts.join(groups, group).withColumn("_gap", gap).withColumn("_bin", _bin(col))
+              .groupBy(group, "_n", "_m", "_edges", "_bin")
+              .agg(F.sum("_r").alias("_r"), F.sum("_k").alias("_k"), F.max("_gap").alias("_gap")))
+    r, c = F.col("_r") / F.col("_n") + PSI_EPS, F.col("_k") / F.col("_m") + PSI_EPS
+    # A bin that is empty on both sides adds nothing.
+    term = F.when(F.col("_bin").isNotNull() & (F.size("_edges") >= 3), (c - r) * F.log(c / r)).otherwise(0.0)
+    n, m = F.col("_n").cast("double"), F.col("_m").cast("double")
+    return (binned.groupBy(group, "_n", "_m").agg(F.sum(term).alias("psi"), F.max("_gap").alias("_d"))
+            .select(group, "psi", ks_pvalue(F.col("_d"), n, m).alias("ks_p")))
+
+
 def psi_verdict(value: Column) -> Column:
     return (F.when(value < 0.1, F.lit("stable")).when(value < 0.25, F.lit("mild drift"))
             .otherwise(F.lit("significant drift")))
