@@ -32,7 +32,7 @@ def write_shards(docs: DataFrame, path: str, n_shards: int = N_SHARDS, bucket_by
     """
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
-    total, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text") + 64)).first()
+    total, n_bytes = docs.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()
     n_buckets = max(1, -(-(n_bytes or 0) // bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(n_buckets))
     counts = docs.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("n"))
