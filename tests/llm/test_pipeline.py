@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from textops.llm import language
+from textops.llm.learning import held_out
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +47,18 @@ def test_run_packs_what_is_left(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert 300 < len(ids) <= 400 and not ids & {0, 3, 600, 601, 602, 603, 604}
+
+
+def test_language_limit_counts_every_held_out_document(spark):
+    class Network:
+        """Made-up scores: each text names its own."""
+        names = ["en"]
+
+        def classify(self, texts):
+            return np.array([[float(t.split()[1])] for t in texts])
+
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('score ', (id * 7919 % 30000) / 30000) AS text", "'en' AS lang")
+    scores = sorted(float(r.text.split()[1]) for r in docs.filter(held_out(docs.doc_id)).collect())
+    limit = language.known_language_limit(docs, Network())
+    assert limit == pytest.approx(scores[int((len(scores) - 1) * language.BELOW_LIMIT)] - 1e-4, abs=1e-9)
+    assert language.known_language_limit(docs.limit(0), Network()) == 0.0

@@ -13,11 +13,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from textops.llm.common import kept_rows, slices, stored, utf8
+from textops.llm.common import free_memory, kept_rows, slices, stored, texts_of, utf8
 from textops.llm.learning import held_out, labelled_sample
 from textops.session import table
 
@@ -232,6 +233,24 @@ def _identified(docs: DataFrame, network: ByteNetwork) -> DataFrame:
             .withColumns({"lang_pred": F.col("_language.name"), "lang_score": F.col("_language.score")}).drop("_language"))
 
 
+def known_language_limit(docs: DataFrame, network: ByteNetwork) -> float:
+    """The score that all but ``BELOW_LIMIT`` of the labelled documents held out from training reach."""
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices(texts_of(batch)):
+                known = [t for t, letters in zip(texts, _has_letters(texts), strict=True) if letters]
+                if known:
+                    yield pa.RecordBatch.from_pydict({"score": network.classify(known).max(axis=1).astype(float)})
+            free_memory()
+
+    unseen = docs.filter(F.col("lang").isNotNull() & held_out(F.col("doc_id"))).select("text")
+    scores = stored(unseen.mapInArrow(scored, "score double"), "language-scores")
+    below = int((scores.count() - 1) * BELOW_LIMIT)
+    limit = scores.orderBy("score").limit(below + 1).agg(F.max("score")).first()[0]
+    # A score depends a little on which texts are computed together.
+    return limit - 1e-4 if limit is not None else 0.0
+
+
 def keep_known_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
     """Rows of ``docs`` (``doc_id``, ``text``, ``lang``) whose text is in a language that the labels teach.
 
@@ -240,15 +259,10 @@ def keep_known_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Dat
     Without such documents there is no limit, and when nothing is labelled all
     texts with letters stay.
     """
-    labels = docs.select("doc_id", "lang")
-    network = train_language_model(labelled_sample(docs, labels, "lang", sample_docs))
+    network = train_language_model(labelled_sample(docs, docs.select("doc_id", "lang"), "lang", sample_docs))
     if not network.names:
         return kept_rows(docs, _has_letters)
-    unseen = labelled_sample(docs, labels, "lang", sample_docs, from_held_out=True)
-    scores = (stored(_identified(unseen, network).select("lang_pred", "lang_score"), "language-scores")
-              .filter(F.col("lang_pred") != UNKNOWN).toPandas()["lang_score"])
-    # A score depends a little on which texts are computed together.
-    limit = float(np.quantile(scores, BELOW_LIMIT, method="lower")) - 1e-4 if len(scores) else 0.0
+    limit = known_language_limit(docs, network)
 
     def known(texts: list[str | None]) -> np.ndarray:
         keep = _has_letters(texts)
