@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from textops.llm import language
+from textops.llm import common, language
 from textops.llm.learning import held_out
 
 
@@ -62,3 +62,9 @@ def test_language_limit_counts_every_held_out_document(spark):
     limit = language.known_language_limit(docs, Network())
     assert limit == pytest.approx(scores[int((len(scores) - 1) * language.BELOW_LIMIT)] - 1e-4, abs=1e-9)
     assert language.known_language_limit(docs.limit(0), Network()) == 0.0
+
+
+def test_texts_reach_workers_in_small_batches(spark):
+    rows = spark.range(5000).selectExpr("id AS doc_id", "CAST(id AS string) AS text").coalesce(1)
+    kept = common.kept_rows(rows, lambda texts: np.full(len(texts), len(texts) <= common.BATCH_ROWS))
+    assert kept.count() == 5000

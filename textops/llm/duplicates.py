@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from textops.llm.common import free_memory, restricted, stored, texts_of
+from textops.llm.common import free_memory, restricted, stored, texts_of, use_small_batches
 from textops.llm.components import connected_components
 from textops.llm.shingles import mixed, shingle_sets
 from textops.session import table
@@ -37,6 +37,8 @@ COMMON_SHARE = 16_384
 #: Most widespread shingles that are ordered last; it bounds what is broadcast and has no effect on results.
 COMMON_SHINGLES = 100_000
 SKETCH_PARTS = 256
+#: Shingles of a task that are counted together.
+COUNTED_SHINGLES = 2_000_000
 
 
 def _digest(shingles: np.ndarray) -> tuple[int, int]:
@@ -76,9 +78,11 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 waiting.append(shingles)
         documents += len(rows)
         yield _summary_rows(rows)
-        if waiting:
+        if sum(map(len, waiting)) >= COUNTED_SHINGLES:
             count()
         free_memory()
+    if waiting:
+        count()
     least = max(COMMON_DOCS, documents // COMMON_SHARE)
     common = [(False, None, n, name, 0) for name, n in counts.items() if n >= least]
     yield _summary_rows(common)
@@ -223,6 +227,7 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     component; a null id stays alone, with a null component.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(docs.mapInArrow(_summaries, "document boolean, doc_id long, n long, high long, low long"), "sets")
     sets = found.filter("document").drop("document")

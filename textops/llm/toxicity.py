@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from textops.llm.boosting import BoostedTrees, isotonic
-from textops.llm.common import kept_rows, utf8
+from textops.llm.common import free_memory, kept_rows, use_small_batches, utf8
 from textops.llm.learning import held_out, labelled_sample
 from textops.session import table
 
@@ -67,6 +67,8 @@ def learn_lexicons(sample: DataFrame, size: int = LEXICON_SIZE) -> list[Lexicon]
                     bad[half].update(stems)
         yield pd.DataFrame([(s, docs[0][s], bad[0][s], docs[1][s], bad[1][s]) for s in docs[0] | docs[1]],
                            columns=["stem", "docs0", "bad0", "docs1", "bad1"])
+        docs, bad = None, None
+        free_memory()
 
     stems = (sample.select("text", "label", "half")
              .mapInPandas(counts, "stem string, docs0 long, bad0 long, docs1 long, bad1 long").groupBy("stem")
@@ -115,6 +117,7 @@ def features(text: str | None, lexicon: Lexicon) -> list[float]:
 
 def train_toxicity(sample: DataFrame):
     """Fit lexicon, trees and calibration; returns a function from texts to probabilities."""
+    use_small_batches(sample.sparkSession)
     # Trees must see features as they are on new texts, so each half is measured with the other half's lexicon.
     sample = sample.withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(2)).cast("int"))
     *others, lexicon = learn_lexicons(sample)
