@@ -52,3 +52,17 @@ def test_dense_and_sparse_tiles():
     pairs, counts = collocations.count_pairs(x, y)
     want = Counter(zip(x.tolist(), y.tolist(), strict=True))
     assert dict(zip(pairs.tolist(), counts.tolist(), strict=True)) == {(a << collocations.PAIR_BITS) + b: n for (a, b), n in want.items()}
+
+
+def test_runs_count_every_phrase_once():
+    """Blocks send each word on once, whatever number of phrases is frequent."""
+    rng = np.random.default_rng(4)
+    blocks = [rng.integers(0, 6, 3000) for _ in range(3)]
+    runs = [collocations.block_runs(ids, 5) for ids in blocks]
+    for ids, own in zip(blocks, runs, strict=True):
+        assert own[-1].sum() <= 2 * (ids > 0).sum()
+    want = Counter(tuple(ids[i:i + k].tolist()) for ids in blocks for k in range(2, 6) for i in range(len(ids) - k + 1)
+                   if (ids[i:i + k] > 0).all())
+    got = {tuple(x): n for _, found, counts in collocations.count_runs(np.concatenate(runs, axis=1), 3)
+           for x, n in zip(found.T.tolist(), counts.tolist(), strict=True)}
+    assert got == {x: n for x, n in want.items() if n >= 3}

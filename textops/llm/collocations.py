@@ -2,11 +2,12 @@
 
 Texts become blocks of word numbers, each block with its own small word list.
 Words that occur often enough get corpus-wide ids, the commonest first, and
-each block gets back the ids of its own words.  Pairs of neighbouring ids are
-then counted in square tiles: a tile that many pairs fall into is one dense
-array, the pairs of all other tiles are sorted.  Pairs that occur often enough
-are ranked and numbered in turn, and as two of them that overlap are a phrase
-of one word more, the same step finds ever longer phrases.
+each block gets back the ids of its own words.  A block then counts its pairs of
+neighbouring ids in square tiles: a tile that many pairs fall into is one dense
+array, the pairs of all other tiles are sorted.  For longer phrases it counts
+the runs of up to five ids that begin at each word.  Pairs are dealt by both
+ids and runs by their first three, so all phrases with the same beginning meet
+and are counted in one sorted pass, and every word is shuffled once.
 """
 
 from __future__ import annotations
@@ -35,8 +36,12 @@ TILE_BITS = 9
 DENSE_SHARE = 16
 PAIR_BITS = 31
 BREAK = -1
+#: Words of the corpus for each part that phrases are dealt to.
+PART_WORDS = 1 << 21
+#: Frequent words up to this number, about 20 MB, are broadcast.
+BROADCAST_WORDS = 500_000
 
-_BLOCK_COLUMNS = "block long, lang string, ids binary, key long, n long"
+_BLOCK_COLUMNS = "block long, lang string, ids binary, key long, n long, name string"
 _PARTS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b".........")
 _CHUNK = 1 << 20
 
@@ -115,16 +120,25 @@ def count_pairs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*pairs, rest]), np.concatenate([*counts, n])
 
 
-def _block_rows(number: int, lang: str, ids: np.ndarray, keys: np.ndarray, counts: np.ndarray, words: list[str] | None = None
-                ) -> pa.RecordBatch:
-    """The rows of one block: its ids in text order, then a row for each distinct word, or pair of ids, with its count."""
-    n = len(keys) + 1
-    columns = {"block": pa.array(np.full(n, number)), "lang": pa.array([lang] * n, pa.string()),
-               "ids": pa.array([ids.astype(np.int32).tobytes()] + [None] * (n - 1), pa.binary()),
-               "key": pa.array(np.append(0, keys).astype(np.int64)), "n": pa.array(np.append(0, counts).astype(np.int64))}
-    if words is not None:
-        columns["name"] = pa.array([None, *words], pa.string())
-    return pa.RecordBatch.from_pydict(columns)
+def _packed(runs: np.ndarray) -> bytes:
+    """Columns of small numbers, compressed with equal bytes of their numbers side by side."""
+    planes = np.ascontiguousarray(runs, np.int32).view(np.uint8).reshape(len(runs), -1, 4).transpose(0, 2, 1)
+    return pa.Codec("zstd", compression_level=3).compress(planes.tobytes(), asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, columns: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, size * columns * 4, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(columns, 4, size).transpose(0, 2, 1)).view(np.int32)[..., 0]
+
+
+def _block_rows(number: int, lang: str, ids: np.ndarray, counts: np.ndarray, words: list[str]) -> pa.RecordBatch:
+    """The rows of one block: its ids in text order and their number, then a row for each distinct word with its count."""
+    n = len(words) + 1
+    return pa.RecordBatch.from_pydict({
+        "block": pa.array(np.full(n, number)), "lang": pa.array([lang] * n, pa.string()),
+        "ids": pa.array([_packed(ids[None])] + [None] * (n - 1), pa.binary()),
+        "key": pa.array(np.arange(-1, n - 1)), "n": pa.array(np.append(len(ids), counts).astype(np.int64)),
+        "name": pa.array([None, *words], pa.string())})
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
@@ -138,7 +152,7 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             ids = np.concatenate(runs)
             names = [w.decode() for w in words if w != b"."]
             number += 1
-            return _block_rows(number, lang, ids, np.arange(len(names)), np.bincount(ids[ids != BREAK], minlength=len(names)), names)
+            return _block_rows(number, lang, ids, np.bincount(ids[ids != BREAK], minlength=len(names)), names)
 
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
@@ -151,27 +165,82 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             yield closed(lang)
 
     return (docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(blocks, _BLOCK_COLUMNS + ", name string"))
+            .mapInArrow(blocks, _BLOCK_COLUMNS))
+
+
+def _begins(runs: np.ndarray) -> np.ndarray:
+    """Where a new run begins among sorted ones."""
+    return np.flatnonzero(np.append(True, (runs[:, 1:] != runs[:, :-1]).any(axis=0)))
 
 
-def _longer(blocks: pa.Table, frequent: pa.Table) -> pa.Table:
-    """A block with the ids of its frequent phrases, each where the phrase begins, and the counts of neighbouring ones.
+def block_runs(ids: np.ndarray, longest: int) -> np.ndarray:
+    """The pairs and longer runs of a block, a column each: ``longest`` ids, filled up with 0, and how often it occurs.
 
-    With ``step`` 0 the block holds numbers of words, which ``frequent`` gives
-    ids; afterwards it holds ids of phrases, and pairs of them get new ids.
+    ``ids`` has 0 where a run ends.  A run of three and more is as long as it can be from its first word on.
     """
-    ids = np.frombuffer(blocks["ids"][0].as_py(), np.int32).astype(np.int64)
-    if blocks["step"][0].as_py():
-        ids = np.where((ids[:-1] >= 0) & (ids[1:] >= 0), (ids[:-1] << PAIR_BITS) + ids[1:], BREAK)
-    keys, new = frequent["key"].to_numpy(), frequent["id"].to_numpy()
-    order = np.argsort(keys)
-    keys, new = np.append(keys[order], -2), np.append(new[order], BREAK)
-    at = np.searchsorted(keys[:-1], ids)
-    ids = np.where(keys[at] == ids, new[at], BREAK)
-    ids = ids[(ids != BREAK) | (np.append(BREAK - 1, ids[:-1]) != BREAK)]
-    both = (ids[:-1] != BREAK) & (ids[1:] != BREAK)
-    pairs, counts = count_pairs(ids[:-1][both], ids[1:][both])
-    return pa.Table.from_batches([_block_rows(blocks["block"][0].as_py(), blocks["lang"][0].as_py(), ids, pairs, counts)])
+    ids = np.append(ids, np.zeros(longest, ids.dtype))
+    at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+    pairs, counts = count_pairs(ids[at], ids[at + 1])
+    found = np.zeros((longest + 1, len(pairs)), np.int32)
+    found[0], found[1], found[-1] = pairs >> PAIR_BITS, pairs & (1 << PAIR_BITS) - 1, counts
+    if longest < 3:
+        return found
+    at = at[ids[at + 2] > 0]
+    runs = np.zeros((longest, len(at)), np.int32)
+    for k in range(longest):
+        runs[k] = ids[at + k] * (runs[k - 1] > 0 if k else 1)
+    if not len(at):
+        return found
+    runs = runs[:, np.lexsort(runs[::-1])]
+    first = _begins(runs)
+    return np.concatenate([found, np.vstack([runs[:, first], np.diff(np.append(first, len(at)))])], axis=1)
+
+
+def count_runs(runs: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(words, ids, counts) of all phrases that occur ``least`` times in runs from ``block_runs`` with the same beginnings."""
+    longest = len(runs) - 1
+    runs = runs[:, np.lexsort(runs[-2::-1])]
+    for words in range(2, longest + 1):
+        own = runs[:, runs[words - 1] > 0] if words > 2 else runs[:, runs[2] == 0] if longest > 2 else runs
+        if own.shape[1]:
+            first = _begins(own[:words])
+            counts = np.add.reduceat(own[-1].astype(np.int64), first)
+            enough = counts >= least
+            yield words, own[:words, first[enough]], counts[enough]
+
+
+def _long_phrases(blocks: DataFrame, wanted: DataFrame, parts: int, least: int, longest: int) -> DataFrame:
+    """(lang, ids, f) of the phrases of two words and more that occur ``least`` times; ids count from 1."""
+    def dealt(block: pa.Table, frequent: pa.Table) -> pa.Table:
+        numbers = _unpacked(block["ids"][0].as_py(), block["n"][0].as_py(), 1)[0]
+        ids = np.zeros(max(0, numbers.max(initial=BREAK)) + 2, np.int64)  # the last one is for BREAK
+        ids[frequent["key"].to_numpy()] = frequent["id"].to_numpy() + 1
+        runs = block_runs(ids[numbers], longest)
+        start = np.zeros(runs.shape[1], np.uint64)
+        for column in runs[:min(3, longest)]:
+            start = (start ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            start ^= start >> np.uint64(32)
+        part = (start % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        names, first = np.unique(part[order], return_index=True)
+        pieces = np.split(runs[:, order], first[1:], axis=1) if len(names) else []
+        return pa.table({"lang": pa.array([block["lang"][0].as_py()] * len(names), pa.string()), "part": names,
+                         "size": pa.array([p.shape[1] for p in pieces], pa.int64()),
+                         "runs": pa.array([_packed(p) for p in pieces], pa.binary())})
+
+    def counted(pieces: pa.Table) -> pa.Table:
+        runs = np.concatenate([_unpacked(data.as_py(), size.as_py(), longest + 1)
+                               for data, size in zip(pieces["runs"], pieces["size"], strict=True)], axis=1)
+        ids, counts = [], []
+        for _, found, n in count_runs(runs, least):
+            ids += found.T.tolist()
+            counts += n.tolist()
+        return pa.table({"lang": pa.array([pieces["lang"][0].as_py()] * len(ids), pa.string()),
+                         "ids": pa.array(ids, pa.list_(pa.int32())), "f": pa.array(counts, pa.int64())})
+
+    return (blocks.groupBy("block").cogroup(wanted.groupBy("of_block"))
+            .applyInArrow(dealt, "lang string, part long, size long, runs binary")
+            .groupBy("lang", "part").applyInArrow(counted, "lang string, ids array<int>, f long"))
 
 
 def _numbered(totals: DataFrame) -> DataFrame:
@@ -185,30 +254,25 @@ def _numbered(totals: DataFrame) -> DataFrame:
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """(lang, words, phrase, f) of all phrases of up to ``longest`` words that occur ``least`` times, and (lang, n) words in all."""
     blocks = stored(_word_blocks(docs), "word-blocks")
-    total, found, shorter = None, None, None
-    for words in range(1, longest + 1):
-        own = blocks.filter("ids is null").select("block", "lang", "key", "n", "name" if words == 1 else F.col("key").alias("name"))
-        if words == 1:
-            total = stored(own.groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
-        enough = own.groupBy("lang", "name").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
-        ranked = stored(_numbered(stored(enough, "phrase-counts")), "frequent")
-        if words == 1:
-            phrases = ranked.select("lang", "id", "f", F.col("name").alias("phrase"))
-        else:
-            start, end = (shorter.select("lang", F.col("id").alias(x), F.col("phrase").alias(f"{x}_phrase")) for x in ("x", "y"))
-            phrases = (ranked.withColumns({"x": F.shiftright("name", PAIR_BITS), "y": F.col("name").bitwiseAND((1 << PAIR_BITS) - 1)})
-                       .join(start, ["lang", "x"]).join(end, ["lang", "y"])
-                       .select("lang", "id", "f", F.concat_ws(" ", "x_phrase", F.substring_index("y_phrase", " ", -1)).alias("phrase")))
-        shorter = stored(phrases, "phrases")
-        level = shorter.select("lang", F.lit(words).alias("words"), "phrase", "f")
-        found = level if found is None else found.unionByName(level)
-        if words < longest:
-            wanted = (own.drop("n").join(ranked.select("lang", "name", "id"), ["lang", "name"])
-                      .select(F.col("block").alias("of_block"), "key", "id"))
-            blocks = stored(blocks.filter("ids is not null").select("block", "lang", "ids", F.lit(words - 1).alias("step")).groupBy("block")
-                            .cogroup(wanted.groupBy("of_block"))
-                            .applyInArrow(_longer, _BLOCK_COLUMNS), "pair-blocks")
-    return found, total
+    own = blocks.filter("ids is null").select("block", "lang", "key", "n", "name")
+    total = stored(own.groupBy("lang").agg(F.sum("n").alias("n")), "word-totals")
+    enough = own.groupBy("lang", "name").agg(F.sum("n").alias("f")).filter(F.col("f") >= least)
+    ranked = stored(_numbered(stored(enough, "word-counts")), "frequent")
+    found = ranked.select("lang", F.lit(1).alias("words"), F.col("name").alias("phrase"), "f")
+    if longest < 2:
+        return found, total
+    known = ranked.select("lang", "name", "id")
+    # Few enough are broadcast, which saves shuffling the words of all blocks once more.
+    wanted = (own.join(F.broadcast(known) if known.count() <= BROADCAST_WORDS else known, ["lang", "name"])
+              .select(F.col("block").alias("of_block"), "key", "id"))
+    parts = max(1, (total.agg(F.sum("n")).first()[0] or 0) // PART_WORDS)
+    phrases = stored(_long_phrases(blocks.filter("ids is not null").select("block", "lang", "ids", "n"), wanted, parts, least, longest),
+                     "phrases")
+    named = (phrases.select("lang", "ids", "f", F.posexplode("ids").alias("at", "id"))
+             .join(ranked.select("lang", (F.col("id") + 1).cast("int").alias("id"), "name"), ["lang", "id"])
+             .groupBy("lang", "ids", "f").agg(F.array_sort(F.collect_list(F.struct("at", "name"))).alias("names")))
+    return found.unionByName(named.select("lang", F.size("ids").alias("words"),
+                                          F.array_join("names.name", " ").alias("phrase"), "f")), total
 
 
 def _words(low: Column | int, size: Column) -> Column:
