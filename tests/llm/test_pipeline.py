@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from textops.llm import common, language
+from textops.llm import language
+from textops.llm.common import BATCH_ROWS, kept_rows
 from textops.llm.learning import held_out
 
 
@@ -66,5 +67,5 @@ def test_language_limit_counts_every_held_out_document(spark):
 
 def test_texts_reach_workers_in_small_batches(spark):
     rows = spark.range(5000).selectExpr("id AS doc_id", "CAST(id AS string) AS text").coalesce(1)
-    kept = common.kept_rows(rows, lambda texts: np.full(len(texts), len(texts) <= common.BATCH_ROWS))
+    kept = kept_rows(rows, lambda texts: np.full(len(texts), len(texts) <= BATCH_ROWS))
     assert kept.count() == 5000
