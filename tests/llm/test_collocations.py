@@ -40,6 +40,19 @@ def test_made_up_texts_match_sql(made_up, monkeypatch, block_words):
     assert collocations.collocations(made_up.limit(0)).count() == 0
 
 
+def test_blocks_look_frequent_words_up(made_up, monkeypatch):
+    """No rows are joined for each block and word, unless there are too many frequent words for every task to hold."""
+    def joined(*_):
+        raise AssertionError("joined")
+
+    want = sorted(map(tuple, collocations.frequent_phrases(made_up, 20)[0].collect()))
+    with monkeypatch.context() as few:
+        few.setattr(collocations, "BROADCAST_WORDS", 0)
+        assert sorted(map(tuple, collocations.frequent_phrases(made_up, 20)[0].collect())) == want
+    monkeypatch.setattr(collocations, "_dealt_by_join", joined)
+    assert sorted(map(tuple, collocations.frequent_phrases(made_up, 20)[0].collect())) == want
+
+
 def test_documents_match_sql(spark, tables):
     docs = spark.read.parquet(f"{tables}/sf0.01/documents.parquet")
     got = sorted(tuple(r[c] for c in COLUMNS) for r in collocations.collocations(docs).collect())

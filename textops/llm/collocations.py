@@ -1,8 +1,8 @@
 """Phrases whose words stand together far more often than chance would have it.
 
 Texts become blocks of word numbers, each block with its own small word list.
-Words that occur often enough get corpus-wide ids, the commonest first, and
-each block gets back the ids of its own words.  A block then counts its pairs of
+Words that occur often enough get corpus-wide ids, the commonest first, which
+every task looks up for the words of its blocks.  A block then counts its pairs of
 neighbouring ids in square tiles: a tile that many pairs fall into is one dense
 array, the pairs of all other tiles are sorted.  For longer phrases it counts
 the runs of up to five ids that begin at each word.  Pairs are dealt by both
@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,10 +39,10 @@ PAIR_BITS = 31
 BREAK = -1
 #: Words of the corpus for each part that phrases are dealt to.
 PART_WORDS = 1 << 21
-#: Frequent words up to this number, about 20 MB, are broadcast.
-BROADCAST_WORDS = 500_000
+#: Frequent words up to this number, about 30 MB, are broadcast.
+BROADCAST_WORDS = 2_000_000
 
-_BLOCK_COLUMNS = "block long, lang string, ids binary, key long, n long, name string"
+_BLOCK_COLUMNS = "block long, lang string, ids binary, words string, key long, n long, name string"
 _PARTS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b".........")
 _CHUNK = 1 << 20
 
@@ -132,11 +133,12 @@ def _unpacked(data: bytes, size: int, columns: int) -> np.ndarray:
 
 
 def _block_rows(number: int, lang: str, ids: np.ndarray, counts: np.ndarray, words: list[str]) -> pa.RecordBatch:
-    """The rows of one block: its ids in text order and their number, then a row for each distinct word with its count."""
+    """The rows of one block: its ids in text order, their number and all words, then a row for each distinct word with its count."""
     n = len(words) + 1
     return pa.RecordBatch.from_pydict({
         "block": pa.array(np.full(n, number)), "lang": pa.array([lang] * n, pa.string()),
         "ids": pa.array([_packed(ids[None])] + [None] * (n - 1), pa.binary()),
+        "words": pa.array([" ".join(words)] + [None] * (n - 1), pa.string()),
         "key": pa.array(np.arange(-1, n - 1)), "n": pa.array(np.append(len(ids), counts).astype(np.int64)),
         "name": pa.array([None, *words], pa.string())})
 
@@ -209,25 +211,59 @@ def count_runs(runs: np.ndarray, least: int) -> Iterator[tuple[int, np.ndarray,
             yield words, own[:words, first[enough]], counts[enough]
 
 
-def _long_phrases(blocks: DataFrame, wanted: DataFrame, parts: int, least: int, longest: int) -> DataFrame:
-    """(lang, ids, f) of the phrases of two words and more that occur ``least`` times; ids count from 1."""
+def _dealt(lang: str, numbers: np.ndarray, ids: np.ndarray, parts: int, longest: int) -> pa.RecordBatch:
+    """The runs of a block for each part; ``ids`` has the id of each word number, from 1, or 0, and 0 for ``BREAK`` at its end."""
+    runs = block_runs(ids[numbers], longest)
+    start = np.zeros(runs.shape[1], np.uint64)
+    for column in runs[:min(3, longest)]:
+        start = (start ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        start ^= start >> np.uint64(32)
+    part = (start % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    names, first = np.unique(part[order], return_index=True)
+    pieces = np.split(runs[:, order], first[1:], axis=1) if len(names) else []
+    return pa.RecordBatch.from_pydict({
+        "lang": pa.array([lang] * len(names), pa.string()), "part": names,
+        "size": pa.array([p.shape[1] for p in pieces], pa.int64()), "runs": pa.array([_packed(p) for p in pieces], pa.binary())})
+
+
+_DEALT_COLUMNS = "lang string, part long, size long, runs binary"
+
+
+def _dealt_by_lookup(blocks: DataFrame, ranked: DataFrame, parts: int, longest: int) -> DataFrame:
+    """Runs of all blocks, where every task has all frequent words."""
+    table = ranked.select("lang", "name", "id").toArrow()
+    known = {lang: pc.cast(table.filter(pc.equal(table["lang"], lang)).sort_by("id")["name"], pa.string()).combine_chunks()
+             for lang in pc.unique(table["lang"]).to_pylist()}
+    shared = blocks.sparkSession.sparkContext.broadcast(known)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, data, size, words in zip(*(batch[c] for c in ("lang", "ids", "n", "words")), strict=True):
+                own = pa.array(words.as_py().split(" "), pa.string())
+                at = pc.index_in(own, shared.value.get(lang.as_py(), pa.array([], pa.string())))
+                ids = np.append(pc.fill_null(at, -1).to_numpy().astype(np.int64) + 1, 0)
+                yield _dealt(lang.as_py(), _unpacked(data.as_py(), size.as_py(), 1)[0], ids, parts, longest)
+
+    return blocks.select("lang", "ids", "n", "words").mapInArrow(dealt, _DEALT_COLUMNS)
+
+
+def _dealt_by_join(blocks: DataFrame, own: DataFrame, ranked: DataFrame, parts: int, longest: int) -> DataFrame:
+    """Runs of all blocks, where each block is sent the ids of its own words."""
+    wanted = own.join(ranked.select("lang", "name", "id"), ["lang", "name"]).select(F.col("block").alias("of_block"), "key", "id")
+
     def dealt(block: pa.Table, frequent: pa.Table) -> pa.Table:
         numbers = _unpacked(block["ids"][0].as_py(), block["n"][0].as_py(), 1)[0]
-        ids = np.zeros(max(0, numbers.max(initial=BREAK)) + 2, np.int64)  # the last one is for BREAK
+        ids = np.zeros(max(0, numbers.max(initial=BREAK)) + 2, np.int64)
         ids[frequent["key"].to_numpy()] = frequent["id"].to_numpy() + 1
-        runs = block_runs(ids[numbers], longest)
-        start = np.zeros(runs.shape[1], np.uint64)
-        for column in runs[:min(3, longest)]:
-            start = (start ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            start ^= start >> np.uint64(32)
-        part = (start % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        names, first = np.unique(part[order], return_index=True)
-        pieces = np.split(runs[:, order], first[1:], axis=1) if len(names) else []
-        return pa.table({"lang": pa.array([block["lang"][0].as_py()] * len(names), pa.string()), "part": names,
-                         "size": pa.array([p.shape[1] for p in pieces], pa.int64()),
-                         "runs": pa.array([_packed(p) for p in pieces], pa.binary())})
+        return pa.Table.from_batches([_dealt(block["lang"][0].as_py(), numbers, ids, parts, longest)])
 
+    return (blocks.select("block", "lang", "ids", "n").groupBy("block").cogroup(wanted.groupBy("of_block"))
+            .applyInArrow(dealt, _DEALT_COLUMNS))
+
+
+def _long_phrases(dealt: DataFrame, least: int, longest: int) -> DataFrame:
+    """(lang, ids, f) of the phrases of two words and more that occur ``least`` times; ids count from 1."""
     def counted(pieces: pa.Table) -> pa.Table:
         runs = np.concatenate([_unpacked(data.as_py(), size.as_py(), longest + 1)
                                for data, size in zip(pieces["runs"], pieces["size"], strict=True)], axis=1)
@@ -238,9 +274,7 @@ def _long_phrases(blocks: DataFrame, wanted: DataFrame, parts: int, least: int,
         return pa.table({"lang": pa.array([pieces["lang"][0].as_py()] * len(ids), pa.string()),
                          "ids": pa.array(ids, pa.list_(pa.int32())), "f": pa.array(counts, pa.int64())})
 
-    return (blocks.groupBy("block").cogroup(wanted.groupBy("of_block"))
-            .applyInArrow(dealt, "lang string, part long, size long, runs binary")
-            .groupBy("lang", "part").applyInArrow(counted, "lang string, ids array<int>, f long"))
+    return dealt.groupBy("lang", "part").applyInArrow(counted, "lang string, ids array<int>, f long")
 
 
 def _numbered(totals: DataFrame) -> DataFrame:
@@ -261,13 +295,12 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     found = ranked.select("lang", F.lit(1).alias("words"), F.col("name").alias("phrase"), "f")
     if longest < 2:
         return found, total
-    known = ranked.select("lang", "name", "id")
-    # Few enough are broadcast, which saves shuffling the words of all blocks once more.
-    wanted = (own.join(F.broadcast(known) if known.count() <= BROADCAST_WORDS else known, ["lang", "name"])
-              .select(F.col("block").alias("of_block"), "key", "id"))
     parts = max(1, (total.agg(F.sum("n")).first()[0] or 0) // PART_WORDS)
-    phrases = stored(_long_phrases(blocks.filter("ids is not null").select("block", "lang", "ids", "n"), wanted, parts, least, longest),
-                     "phrases")
+    texts = blocks.filter("ids is not null")
+    # Looking words up spares shuffling the texts and the words of all blocks once more.
+    dealt = (_dealt_by_lookup(texts, ranked, parts, longest) if ranked.count() <= BROADCAST_WORDS
+             else _dealt_by_join(texts, own, ranked, parts, longest))
+    phrases = stored(_long_phrases(dealt, least, longest), "phrases")
     named = (phrases.select("lang", "ids", "f", F.posexplode("ids").alias("at", "id"))
              .join(ranked.select("lang", (F.col("id") + 1).cast("int").alias("id"), "name"), ["lang", "id"])
              .groupBy("lang", "ids", "f").agg(F.array_sort(F.collect_list(F.struct("at", "name"))).alias("names")))
