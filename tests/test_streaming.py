@@ -8,6 +8,7 @@ from textops.operators import monitoring as MO
 from textops.operators import scoring as SC
 from textops.sources.text_files import ingest_labeled_text
 from textops.streaming import jobs, monitors
+from textops.streaming.common import run_available
 
 T0 = dt.datetime(2026, 10, 1, 8, 0, 0)
 
@@ -91,6 +92,20 @@ def test_windows_are_written_when_they_close_and_again_only_when_corrected(spark
     assert sorted(map(tuple, written)) == [(2, T0, 1), (4, T0, 2)]
 
 
+def test_window_state_is_updated_once_a_batch(spark, scratch, monkeypatch):
+    updated = []
+
+    def run(query):
+        run_available(query)
+        updated.extend(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"])
+        return query
+
+    monkeypatch.setattr(monitors, "run_available", run)
+    _log(spark)[1].coalesce(1).write.parquet(f"{scratch}/in")
+    monitors.stream_windowed_rates(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/c", input_ended=True)
+    assert updated == [monitors.latest_rates(spark, f"{scratch}/out").count()]
+
+
 def test_stream_analyze_equals_batch(spark, scratch, tables):
     reqs = [(i, "s", T0, "web", t) for i, t in enumerate(["pijn op de borst", "alles rustig", "", None, "adem"] * 6)]
     df = spark.createDataFrame(reqs, "request_id long, site string, received_at timestamp, channel string, text string")

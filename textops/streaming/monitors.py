@@ -26,9 +26,10 @@ COUNTS_SCHEMA = ("site string, requests_total long, requests_errors long, first_
 BUFFERS_SCHEMA = "site string, kind string, buf array<struct<ts:timestamp,event_id:bigint,num:double,str:string>>"
 
 
-def _new_events(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Arriving events without copies; the ids seen are kept for good, spread over all tasks."""
-    return file_stream(spark, source_dir, REQUEST_LOG_SCHEMA, max_files_per_trigger).dropDuplicates(["event_id"])
+def _new_events(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None, *columns: str) -> DataFrame:
+    """Arriving events (all columns unless some are named) without copies; the ids seen are kept for good, spread over all tasks."""
+    events = file_stream(spark, source_dir, REQUEST_LOG_SCHEMA, max_files_per_trigger)
+    return (events.select("event_id", *columns) if columns else events).dropDuplicates(["event_id"])
 
 
 # Windowed rates ----------------------------------------------------------------
@@ -46,23 +47,24 @@ def stream_windowed_rates(spark: SparkSession, source_dir: str, out_dir: str, ch
     Counts of all windows live in the stream's state store.  Windows that are
     not closed yet are kept as a table that each batch replaces.
     """
-    counts = MO.count_windows(_new_events(spark, source_dir, max_files_per_trigger), "site", sizes_minutes)
+    events = _new_events(spark, source_dir, max_files_per_trigger, "site", "ts", "error")
+    counts = MO.count_windows(events, "site", sizes_minutes)
     waiting = BatchTable(spark, f"{out_dir}/open", WINDOW_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        still_open = waiting.before(batch_id).join(changed, WINDOW_KEY, "left_anti")
-        windows = still_open.unionByName(changed).persist()
+        # A batch joined with itself is computed again despite persist(), and its state with it: it is read once here.
+        # A window's count only grows, so its newest row is the one with most requests.
+        windows = (waiting.before(batch_id).unionByName(batch).groupBy(*WINDOW_KEY)
+                   .agg(F.max(F.struct("requests", "errors", "last_ts")).alias("last"))
+                   .select(*WINDOW_KEY, "last.*").persist())
         # The newest event's own window is always open, so the newest time seen is among these.
-        seen = windows.agg(F.max("last_ts").alias("newest"))
+        newest = windows.agg(F.unix_micros(F.max("last_ts"))).first()[0]
         end = F.col("window_start") + F.make_dt_interval(mins=F.col("window_minutes"))
-        judged = (windows.crossJoin(F.broadcast(seen))  # one row
-                  .withColumn("closed", F.col("newest") > end + F.expr(f"INTERVAL {lateness}")))
-        (MO.window_rates(judged.where("closed")).write.mode("overwrite")
+        closed = F.lit(newest).cast("long") > F.unix_micros(end + F.expr(f"INTERVAL {lateness}"))
+        (MO.window_rates(windows.where(closed)).write.mode("overwrite")
          .parquet(f"{batch_path(f'{out_dir}/closed', batch_id)}/ended=false"))
-        waiting.write(judged.where("NOT closed").drop("newest", "closed"), batch_id)
+        waiting.write(windows.where(~closed), batch_id)
         windows.unpersist()
-        changed.unpersist()
 
     writer = counts.writeStream.foreachBatch(handle).outputMode("update").option("checkpointLocation", checkpoint)
     run_available(triggered(writer, available_now).start())
