@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from textops.operators import features as FT
 from textops.operators import models as M
 from textops.operators import scoring as SC
+from textops.plans import training
 from textops.sources.weights import export_json, load_json
 
 
@@ -112,6 +113,35 @@ def test_logistic_matches_newton(spark):
     assert abs(model[vocab.terms[0]]["bias"] - bias) < 1e-4
 
 
+def test_vocabularies_from_shared_counts_equal_separate_ones(spark):
+    rows = _rows(spark, [*TEXTS, None], [*LABELS, 0], [*WEIGHTS, 1.0])
+    counts = FT.count_terms(rows, "text", 2)
+    for setting in ((1, 1, 100), (1, 2, 4), (2, 1, 12), (2, 2, 100)):
+        shared = FT.fit_vocabulary(rows, "text", *setting, counts=counts).orderBy("idx").collect()
+        assert shared and shared == FT.fit_vocabulary(rows, "text", *setting).orderBy("idx").collect()
+
+
+def test_sweep_splits_training_texts_twice_for_any_grid(spark, scratch, monkeypatch):
+    # Sentences made up for the test.
+    words = ["goed", "mooi", "fijn", "slecht", "saai", "boek"]
+    files = [(f"train/{'pos' if i % 2 else 'neg'}/{i}.txt",
+              bytearray(f"{words[i % 2]} {words[i % 6]} boek {words[i % 5]} nummer{i}".encode())) for i in range(60)]
+    spark.createDataFrame(files, "path string, content binary").write.parquet(f"{scratch}/text_files.parquet")
+    spark.createDataFrame([(1, "domain", "hulp nodig", 0)], "ordinal int, kind string, text string, label int") \
+        .write.parquet(f"{scratch}/domain_sentences.parquet")
+    data = training.TrainingData(spark, scratch)
+    grid = [M.TrainConfig(1, 1, 50, 1.0), M.TrainConfig(2, 2, 8, 0.5), M.TrainConfig(1, 3, 4, 2.0)]
+    calls, split = [], FT.T.term_tokens
+    monkeypatch.setattr(FT.T, "term_tokens", lambda text: calls.append(text) or split(text))
+    results = training.sweep(data, grid)
+    assert len(calls) == 2 + len(grid)  # each model also scores the val split
+    for result in results:
+        got = {r["term"]: r for r in result["weights"].collect()}
+        alone = {r["term"]: r for r in data.fit(result["config"])[1].collect()}
+        assert got.keys() == alone.keys()
+        assert all(abs(got[t]["coef"] - alone[t]["coef"]) < 1e-4 and got[t]["idf"] == alone[t]["idf"] for t in got)
+
+
 def test_scorer_matches_dense_margin(spark):
     rows, vocab, X, y, w = _data(spark)
     weights = M.train_naive_bayes(rows, vocab)

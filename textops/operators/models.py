@@ -13,6 +13,7 @@ a weighted row is exactly equivalent to its copies.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -123,32 +124,45 @@ def _with_weight(rows: DataFrame) -> DataFrame:
     return rows.withColumn("weight", F.lit(1.0))
 
 
-def train_logistic(rows: DataFrame, vocab: FT.Vocabulary, C: float = 1.0,
-                   max_iter: int = 500, tol: float = 1e-9) -> DataFrame:
-    """L2 logistic regression (unpenalised intercept) on TF-IDF vectors."""
+def count_training_rows(rows: DataFrame, vocabs: Sequence[FT.Vocabulary]) -> FT.CountedTexts:
+    """Cached term counts of weighted training rows, for fits on any of ``vocabs``."""
     rows = _with_weight(rows)
-    n, n_rows = _sizes(rows)
-    vec = (FT.vectorize(rows, vocab, text_col="text")
-           .select("features", F.col("label").cast("double").alias("label"), "weight")
-           .repartition(_training_partitions(n_rows, rows.sparkSession)))
-    vec = vec.persist()
+    _, n_rows = _sizes(rows)
+    spread = (rows.select("text", F.col("label").cast("double").alias("label"), "weight")
+              .repartition(_training_partitions(n_rows, rows.sparkSession)))
+    counted = FT.CountedTexts.count(spread, vocabs)
+    counted.rows.persist()
+    return counted
+
+
+def train_logistic(rows: DataFrame, vocab: FT.Vocabulary, C: float = 1.0, max_iter: int = 500,
+                   tol: float = 1e-9, counted: FT.CountedTexts | None = None) -> DataFrame:
+    """L2 logistic regression (unpenalised intercept) on TF-IDF vectors.
+
+    Several fits on the same rows can share ``counted``, their
+    ``count_training_rows``.  The vectors themselves are not cached: MLlib
+    reads them twice and keeps its own blocks of them.
+    """
+    texts = counted or count_training_rows(rows, [vocab])
     try:
-        model = _logistic(C, n, max_iter, tol).fit(vec)
+        model = _logistic(C, _total_weight(texts.rows), max_iter, tol).fit(texts.vectorize(vocab))
     finally:
-        vec.unpersist()
-    return weights_table(rows.sparkSession, vocab, model.coefficients.toArray(), model.intercept)
+        if counted is None:
+            texts.rows.unpersist()
+    coef = model.coefficients.toArray()[texts.positions(vocab)]
+    return weights_table(rows.sparkSession, vocab, coef, model.intercept)
 
 
-def fit_vocabulary_for(rows: DataFrame, config: TrainConfig) -> FT.Vocabulary:
+def fit_vocabulary_for(rows: DataFrame, config: TrainConfig, counts: DataFrame | None = None) -> FT.Vocabulary:
     """The vectoriser vocabulary of a configuration, collected to the driver
     (at most ``max_features`` terms)."""
-    vocab_df = FT.fit_vocabulary(rows, text_col="text", ngram_max=config.ngram_max,
-                                 min_df=config.min_df, max_features=config.max_features)
+    vocab_df = FT.fit_vocabulary(rows, text_col="text", ngram_max=config.ngram_max, min_df=config.min_df,
+                                 max_features=config.max_features, counts=counts)
     return FT.Vocabulary.collect(vocab_df, config.ngram_max)
 
 
 def fit_and_weights(rows: DataFrame, config: TrainConfig, trainer: str = "logistic",
-                    vocab: FT.Vocabulary | None = None):
+                    vocab: FT.Vocabulary | None = None, counted: FT.CountedTexts | None = None):
     """Fit (or reuse) the vocabulary and fit a model on weighted training rows.
 
     Returns ``(vocab, weights)``.
@@ -156,7 +170,7 @@ def fit_and_weights(rows: DataFrame, config: TrainConfig, trainer: str = "logist
     if vocab is None:
         vocab = fit_vocabulary_for(rows, config)
     if trainer == "logistic":
-        weights = train_logistic(rows, vocab, config.C, config.max_iter, config.tol)
+        weights = train_logistic(rows, vocab, config.C, config.max_iter, config.tol, counted)
     elif trainer == "naive_bayes":
         weights = train_naive_bayes(rows, vocab)
     else:
